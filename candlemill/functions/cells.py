@@ -7,7 +7,7 @@ from candlemill.functions.sql import literals
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
-_SHORT_DECIMAL = r"^-?\d{1,30}+\.?\d*+\z"
+_SHORT_DECIMAL = r"^-?\d{1,30}+(?:\.\d*+)?+\z"
 _ANY_DECIMAL = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 

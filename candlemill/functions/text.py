@@ -29,6 +29,11 @@ def file_name(path: str) -> str:
     return f"substring_index({path}, '/', -1)"
 
 
+def decoded_path(uri: str) -> str:
+    """The plain path in a file's URI as Spark reports it. A plus sign in it is no space."""
+    return f"url_decode(replace(regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
+
+
 def file_stem(path: str) -> str:
     """The file name without its last extension."""
     return rf"regexp_replace({file_name(path)}, r'\.[^.]*\z', '')"

@@ -3,21 +3,19 @@
 Without an ``end_date`` a config asks for the whole history, whatever its ``start_date`` says.
 """
 
-from dataclasses import astuple
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import derive
-from candlemill.jobs.ingest import IngestOptions, IngestResult, ingest_sources, save_histories
+from candlemill.jobs.ingest import DEFAULT_OPTIONS, IngestOptions, IngestResult, ingest_sources, save_histories
 from candlemill.jobs.symbols import TARGET_COLUMNS
-from candlemill.layout import ddl
 from candlemill.operators import cleaning, ingest, registry, symbols
 from candlemill.sinks.bar_store import BarStore
 from candlemill.sinks.runs import publish
 from candlemill.sinks.scratch import checkpoint
 from candlemill.sources.lists import SymbolLists
 from candlemill.sources.settings import NO_OVERRIDES, Overrides, parse_settings
-from candlemill.sources.tables import REGISTRY_TYPES
 from candlemill.stamp import Stamp
 
 _RUN_COLUMNS = ("config_name", "start_date", "end_date", "min_data_points")
@@ -30,17 +28,16 @@ def ingest_config(
     output_root: str,
     stamp: Stamp,
     overrides: Overrides = NO_OVERRIDES,
+    options: IngestOptions = DEFAULT_OPTIONS,
 ) -> IngestResult:
-    """Run one config. An invalid one raises ``SettingsError`` before anything is written."""
+    """Run one config, whose dates and row minimum replace those of ``options``.
+
+    An invalid config raises ``SettingsError`` before anything is written.
+    """
     settings = overrides.apply(parse_settings(config_text))
-    sources = feed.sparkSession.createDataFrame(map(astuple, settings.sources), ddl(REGISTRY_TYPES))
-    options = IngestOptions(
-        sources=settings.specific_sources if settings.processing_mode == "specific" else None,
-        start=settings.start_date if settings.end_date else None,
-        end=settings.end_date,
-        min_rows=settings.min_data_points,
-    )
-    return ingest_sources(sources, lists, feed, output_root, stamp, options)
+    start = settings.start_date if settings.end_date else None
+    options = replace(options, start=start, end=settings.end_date, min_rows=settings.min_data_points)
+    return ingest_sources(registry.from_settings(feed.sparkSession, settings), lists, feed, output_root, stamp, options)
 
 
 def ingest_configs(

@@ -91,7 +91,7 @@ def audit(inspected: DataFrame) -> DataFrame:
         "volume_column",
         "data_rows",
         "short_name",
-        "count(short_name) OVER (PARTITION BY coalesce(short_name, file_name)) > 1 AS name_clash",
+        "count(short_name) OVER (PARTITION BY verdict, coalesce(short_name, file_name)) > 1 AS name_clash",
     )
 
 

@@ -45,19 +45,20 @@ def fetch_histories(symbols: DataFrame, feed: PriceFeed, pacing: Pacing) -> Data
             for start in range(0, len(names), pacing.chunk_size):
                 time.sleep(pause)
                 pause = pacing.chunk_pause_seconds
-                answers = _fetch_chunk(names[start : start + pacing.chunk_size], feed, pacing)
-                yield from pa.concat_tables(answers).combine_chunks().to_batches()
+                yield from fetch_chunk(names[start : start + pacing.chunk_size], feed, pacing).to_batches()
 
     return symbols.select("symbol").repartition(pacing.connections, "symbol").mapInArrow(fetch, ddl(FETCHED_TYPES))
 
 
-def _fetch_chunk(chunk: Sequence[str], feed: PriceFeed, pacing: Pacing) -> list[pa.Table]:
+def fetch_chunk(chunk: Sequence[str], feed: PriceFeed, pacing: Pacing) -> pa.Table:
+    """The rows for one chunk. If its request fails, each symbol's own retry shows which of them was the cause."""
     try:
         answer = feed.fetch(chunk)
     except (OSError, ValueError):
         answer = ANSWER.empty_table()
     answered = set(answer["symbol"].unique().to_pylist())
-    return [_landed(answer, 0), *(_fetch_singly(symbol, feed, pacing) for symbol in chunk if symbol not in answered)]
+    retried = [_fetch_singly(symbol, feed, pacing) for symbol in chunk if symbol not in answered]
+    return pa.concat_tables([_landed(answer, 0), *retried]).combine_chunks()
 
 
 def _fetch_singly(symbol: str, feed: PriceFeed, pacing: Pacing) -> pa.Table:

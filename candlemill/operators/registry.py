@@ -1,10 +1,10 @@
 """Symbol sources: read from JSON settings or discovered among the lists, then checked and selected."""
 
-from collections.abc import Iterator
-from dataclasses import asdict
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, astuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from candlemill.functions.text import file_name, file_stem
 from candlemill.functions.tickers import TICKER_HEADERS, detect_ticker_column
 from candlemill.layout import ddl
 from candlemill.sources.lists import SymbolLists
-from candlemill.sources.settings import NO_OVERRIDES, Overrides, SettingsError, parse_settings
+from candlemill.sources.settings import NO_OVERRIDES, Overrides, RunSettings, SettingsError, parse_settings
 from candlemill.sources.tables import REGISTRY_TYPES
 
 _CONFIGURED_TYPES = {
@@ -29,6 +29,13 @@ _CONFIGURED_TYPES = {
 }
 
 
+def from_settings(spark: SparkSession, settings: RunSettings) -> DataFrame:
+    """The sources that one config asks for, as a source registry."""
+    requested = set(settings.requested())
+    rows = [astuple(source) for source in settings.sources if source.source_name in requested]
+    return spark.createDataFrame(rows, ddl(REGISTRY_TYPES))
+
+
 def configured_sources(config_files: DataFrame, overrides: Overrides = NO_OVERRIDES) -> DataFrame:
     """One row per source of each valid config, and one row with the ``problem`` for each invalid config.
 
@@ -50,9 +57,7 @@ def _source_rows(file_name: str, file_text: str, overrides: Overrides) -> list[d
         settings = overrides.apply(parse_settings(file_text))
     except SettingsError as error:
         return [{"config_name": file_name, "valid": False, "problem": str(error), "source_name": ""}]
-    specific = settings.processing_mode == "specific"
-    asked = settings.specific_sources if specific else [source.source_name for source in settings.sources]
-    turns = {name: turn for turn, name in enumerate(dict.fromkeys(asked))}
+    turns = {name: turn for turn, name in enumerate(settings.requested())}
     shared = {"config_name": file_name, "valid": True, **vars(settings)}
     return [{**shared, **asdict(source), "turn": turns.get(source.source_name)} for source in settings.sources]
 
@@ -98,6 +103,11 @@ def discovered_registry(discovered: DataFrame) -> DataFrame:
     return unfiltered.select(*REGISTRY_TYPES)
 
 
+def named_sources(registry: DataFrame, names: Sequence[str] | None) -> DataFrame:
+    """The sources with the given names; all of them for None."""
+    return registry if names is None else registry.where(registry["source_name"].isin(*names))
+
+
 def resolve_sources(registry: DataFrame, lists: SymbolLists) -> DataFrame:
     """Give each source its list's ``file_id`` and ``header``, and a ``source_status`` that says if it can be read."""
     return derive(

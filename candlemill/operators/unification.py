@@ -101,7 +101,7 @@ def unified_files(inspected: DataFrame) -> DataFrame:
         "asset_type",
         "status",
         "data_rows",
-        "IF(status = 'ok', concat('unified_', file_name), NULL) AS output_file",
+        r"IF(status = 'ok', regexp_replace(file_name, r'[^/]+\z', 'unified_$0'), NULL) AS output_file",
         f"{price_files.converted_text(_LAYOUT, UNIFIED_TYPES)} AS output_text",
     )
 

@@ -104,7 +104,8 @@ def database_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     pending = symbols.pending_symbols(_listed(tables), _saved(tables))
     bars = ingest.saved_layout(cleaning.clean_bars(tables.read("feed_bars")).join(pending, "symbol"), STAMP)
-    return read_export(export_for_database(bars, new_folder(spark, "export")))
+    run, _ = export_for_database(bars, new_folder(spark, "export"))
+    return read_export(run)
 
 
 def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,8 +15,8 @@ def list_cell(name: str) -> str:
 
 
 def clean(ticker: str) -> str:
-    """The normalized form of a ticker."""
-    unlabelled = f"regexp_replace(upper({ticker}), '^{SPACE}*(TICKER:|SYMBOL:)', '')"
+    """The normalized form of a ticker. Unicode capitalizes a sharp s as two letters, which DuckDB does not."""
+    unlabelled = f"regexp_replace(upper(replace({ticker}, 'ß', 'ss')), '^{SPACE}*(TICKER:|SYMBOL:)', '')"
     return f"coalesce(regexp_replace({unlabelled}, '{SPACE}', '', 'g'), '')"
 
 

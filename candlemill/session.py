@@ -20,6 +20,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the master that ``spark-submit`` or the Spark configuration names."""
@@ -32,6 +36,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
+        "spark.buffer.pageSize": "4m",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session({**local, **(settings or {})})

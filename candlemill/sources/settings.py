@@ -61,6 +61,12 @@ class RunSettings:
     end_date: date | None
     min_data_points: int
 
+    def requested(self) -> list[str]:
+        """The names of the sources that the mode asks for, each once, in the order in which they are to run."""
+        if self.processing_mode == "specific":
+            return list(dict.fromkeys(self.specific_sources))
+        return [source.source_name for source in self.sources]
+
 
 @dataclass(frozen=True)
 class Overrides:

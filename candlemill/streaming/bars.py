@@ -119,37 +119,47 @@ class HistoryCleaner(PortionJob):
 class ProgressMonitor(PortionJob):
     """Keeps hourly figures of a running download. Rows that land twice count once.
 
-    Counts are kept per hour and symbol, which makes the number of symbols exact without gathering them anywhere.
+    A few facts about every row are kept, ordered by hour. A repeat carries the hour of its original, so a portion
+    is checked against, and recounts, only the hours that it covers; the scan skips the files of all others.
     """
 
     input_schema = SCHEMAS["feed_bars"]
+    row_types = {
+        "hour": "int",
+        "seq": "bigint",
+        "symbol": "string",
+        "is_incomplete": "boolean",
+        "is_inconsistent": "boolean",
+    }
     counts = {
         "bars": "count(*)",
+        "symbols": "count(DISTINCT symbol)",
         "incomplete_bars": "count_if(is_incomplete)",
         "inconsistent_bars": "count_if(is_inconsistent)",
     }
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        types = {"hour_start": "timestamp_ntz", **dict.fromkeys(self.counts, "bigint")}
-        self.tallies = Table(spark, f"{self.root}/tallies", {**types, "symbol": "string"})
-        self.figures = Table(spark, f"{self.root}/figures", {**types, "symbols": "bigint"}, ["hour_start"])
+        figure_types = {"hour_start": "timestamp_ntz", **dict.fromkeys(self.counts, "bigint")}
+        self.received = Table(spark, f"{self.root}/received", self.row_types)
+        self.figures = Table(spark, f"{self.root}/figures", figure_types, ["hour_start"])
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        flagged = dated(arrivals).selectExpr(
+    def absorb(self, portion: DataFrame, label: str) -> None:
+        rows = dated(portion).selectExpr(
+            "24 * unix_date(date(fetched_at)) + hour(fetched_at) AS hour",
             "seq",
             "symbol",
-            "timestampadd(HOUR, hour(fetched_at), CAST(date(fetched_at) AS timestamp_ntz)) AS hour_start",
             f"{null_cells(OHLCV)} > 0 AS is_incomplete",
             f"{IS_CONTRADICTORY} AS is_inconsistent",
         )
-        return flagged.dropDuplicates(["seq"])
+        covered = F.col("hour").between(*rows.selectExpr("min(hour)", "max(hour)").first())
+        facts = list(self.row_types)
+        new = rows.distinct().join(self.received.read().where(covered), facts, "left_anti")
+        self.received.append(new.sortWithinPartitions("hour"), label)
 
-    def absorb(self, portion: DataFrame, label: str) -> None:
-        added = self.tallies.append(portion.groupBy("hour_start", "symbol").agg(*columns(**self.counts)), label)
-        touched = self.tallies.read().join(added.select("hour_start").distinct(), "hour_start", "left_semi")
-        sums = {name: f"sum({name})" for name in self.counts}
-        self.figures.upsert(touched.groupBy("hour_start").agg(*columns(**sums, symbols="count(DISTINCT symbol)")), label)
+        hours = self.received.read().where(covered).groupBy("hour").agg(*columns(**self.counts))
+        start = "timestampadd(HOUR, hour, TIMESTAMP_NTZ '1970-01-01') AS hour_start"
+        self.figures.upsert(hours.selectExpr(start, *self.counts), label)
 
     def read(self) -> DataFrame:
-        return self.figures.read().select("hour_start", "bars", "symbols", "incomplete_bars", "inconsistent_bars")
+        return self.figures.read()

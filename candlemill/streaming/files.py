@@ -1,7 +1,9 @@
 """Streaming jobs over whole files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from candlemill.functions.text import decoded_path, file_name
 from candlemill.operators import crypto
 from candlemill.session import concurrently
 from candlemill.sinks.table import Table
@@ -11,7 +13,7 @@ from candlemill.streaming.job import PortionJob
 
 
 class CryptoStandardizer(PortionJob):
-    """Standardizes crypto exports as they arrive, and records those that fail with their reason."""
+    """Standardizes crypto exports as they arrive packed in Parquet, and records those that fail with their reason."""
 
     input_schema = SCHEMAS["crypto_files"]
 
@@ -32,3 +34,11 @@ class CryptoStandardizer(PortionJob):
 
     def read(self) -> DataFrame:
         return self.bars.read()
+
+
+class CryptoFolderStandardizer(CryptoStandardizer):
+    """The same for a folder in which the CSV exports themselves arrive."""
+
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        name = file_name(decoded_path("_metadata.file_path"))
+        return reader.text(landing, wholetext=True).selectExpr(f"{name} AS file_name", "value AS file_text")

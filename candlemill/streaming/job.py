@@ -5,10 +5,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-# A backlog is worked off in micro-batches of at most this much input.
-MAX_BATCH_BYTES = 256 * 1024**3
+# A backlog is worked off in micro-batches of bounded size, and no file is passed over for an old timestamp.
+_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
 
 # Repeats may come arbitrarily late, so no watermark can expire keys; they are kept on disk and not on the heap.
 _STATE_SETTINGS = {
@@ -16,6 +16,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -31,6 +32,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        """The stream of rows in the landing folder."""
+        return reader.schema(self.input_schema).parquet(landing)
+
     @abstractmethod
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """Say what is done with the stream of arriving rows."""
@@ -41,10 +46,9 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, such as ``"1 minute"``; without one, end when all are done."""
-        reader = self.spark.readStream.schema(self.input_schema)
-        arrivals = reader.options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
+        arrivals = self.arrivals(self.spark.readStream.options(**_SOURCE_OPTIONS), landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(arrivals.parquet(landing)).option("checkpointLocation", f"{self.root}/progress")
+        writer = self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress")
         with _session_settings(self.spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
@@ -56,16 +60,12 @@ class StreamJob(ABC):
 class PortionJob(StreamJob):
     """A streaming job that updates its tables with batch operators, one micro-batch at a time."""
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """Streaming steps that come before the micro-batch is handed over."""
-        return arrivals
-
     @abstractmethod
     def absorb(self, portion: DataFrame, label: str) -> None:
         """Apply one micro-batch. After a failure it comes again with the same label, which every write must carry."""
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self.prepare(arrivals).writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"batch{number}"))
+        return arrivals.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"batch{number}"))
 
 
 @contextmanager
