@@ -14,7 +14,7 @@ _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 
 def without_byte_order_mark(text: str) -> str:
     """The text less a leading byte order mark."""
-    return rf"IF(startswith({text}, '﻿'), substring({text}, 2), {text})"
+    return rf"IF(startswith({text}, '\ufeff'), substring({text}, 2), {text})"
 
 
 def without_line_end(line: str) -> str:

@@ -25,8 +25,8 @@ def derive(frame: DataFrame, /, **expressions: str) -> DataFrame:
 def derive_once(frame: DataFrame, /, **expressions: str) -> DataFrame:
     """Add costly columns that must be computed once per row.
 
-    The optimizer copies the definition of an ordinary column into the filters and lambdas that use it. It cannot
-    do so with the output of a generator.
+    Spark evaluates an ordinary column anew in each filter and lambda that uses it, and for each row that a later
+    explode makes. It cannot do so with the output of a generator.
     """
     fields = ", ".join(f"'{name}', {expression}" for name, expression in expressions.items())
     return frame.selectExpr("*", f"inline(array(named_struct({fields})))")

@@ -10,7 +10,7 @@ from candlemill.functions.sql import derive, literal
 from candlemill.layout import VALUE_TYPES, VALUES
 from candlemill.operators import cleaning, stored
 from candlemill.operators.stored import DAY, HISTORY
-from candlemill.sinks.runs import publish
+from candlemill.sinks.scratch import measured
 from candlemill.sinks.table import Table
 from candlemill.sources.tables import STORED_TYPES
 
@@ -33,7 +33,7 @@ def merge_feed(store: Table, feed: DataFrame, download_date: date) -> DataFrame:
     Returns the rows that changed, with their ``action``. A second merge of the same feed changes nothing.
     """
     current = store.read()
-    updates = stored.latest_answers(feed).join(current.select(*HISTORY).distinct(), "symbol")
+    updates = stored.for_each_history(stored.latest_answers(feed), measured(current.select(*HISTORY).distinct()))
     compared = updates.alias("new").join(current.alias("old"), DAY, "left")
     changes = compared.where(f"old.download_date IS NULL OR {differs('new', 'old', VALUES)}").selectExpr(
         *DAY,
@@ -50,7 +50,7 @@ def refresh_stale(store: Table, feed: DataFrame, as_of: date) -> DataFrame:
     What was replaced stays available as the store's previous version. Returns the figures of every history before
     and after, the latter from the written store.
     """
-    (before,) = publish(f"{store.runs.root}/_before_refresh", histories=stored.histories(store.read()))
+    before = measured(stored.histories(store.read()))
     stale = before.where(f"NOT {is_recent('data_end_date', as_of)}").select(*HISTORY)
     cleaned = cleaning.accepted(cleaning.judge(cleaning.feed_days(feed).join(stale, "symbol", "left_semi")))
     lines = derive(

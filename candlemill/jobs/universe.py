@@ -50,7 +50,8 @@ def ingest_universe(
 
 def _batch_summary(plan: DataFrame, results: DataFrame) -> DataFrame:
     fates = derive(
-        results, fate=f"CASE WHEN reason IS NULL THEN 'saved' WHEN reason = '{NO_DATA}' THEN 'not_found' ELSE 'rejected' END"
+        results,
+        fate=f"CASE WHEN reason IS NULL THEN 'saved' WHEN reason = '{NO_DATA}' THEN 'not_found' ELSE 'rejected' END",
     )
     facts = plan.select("batch_number", "symbol", "ticker").unionByName(
         fates.select("batch_number", "fate", "record_count"), allowMissingColumns=True

@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlemill.functions.sql import columns
 from candlemill.layout import ddl
@@ -47,7 +48,8 @@ def fetch_histories(symbols: DataFrame, feed: PriceFeed, pacing: Pacing) -> Data
                 pause = pacing.chunk_pause_seconds
                 yield from fetch_chunk(names[start : start + pacing.chunk_size], feed, pacing).to_batches()
 
-    return symbols.select("symbol").repartition(pacing.connections, "symbol").mapInArrow(fetch, ddl(FETCHED_TYPES))
+    queues = symbols.select("symbol").repartition(pacing.connections, F.xxhash64("symbol"))
+    return queues.mapInArrow(fetch, ddl(FETCHED_TYPES))
 
 
 def fetch_chunk(chunk: Sequence[str], feed: PriceFeed, pacing: Pacing) -> pa.Table:

@@ -44,7 +44,8 @@ def volume_features(bars: DataFrame) -> DataFrame:
         swing=_limited("abs(try_divide(high, low) - 1)", _MAX_MOVE),
     )
     history = _rows("UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
-    earlier, later = _rows(f"{_NEARBY_ROWS} PRECEDING", "1 PRECEDING"), _rows("1 FOLLOWING", f"{_NEARBY_ROWS} FOLLOWING")
+    earlier = _rows(f"{_NEARBY_ROWS} PRECEDING", "1 PRECEDING")
+    later = _rows("1 FOLLOWING", f"{_NEARBY_ROWS} FOLLOWING")
     adjacent = _rows("1 PRECEDING", "1 FOLLOWING")
     context = derive(
         masked,

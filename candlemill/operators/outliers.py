@@ -1,4 +1,4 @@
-"""Return statistics that bad ticks cannot distort."""
+"""Bad ticks: finding misplaced decimal points, and return statistics that extreme values cannot distort."""
 
 from collections.abc import Iterator
 
@@ -7,10 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlemill.functions.sql import columns
+from candlemill.functions.sql import columns, derive
 
 CLIP_DEVIATIONS = 4.0
 
+# How far, in powers of ten, a repaired close may still lie from its neighbours: about a quarter of its value.
+SCALE_TOLERANCE = 0.1
+
 _RESULT = pa.schema(
     {
         "symbol": pa.string(),
@@ -23,6 +26,22 @@ _RESULT = pa.schema(
 )
 
 
+def scale_errors(bars: DataFrame) -> DataFrame:
+    """The daily bars whose close is off by the same power of ten from the closes before and after it.
+
+    All prices of such a bar slip together, so it passes the consistency checks. A split is not reported, because
+    its new level lasts.
+    """
+    by_date = "OVER (PARTITION BY symbol ORDER BY date)"
+    flanked = bars.where("close > 0").selectExpr(
+        "symbol", "date", "close", f"lag(close) {by_date} AS previous_close", f"lead(close) {by_date} AS next_close"
+    )
+    before, after = (f"(log10(close) - log10({neighbour}))" for neighbour in ("previous_close", "next_close"))
+    fits = " AND ".join(f"abs({step} - power_of_ten) < {SCALE_TOLERANCE}D" for step in (before, after))
+    slipped = derive(flanked, power_of_ten=f"int(rint({before}))").where(f"power_of_ten != 0 AND {fits}")
+    return derive(slipped, repaired_close="close / pow(10, power_of_ten)")
+
+
 def clip_returns(returns: DataFrame, deviations: float = CLIP_DEVIATIONS) -> DataFrame:
     """Per symbol, set aside the returns far from the mean, again and again until none is left, and describe the rest.
 

@@ -27,7 +27,8 @@ def numbered(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str],
         f"sum(range_rows) OVER ({group} ORDER BY range_id) - range_rows - first_id + 1 AS shift",
         f"sum(range_rows) OVER ({group}) AS group_rows",
     )
-    return derive(placed.join(shifts, [*by, "range_id"]), **{name: "row_id + shift"}).drop("range_id", "row_id", "shift")
+    shifted = derive(placed.join(shifts, [*by, "range_id"]), **{name: "row_id + shift"})
+    return shifted.drop("range_id", "row_id", "shift")
 
 
 def first_rows(
@@ -47,18 +48,18 @@ def middle_values(frame: DataFrame, value: str, tiebreak: str) -> DataFrame:
     return ranked.where("2 * position BETWEEN group_rows AND group_rows + 2").select(value)
 
 
-def with_total(counts: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
-    """Add to a table of counts per ``label`` their sums, as a row marked ``is_total``.
+def with_total(facts: DataFrame, label: str, by: Sequence[str] = (), **measures: str) -> DataFrame:
+    """Aggregate the facts per ``label``, and once more over all labels as a row marked ``is_total``.
 
-    Unlike ``rollup``, this gives a grand total of zeros when there is nothing to count.
+    A rollup alone has no grand total when there are no facts, so one row of nulls is added to them. The measures
+    must ignore it, which rules out ``count(*)``.
     """
-    measures = [name for name in counts.columns if name not in (label, *by)]
-    rolled = counts.groupingSets([[*by, label], [*by]], *by, label).agg(
-        *columns(is_total=f"grouping({label}) = 1", **{name: f"sum({name})" for name in measures})
-    )
     if not by:
-        zeros = counts.sparkSession.range(1, numPartitions=1).selectExpr("true AS is_total")
-        rolled = rolled.unionByName(zeros, allowMissingColumns=True)
-    return rolled.groupBy(*by, "is_total", *columns(**{label: f"IF(is_total, '{TOTAL_LABEL}', {label})"})).agg(
-        *columns(**{name: f"coalesce(sum({name}), 0)" for name in measures})
+        blank = facts.sparkSession.range(1, numPartitions=1).selectExpr(f"string(NULL) AS {label}")
+        facts = facts.unionByName(blank, allowMissingColumns=True)
+    rolled = facts.groupingSets([[*by, label], [*by]], *by, label).agg(
+        *columns(is_total=f"grouping({label}) = 1", **measures)
+    )
+    return rolled.where(f"is_total OR {label} IS NOT NULL").selectExpr(
+        *by, "is_total", f"coalesce({label}, '{TOTAL_LABEL}') AS {label}", *measures
     )

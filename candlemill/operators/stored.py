@@ -10,6 +10,7 @@ from candlemill.functions.sql import columns, derive
 from candlemill.layout import OHLCV, VALUES
 from candlemill.operators.cleaning import daily_bars, first_per_day
 from candlemill.operators.history import dated, earliest_dates
+from candlemill.sinks.scratch import measured
 
 HISTORY = ["data_source", "symbol"]
 DAY = [*HISTORY, "date"]
@@ -64,10 +65,15 @@ def latest_answers(feed: DataFrame) -> DataFrame:
     return latest.select("symbol", "date", "bar.*")
 
 
+def for_each_history(days: DataFrame, owners: DataFrame) -> DataFrame:
+    """Hand each symbol's days to every history of that symbol. The semi join drops other symbols early."""
+    return days.join(owners, "symbol", "left_semi").join(owners, "symbol")
+
+
 def reconcile(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Count for each history the days that agree with the feed, that differ, and that only one side has."""
     ours = derive(stored_days(stored), is_stored="true").alias("ours")
-    theirs = daily_bars(feed).join(histories(stored).select(*HISTORY, "data_end_date"), "symbol").alias("theirs")
+    theirs = for_each_history(daily_bars(feed), measured(histories(stored))).alias("theirs")
     days = ours.join(theirs, DAY, "full").selectExpr(
         *HISTORY,
         f"""CASE WHEN data_end_date IS NULL THEN 'store_only'
@@ -77,7 +83,8 @@ def reconcile(stored: DataFrame, feed: DataFrame) -> DataFrame:
                  ELSE 'equal' END AS finding""",
     )
     findings = ("equal", "revised", "readjusted", "store_only", "new", "backfill")
-    return days.groupBy(*HISTORY).agg(*columns(**{f"{name}_days": f"count_if(finding = '{name}')" for name in findings}))
+    counts = {f"{name}_days": f"count_if(finding = '{name}')" for name in findings}
+    return days.groupBy(*HISTORY).agg(*columns(**counts))
 
 
 def consolidate(stored: DataFrame) -> DataFrame:

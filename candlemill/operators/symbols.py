@@ -13,6 +13,7 @@ from candlemill.functions.sql import columns, derive, derive_once, literal
 from candlemill.functions.tickers import clean_ticker, is_valid_ticker
 from candlemill.operators.history import earliest_dates, within
 from candlemill.operators.ranking import numbered
+from candlemill.sinks.scratch import measured
 from candlemill.sources.lists import SymbolLists
 from candlemill.sources.settings import DEFAULT_START_DATE
 
@@ -48,8 +49,8 @@ def check_symbols(entries: DataFrame, feed: DataFrame, by: Sequence[str] = SOURC
 
 
 def rejected_entries(entries: DataFrame, feed: DataFrame) -> DataFrame:
-    """The list lines that need correcting, each with its ``reason``."""
-    failing = _with_status(entries.select("symbol").distinct(), feed).where("status != 'valid'")
+    """The list lines that need correcting, each with its ``reason``. One ticker may fill any number of lines."""
+    failing = measured(_with_status(entries.select("symbol").distinct(), feed).where("status != 'valid'"))
     return entries.join(failing, "symbol").selectExpr(
         "source_name", "line_id", "raw_ticker", "symbol AS cleaned", "status AS reason"
     )

@@ -70,7 +70,8 @@ FROM ({_SOURCE_FILES}) QUALIFY position <= 5"""
 SAMPLE_ROWS = f"""
 SELECT file_path, row_no, symbol, source, record_count, date, close
 FROM (
-    SELECT * FROM ({_ENRICHED}) WHERE row_no <= 3 QUALIFY dense_rank() OVER (PARTITION BY source ORDER BY file_path) <= 2)
+    SELECT * FROM ({_ENRICHED}) WHERE row_no <= 3
+    QUALIFY dense_rank() OVER (PARTITION BY source ORDER BY file_path) <= 2)
 QUALIFY dense_rank() OVER (ORDER BY source, file_path) <= 3"""
 
 _EXPORT_NAME = r"'^historical_price_data_daily_([^_]+)_([A-Z0-9]+)\.csv$'"
@@ -168,10 +169,12 @@ SELECT count(*) AS total_files, count(n) AS successful, count(*) - count(n) AS f
     coalesce(sum(n) FILTER (asset_type = 'stock'), 0)::BIGINT AS stock_rows,
     coalesce(sum(n) FILTER (asset_type = 'crypto'), 0)::BIGINT AS crypto_rows,
     100 * count(n) / nullif(count(*), 0) AS success_pct
-FROM ({DETECT_ASSET_TYPE}) LEFT JOIN (SELECT file_name, count(*) AS n FROM ({SCHEMA_UNIFY}) GROUP BY 1) USING (file_name)"""
+FROM ({DETECT_ASSET_TYPE})
+LEFT JOIN (SELECT file_name, count(*) AS n FROM ({SCHEMA_UNIFY}) GROUP BY 1) USING (file_name)"""
 
 STAGED_METADATA_AUDIT = f"""
-SELECT *, (claimed_rows, claimed_start, claimed_end) IS DISTINCT FROM (actual_rows, actual_start, actual_end) AS outdated
+SELECT *,
+    (claimed_rows, claimed_start, claimed_end) IS DISTINCT FROM (actual_rows, actual_start, actual_end) AS outdated
 FROM (
     SELECT file_name, first({_COPIED["record_count"]} ORDER BY row_no) AS claimed_rows,
         first({_COPIED["data_start_date"]} ORDER BY row_no) AS claimed_start,

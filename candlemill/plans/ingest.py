@@ -11,6 +11,7 @@ from candlemill.jobs.universe import ingest_universe
 from candlemill.layout import VALUES
 from candlemill.operators import cleaning, ingest, registry, stored, symbols
 from candlemill.plans.snapshot import AS_OF, RAW_LIST_FOLDER, STAMP
+from candlemill.session import concurrently
 from candlemill.sinks.bar_store import BarStore
 from candlemill.sinks.runs import publish
 from candlemill.sinks.scratch import checkpoint, new_folder
@@ -71,8 +72,11 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     source_registry, lists, feed = _inputs(tables)
     store = BarStore(spark, new_folder(spark, "restart"))
-    import_histories(store, tables.read("stored_bars"), source_registry)
-    loaded = load_symbols(source_registry, lists, feed, store.reports("validation"), AS_OF)
+    _, loaded = concurrently(
+        spark,
+        lambda: import_histories(store, tables.read("stored_bars"), source_registry),
+        lambda: load_symbols(source_registry, lists, feed, store.reports("validation"), AS_OF),
+    )
     for options in (IngestOptions(waves=2, should_stop=lambda: True), IngestOptions(), IngestOptions()):
         ingest_symbols(loaded, feed, store, STAMP, options)
     return store.read().select("data_source", "symbol", "date", *VALUES, "download_date")

@@ -42,7 +42,8 @@ WITH bars AS ({STOCK_FILES_PARSE}), measures AS (
     SELECT file_path, count(*) - count(value) AS total_nulls, count(*) AS cells FROM ({_CELLS}) GROUP BY file_path
 ), changes AS (
     SELECT file_path, avg(change) AS mean_daily_return FROM (
-        SELECT file_path, close / nullif(lag(close) OVER (PARTITION BY file_path ORDER BY date, row_no), 0) - 1 AS change
+        SELECT file_path,
+            close / nullif(lag(close) OVER (PARTITION BY file_path ORDER BY date, row_no), 0) - 1 AS change
         FROM bars WHERE close IS NOT NULL)
     GROUP BY file_path
 )

@@ -52,6 +52,11 @@ def quality_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.scorecard(_bars(spark, folder))
 
 
+def price_scale_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars with a misplaced decimal point, and the close that each should have had."""
+    return outliers.scale_errors(_bars(spark, folder))
+
+
 def return_outliers_clipped(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's mean return and volatility once the extreme returns are set aside."""
     return outliers.clip_returns(daily_returns(spark, folder))

@@ -21,7 +21,8 @@ FROM ({DAILY_BARS}) GROUP BY symbol"""
 
 VOLUME_STATS = f"""
 SELECT symbol, count(volume) AS volume_days, min(volume) AS min_volume, max(volume) AS max_volume,
-    avg(volume) AS mean_volume, median(volume::DOUBLE) AS median_volume, count(*) FILTER (volume = 0) AS zero_volume_days
+    avg(volume) AS mean_volume, median(volume::DOUBLE) AS median_volume,
+    count(*) FILTER (volume = 0) AS zero_volume_days
 FROM ({DAILY_BARS}) GROUP BY symbol"""
 
 DAILY_RETURNS = f"""
@@ -55,6 +56,14 @@ SELECT symbol, count(*) AS days,
         - 5 * issue_kinds - greatest(0, 100 - count(*)) / 2) AS review_score
 FROM ({DAILY_BARS}) WHERE coalesce({VALUE_LIST}) IS NOT NULL GROUP BY symbol"""
 
+PRICE_SCALE_ERRORS = f"""
+SELECT *, round(log10(close / previous_close))::INTEGER AS power_of_ten, close / 10 ** power_of_ten AS repaired_close
+FROM (
+    SELECT symbol, date, close, lag(close) OVER w AS previous_close, lead(close) OVER w AS next_close
+    FROM ({DAILY_BARS}) WHERE close > 0 WINDOW w AS (PARTITION BY symbol ORDER BY date))
+WHERE power_of_ten <> 0
+    AND abs(log10(repaired_close / previous_close)) < 0.1 AND abs(log10(repaired_close / next_close)) < 0.1"""
+
 RETURN_OUTLIERS_CLIPPED = f"""
 WITH RECURSIVE sweep(symbol, return_count, sweeps, rest) AS (
     SELECT symbol, count(*), 0::BIGINT, list(daily_return)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlemill.functions.sql import columns
 from candlemill.jobs import maintenance
 from candlemill.jobs.symbols import EarliestDates
-from candlemill.operators import stored
+from candlemill.operators import review, stored
 from candlemill.operators.history import earliest_dates
 from candlemill.plans.snapshot import AS_OF
 from candlemill.sinks.scratch import new_folder
@@ -22,6 +22,11 @@ def store_recency(spark: SparkSession, folder: str) -> DataFrame:
     return stored.recency(Tables(spark, folder).read("stored_bars"), AS_OF)
 
 
+def store_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates, nulls, prices, consistency and review score of each saved history, as the file review gives them."""
+    return review.review_histories(stored.stored_days(Tables(spark, folder).read("stored_bars")), AS_OF)
+
+
 def store_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The revised, re-adjusted and missing days of each saved history, measured against the feed."""
     tables = Tables(spark, folder)

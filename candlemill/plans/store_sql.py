@@ -2,6 +2,7 @@
 
 from candlemill.layout import OHLCV, VALUES
 from candlemill.plans.bars_sql import CLEAN_EXTENTS, DAILY_BARS, FEED_ROWS, FINITE_PRICES, VALUE_LIST, extents
+from candlemill.plans.statistics_sql import ISSUE_KINDS
 from candlemill.plans.text_sql import TODAY
 
 STORED_ROWS = f"""
@@ -39,6 +40,26 @@ FROM (
     FROM ({HISTORIES}))
 WINDOW w AS (PARTITION BY data_source)"""
 
+STORE_REVIEW = f"""
+WITH bars AS (
+    SELECT *, close / nullif(lag(close IGNORE NULLS) OVER (PARTITION BY data_source, symbol ORDER BY date), 0) - 1
+        AS change
+    FROM ({STORED_DAYS}) WHERE coalesce({VALUE_LIST}) IS NOT NULL
+), measures AS (
+    SELECT data_source, symbol, count(date) AS total_rows, min(date) AS start_date, max(date) AS end_date,
+        (max(date) - min(date))::BIGINT AS date_range_days, {TODAY} - max(date) <= 30 AS has_recent_data,
+        ({TODAY} - max(date))::BIGINT AS days_since_last_update,
+        (6 * count(date) - sum(list_count([{VALUE_LIST}])))::BIGINT AS total_nulls,
+        {ISSUE_KINDS} AS consistency_issues_count, min(close) AS min_price, max(close) AS max_price,
+        avg(close) AS mean_price, avg(change) AS mean_daily_return
+    FROM ({HISTORIES}) LEFT JOIN bars USING (data_source, symbol) GROUP BY data_source, symbol
+)
+SELECT data_source, symbol,
+    greatest(0, 100 - 200 * total_nulls / nullif(6 * total_rows, 0) - 5 * consistency_issues_count
+        - greatest(0, 100 - total_rows) / 2) AS quality_score,
+    * EXCLUDE (data_source, symbol)
+FROM measures"""
+
 STORE_RECONCILE = f"""
 WITH days AS (
     SELECT data_source, symbol, date, s.line_no IS NOT NULL AS in_store, f.seq IS NOT NULL AS in_feed,

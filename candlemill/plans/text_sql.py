@@ -15,7 +15,8 @@ def csv_cells(line: str) -> str:
 
 def text(cell: str) -> str:
     """The cell, or null for a null marker."""
-    return f"CASE WHEN {cell} NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None') THEN {cell} END"
+    return f"""CASE WHEN {cell} NOT IN ('', 'NA', 'N/A', 'n/a', '#N/A', 'NULL', 'null', 'NaN', 'nan', 'None')
+        THEN {cell} END"""
 
 
 def number(cell: str) -> str:

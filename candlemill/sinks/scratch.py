@@ -7,8 +7,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candlemill.filesystem import without_wildcards
+from candlemill.session import temporarily
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FIT_PARTITIONS_TO_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results. Only a single-machine session may go without the setting."""
@@ -34,10 +39,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder and read it back, so that the optimizer knows its true size.
+
+    This prepares an aggregate for a join with skewed rows. If it is small it is broadcast, and a semi join with it
+    moves down to the other side's scan. If not, it enters the join through a shuffle of its own, without which
+    adaptive execution cannot split a hot key.
+    """
+    path = new_folder(frame.sparkSession, "measured")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(without_wildcards(path))
+
+
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors while several actions use it. Its lineage stays, so lost parts are rebuilt."""
+    with temporarily(frame.sparkSession, _FIT_PARTITIONS_TO_DATA):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()

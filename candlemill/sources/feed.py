@@ -60,7 +60,9 @@ class CsvFeed:
 
 def _parse(symbol: str, document: bytes) -> pa.Table:
     """Read one document. Times stay in exchange time, so a UTC offset is dropped and not applied."""
-    options = csv.ConvertOptions(column_types=_CSV_TYPES, include_columns=list(_CSV_TYPES), include_missing_columns=True)
+    options = csv.ConvertOptions(
+        column_types=_CSV_TYPES, include_columns=list(_CSV_TYPES), include_missing_columns=True
+    )
     table = csv.read_csv(io.BytesIO(document), csv.ReadOptions(use_threads=False), convert_options=options)
     times = compute.replace_substring_regex(table["Date"], _UTC_OFFSET, r"\1")
     values = [table[header] for header in VALUE_HEADERS.values()]

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ class Stamp:
     feed_version: str
 
     @classmethod
-    def on(cls, run_date: date | str, download_date: date | str | None = None, feed_version: str = "unknown") -> "Stamp":
+    def on(cls, run_date: date | str, download_date: date | str | None = None, feed_version: str = "unknown") -> Self:
         """Validate the dates of a run; the data counts as downloaded that same day unless stated otherwise."""
         day = parse_day(run_date)
         return cls(day if download_date is None else parse_day(download_date), day, feed_version)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from candlemill import filesystem
 from candlemill.functions.prices import IS_CONTRADICTORY, null_cells
@@ -11,7 +11,7 @@ from candlemill.layout import INGEST_TYPES, OHLCV, VALUE_TYPES, VALUES, conform,
 from candlemill.operators import cleaning, stored
 from candlemill.operators.history import dated
 from candlemill.operators.stored import DAY, HISTORY
-from candlemill.session import concurrently
+from candlemill.session import concurrently, temporarily
 from candlemill.sinks.scratch import persisted
 from candlemill.sinks.table import Table
 from candlemill.sources.settings import DEFAULT_MIN_ROWS
@@ -21,9 +21,22 @@ from candlemill.streaming.job import PortionJob, StreamJob
 
 _BAR_TYPES = {"symbol": "string", "date": "date", **VALUE_TYPES}
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class BarAppender(StreamJob):
-    """Appends the first bar that arrives for each symbol and day. Its state holds one key per written row."""
+    """Appends the first bar that arrives for each symbol and day.
+
+    A repeat may come at any later time, so no watermark can expire a key. The keys, one per written row, are kept
+    in RocksDB and not on the heap, and a micro-batch costs only as much as its own rows. ``state_partitions`` is
+    fixed at the first start; it defaults to the number of cores that the cluster then has.
+    """
 
     input_schema = SCHEMAS["feed_bars"]
     types = {
@@ -35,10 +48,15 @@ class BarAppender(StreamJob):
         "download_date": "date",
     }
 
-    def __init__(self, spark: SparkSession, root: str, stamp: Stamp) -> None:
+    def __init__(self, spark: SparkSession, root: str, stamp: Stamp, state_partitions: int | None = None) -> None:
         super().__init__(spark, root)
         self.stamp = stamp
         self.path = f"{self.root}/bars"
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
+        with temporarily(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.state_partitions)}):
+            return super().start(landing, interval)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         bars = dated(arrivals).select("symbol", "date", "seq", *VALUES).dropDuplicates(["symbol", "date"])
@@ -72,8 +90,7 @@ class StoreUpdater(PortionJob):
 
     def absorb(self, portion: DataFrame, label: str) -> None:
         """Write the answers that beat those applied before. Start rows always lose, so the scan skips their files."""
-        histories = self.histories.read()
-        answers = stored.latest_answers(portion).join(histories, "symbol", "left_semi").join(histories, "symbol")
+        answers = stored.for_each_history(stored.latest_answers(portion), self.histories.read())
         applied = self.store.read().where("seq IS NOT NULL")
         same_day = " AND ".join(f"new.{name} = old.{name}" for name in DAY)
         beaten = F.expr(f"{same_day} AND (old.fetched_at, old.seq) >= (new.fetched_at, new.seq)")

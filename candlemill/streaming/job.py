@@ -1,8 +1,6 @@
 """What all streaming jobs share: reading a landing folder, and keeping their progress next to their output."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -10,15 +8,6 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 # A backlog is worked off in micro-batches of bounded size, and no file is passed over for an old timestamp.
 _SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
 
-# Repeats may come arbitrarily late, so no watermark can expire keys; they are kept on disk and not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A job that turns the Parquet files arriving at any depth below a landing folder into tables below ``root``.
@@ -48,9 +37,7 @@ class StreamJob(ABC):
         """Look for new files at every ``interval``, such as ``"1 minute"``; without one, end when all are done."""
         arrivals = self.arrivals(self.spark.readStream.options(**_SOURCE_OPTIONS), landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress")
-        with _session_settings(self.spark, _STATE_SETTINGS):
-            return writer.trigger(**trigger).start()
+        return self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
 
     def catch_up(self, landing: str) -> None:
         """Process the files that have landed since the last time, and return."""
@@ -66,16 +53,3 @@ class PortionJob(StreamJob):
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return arrivals.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"batch{number}"))
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A query copies them as it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)

@@ -13,13 +13,13 @@ from candlemill.plans.snapshot import RAW_LIST_FOLDER
 from tests.building import list_rows, source
 
 SYMBOLS = ["QZ", "SS", "BRK.A", "AB-C", "AB^C", "ABCDE", *(first + second for first in "DEFG" for second in "HIJKLMN")]
-ODD_SYMBOLS = ["qz", "TOOLONG", "", "É", "\U0001d400", "Ａ"]
+ODD_SYMBOLS = ["qz", "TOOLONG", "", "É", "\U0001d400", "\uff21"]
 
 _NULLS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None", '""', '"NA"']
 _ODD_NUMBERS = [" 7.5 ", "+.5", "5.", "1E3", "-2e-3", "0", "-0.0", '"8.25"', "1e999", "1d", "0x10", "inf", '"1,5"', " "]
 _ODD_DATES = ["2025-02-30", "2025-1-5", " 2025-01-05", "0000-01-01", "soon", "2025-13-01"]
 _ISSUERS = [f"Issuer {number}" for number in range(60)]
-_ODD_ISSUERS = ["Name  Withheld", " ", "ISSUER  3 ", '"Mills, Inc."', '"The ""Best"" Co"', "Søfart 電機"]
+_ODD_ISSUERS = ["Name  Withheld", " ", "ISSUER\u00a0 3 ", '"Mills, Inc."', '"The ""Best"" Co"', "Søfart 電機"]
 _EXCHANGES = ["North", "north", "North ", "South", "Unknown", "East", "West", "NA", ""]
 
 
@@ -65,7 +65,8 @@ def _feed(random: Random, symbols: list[str]) -> list[dict]:
             stamp = last - timedelta(days=random.randrange(size // 2 + 1)) + timedelta(hours=random.choice([0, 0, 23]))
             rows.append({"symbol": symbol, "bar_ts": stamp, **values, **dict.fromkeys(blank)})
     random.shuffle(rows)
-    hollow = [{"symbol": "GM", "bar_ts": datetime(2025, 5, 1), **dict.fromkeys(VALUES, value)} for value in [None, 1] * 6]
+    one_day = {"symbol": "GM", "bar_ts": datetime(2025, 5, 1)}
+    hollow = [{**one_day, **dict.fromkeys(VALUES, value)} for value in [None, 1] * 6]
     landed = [
         {**row, "seq": 3 * seq, "fetched_at": datetime(2025, 4, 6) + timedelta(minutes=30 * random.randrange(9))}
         for seq, row in enumerate(rows + hollow)
@@ -108,7 +109,7 @@ def _frame(random: Random, frame_id: int) -> dict:
 
 def _ticker(random: Random) -> str:
     symbol = random.choice(SYMBOLS)
-    spellings = [symbol.lower(), f"　{symbol} ", f" ticker: {symbol}", f'"{symbol}"', " ".join(symbol)]
+    spellings = [symbol.lower(), f"\u3000{symbol}\u00a0", f" ticker: {symbol}", f'"{symbol}"', " ".join(symbol)]
     broken = [f"TICKER:SYMBOL:{symbol}", "ß", "ABCDE.F", "A1", " ", "NEW", *ODD_SYMBOLS, *_NULLS[:4]]
     return random.choice(random.choice([[symbol], [symbol], spellings, broken]))
 
@@ -117,7 +118,7 @@ def _lists(random: Random) -> dict[str, list[str]]:
     headers = {
         f"{RAW_LIST_FOLDER}/NYSE.txt": "Symbol\tDescription",
         f"{RAW_LIST_FOLDER}/NYSE.csv": "Symbol,Description,Exchange",
-        f"{RAW_LIST_FOLDER}/TSX.txt": "﻿Description\tExchange\tSymbol\r",
+        f"{RAW_LIST_FOLDER}/TSX.txt": "\ufeffDescription\tExchange\tSymbol\r",
         f"{RAW_LIST_FOLDER}/etf_list.csv": "Symbol,ETF Name,Description",
         f"{RAW_LIST_FOLDER}/IWB_holdings_250529.csv": 'Symbol,"Ticker",Name,Exchange',
         f"{RAW_LIST_FOLDER}/Zed.v2.csv": "Symbol,Symbol,Exchange,Source",
@@ -208,7 +209,7 @@ def _price_file(random: Random, header: str) -> str:
     tickers = [random.choice(["Ticker,QZ,QZ,QZ,QZ,QZ,QZ", ",1E5,NA,Qz,TOOLONG,,,X", "x,,,,,,A.B"])]
     lines = [*random.choice([tickers, *[[]] * 7]), *(line() for _ in range(random.choice([0, 1, 4, 4, 20, 20, 105])))]
     line_end = random.choice(["\n", "\r\n"])
-    text = random.choice(["", "", "﻿", line_end]) + line_end.join([header, *lines]) + random.choice(["", line_end])
+    text = random.choice(["", "", "\ufeff", line_end]) + line_end.join([header, *lines]) + random.choice(["", line_end])
     return random.choice(["", text[:-7], *[text] * 14])
 
 
@@ -220,9 +221,9 @@ def _stock_files(random: Random) -> list[dict]:
         "Day,O,H,L,C,AC,V",
         "Day,Close,Open",
     ]
-    folders = ["output/stock_data", "output/etf_data", "output/etf_list_data", "output/desk picks", "output/a/b", "other"]
+    folders = [f"output/{name}" for name in ("stock_data", "etf_data", "etf_list_data", "desk picks", "a/b")]
     names = [f"{stem}.csv" for stem in ("QZ", "qz", "A B", "A+B%20", "BRK.A", "AB^C", "_x", "É", "DH", "DI", "..")]
-    paths = [f"{folder}/{name}" for folder in folders for name in [*names, "DH.txt", "DH.CSV"]]
+    paths = [f"{folder}/{name}" for folder in [*folders, "other"] for name in [*names, "DH.txt", "DH.CSV"]]
     return [{"file_path": path, "file_text": _price_file(random, random.choice(headers))} for path in paths]
 
 

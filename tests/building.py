@@ -17,6 +17,12 @@ from candlemill.stamp import Stamp
 
 STAMP = Stamp.on("2025-06-01")
 
+# Makes small data behave like large data: nothing is broadcast, and shuffles keep several partitions.
+LIKE_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def day(number: int) -> date:
     """The date ``number`` days into 2025."""

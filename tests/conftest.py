@@ -6,10 +6,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from candlemill.session import local_session
+from candlemill.session import local_session, temporarily
 from candlemill.sources.tables import Tables
 from tests.awkward_tables import awkward_tables
-from tests.building import write_tables
+from tests.building import LIKE_A_CLUSTER, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,16 +28,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small data behave like large data: nothing is broadcast, and shuffles keep several partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    """Plan the test's queries as they would be planned for large data."""
+    with temporarily(spark, LIKE_A_CLUSTER):
+        yield
 
 
 @pytest.fixture(scope="session")

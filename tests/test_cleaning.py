@@ -7,6 +7,7 @@ from candlemill.jobs.feed import clean_feed, merge_answers
 from candlemill.layout import OHLCV, VALUES
 from candlemill.operators import cleaning
 from candlemill.operators.history import gaps, within
+from candlemill.operators.outliers import scale_errors
 from tests import brute_force
 from tests.building import bar, day, feed, history
 from tests.comparing import assert_same_rows, rows_of
@@ -96,3 +97,10 @@ def test_the_fallback_replaces_only_a_short_answer_and_only_if_longer(spark, tmp
         ("SHORT", 2, 100),
         ("TIE", 100, 5),
     ]
+
+
+def test_a_slipped_decimal_point_is_found_but_a_split_or_a_jump_is_not(spark):
+    closes = [50.0, 5100.0, None, 52.0, 5.2, 5.3, 21.0, 5.4, 0.055, 5.6]
+    bars = cleaning.daily_bars(feed(spark, [bar("A", n, close=close) for n, close in enumerate(closes)]))
+    found = rows_of(scale_errors(bars), "date", "power_of_ten", "repaired_close")
+    assert_same_rows(found, [(day(1), 2, 51.0), (day(8), -2, 5.5)])

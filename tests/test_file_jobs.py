@@ -4,7 +4,14 @@ import csv
 
 import pytest
 
-from candlemill.jobs.files import UnifiedStore, current_files, enrich_files, review_files, standardize_crypto, unify_files
+from candlemill.jobs.files import (
+    UnifiedStore,
+    current_files,
+    enrich_files,
+    review_files,
+    standardize_crypto,
+    unify_files,
+)
 from candlemill.layout import UNIFIED_TYPES
 from candlemill.operators import unification
 from candlemill.sources.folders import read_files
@@ -106,7 +113,8 @@ def test_an_appended_file_replaces_only_its_own_rows_in_the_store(spark, tmp_pat
 
 def test_the_review_exports_a_row_for_every_file(spark, tmp_path):
     old_layout = "Price,a,b,c,d,e,f\nTicker,OLD,OLD,OLD,OLD,OLD,OLD\n2025-01-01,1,2,1,2,2,5\n"
-    review_files(text_files(spark, {"A.csv": STOCK, "OLD.csv": old_layout, "bad.csv": "\x00\x01"}), str(tmp_path), day(31))
+    files = text_files(spark, {"A.csv": STOCK, "OLD.csv": old_layout, "bad.csv": "\x00\x01"})
+    review_files(files, str(tmp_path), day(31))
     parts = [path.read_text().splitlines() for path in tmp_path.glob("run=*/reviews.csv/*.csv")]
     exported = {row["ticker"]: row for lines in parts for row in csv.DictReader(lines)}
     facts = ("error", "quality_score", "has_recent_data")

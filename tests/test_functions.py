@@ -27,7 +27,7 @@ def test_tickers_are_normalized(check):
         "symbol:brk.a": "BRK.A",
         "TICKER:SYMBOL:X": "SYMBOL:X",
         "TICKER :X": "TICKER:X",
-        "　q z\t": "QZ",
+        "\u3000q z\t": "QZ",
         "ß": "SS",
         None: "",
     }
@@ -46,7 +46,7 @@ def test_ticker_column_follows_the_preference_and_not_the_header(check):
 
 
 def test_lines_lose_their_ends_and_the_byte_order_mark(check):
-    check(cells.split_lines("x"), {"﻿a\r\n\r\nb\n \nc": ["a", "b", " ", "c"], "": [], "\n\r\n": []})
+    check(cells.split_lines("x"), {"\ufeffa\r\n\r\nb\n \nc": ["a", "b", " ", "c"], "": [], "\n\r\n": []})
 
 
 def test_cells_keep_commas_and_quotes_inside_quotes(check):
@@ -73,7 +73,8 @@ def test_integers_keep_all_64_bits(check):
 
 def test_dates_ignore_what_follows_the_day(check):
     days = dict.fromkeys(["2024-02-29", "2024-02-29 23:00:00-05:00", "2024-02-29T00:00Z"], date(2024, 2, 29))
-    check(cells.as_date("x"), {**days, **dict.fromkeys(["2023-02-29", "2024-2-9", "2024", " 2024-02-29", "0000-01-01"])})
+    junk = ["2023-02-29", "2024-2-9", "2024", " 2024-02-29", "0000-01-01"]
+    check(cells.as_date("x"), {**days, **dict.fromkeys(junk)})
 
 
 def test_title_case_starts_anew_after_any_non_letter(check):

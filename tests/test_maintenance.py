@@ -44,4 +44,8 @@ def test_the_last_load_wins_and_repeating_it_changes_nothing(spark, tmp_path):
     dates = EarliestDates(spark, str(tmp_path))
     for _ in range(2):
         dates.apply("second", earliest_dates(feed(spark, [bar("B", 9), bar("C", 9)])))
-        assert rows_of(dates.read()) == [("A", day(1), "first", 1), ("B", day(9), "second", 2), ("C", day(9), "second", 1)]
+        assert rows_of(dates.read()) == [
+            ("A", day(1), "first", 1),
+            ("B", day(9), "second", 2),
+            ("C", day(9), "second", 1),
+        ]

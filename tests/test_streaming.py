@@ -50,7 +50,8 @@ def test_a_late_repeat_adds_nothing_and_neither_does_an_idle_run(spark, root, de
     files = sorted(tmp_path.glob("job/**/*.parquet"))
     deliver(BarAppender(spark, root, STAMP), [])
     assert sorted(tmp_path.glob("job/**/*.parquet")) == files
-    assert rows_of(BarAppender(spark, root, STAMP).read(), "date", "seq") == [(day(-9000), 11), (day(0), 0), (day(9000), 1)]
+    bars = BarAppender(spark, root, STAMP).read()
+    assert rows_of(bars, "date", "seq") == [(day(-9000), 11), (day(0), 0), (day(9000), 1)]
 
 
 def test_a_late_older_answer_does_not_undo_a_revision(spark, root, deliver):
