@@ -1,5 +1,7 @@
 """Reading delimited text: lines, cells, header positions, numbers and dates."""
 
+from collections.abc import Sequence
+
 from candlemill.functions.prices import finite
 from candlemill.functions.sql import literals
 
@@ -49,14 +51,14 @@ def position(header: str, name: str) -> str:
     return f"coalesce(int(array_position({header}, {name})) - 1, -1)"
 
 
-def is_filled(cell: str) -> str:
+def is_filled(cell: str, null_markers: Sequence[str] = NULL_MARKERS) -> str:
     """True for a cell that holds anything but a null marker; null for a cell beyond the end of its row."""
-    return f"{cell} NOT IN ({literals(NULL_MARKERS)})"
+    return f"{cell} NOT IN ({literals(null_markers)})"
 
 
-def as_text(cell: str) -> str:
+def as_text(cell: str, null_markers: Sequence[str] = NULL_MARKERS) -> str:
     """The cell unchanged, or null for a null marker."""
-    return f"IF({is_filled(cell)}, {cell}, NULL)"
+    return f"IF({is_filled(cell, null_markers)}, {cell}, NULL)"
 
 
 def as_number(cell: str) -> str:

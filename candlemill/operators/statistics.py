@@ -52,9 +52,13 @@ def with_returns(bars: DataFrame, by: str = "symbol", order: str = "date") -> Da
     return derive(previous, daily_return=prices.simple_return("close", "previous_close"))
 
 
-def daily_returns(bars: DataFrame) -> DataFrame:
-    """One row per bar that has a close, with the return since the symbol's previous close."""
-    return with_returns(bars.where("close IS NOT NULL").select("symbol", "date", "close"))
+def daily_returns(bars: DataFrame, newest_first: bool = False) -> DataFrame:
+    """One row per bar that has a close, with the return since the symbol's previous close.
+
+    With ``newest_first`` time runs backwards, as it does for a tool that goes down the lines of a saved file.
+    """
+    closes = bars.where("close IS NOT NULL").select("symbol", "date", "close")
+    return with_returns(closes, order="date DESC" if newest_first else "date")
 
 
 def return_stats(bars: DataFrame) -> DataFrame:

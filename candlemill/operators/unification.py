@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.cells import position
 from candlemill.functions.scores import percent
-from candlemill.functions.sql import any_of, columns, derive, derive_once, literals
+from candlemill.functions.sql import any_of, columns, derive, derive_once, literal, literals
 from candlemill.layout import UNIFIED_TYPES, conform
 from candlemill.operators import price_files
 
 ASSET_TYPES = ("stock", "crypto")
 
 # What gives a file away: exact header names, and exchanges in its file name.
+DECLARING_HEADERS = ("asset_type", "Asset_Type")
 CRYPTO_HEADERS = ("Exchange", "Trading_Pair", "exchange", "trading_pair")
 STOCK_HEADERS = ("Adj Close", "adj_close", "symbol", "source", "feed_version")
 CRYPTO_EXCHANGES = ("gemini", "binance", "bitstamp", "bitfinex", "coinbase")
@@ -48,12 +49,14 @@ def _csv_files(files: DataFrame) -> DataFrame:
 
 def detect_asset_types(files: DataFrame) -> DataFrame:
     """Add to every CSV file its ``asset_type``, and the first rule that applied as ``decided_by``."""
-    declaring = "IF(array_contains(header, 'asset_type'), 'asset_type', 'Asset_Type')"
-    declared = derive(_csv_files(files), declared=f"get(first_row, {position('header', declaring)})")
+    claims = ", ".join(f"get(first_row, {position('header', literal(name))})" for name in DECLARING_HEADERS)
+    declared = derive(
+        _csv_files(files), declared=f"get(array_intersect(array({claims}), array({literals(ASSET_TYPES)})), 0)"
+    )
     names_exchange = any_of(f"contains(lower(file_name), '{exchange}')" for exchange in CRYPTO_EXCHANGES)
     decided = derive(
         declared,
-        decided_by=f"""CASE WHEN declared IN ({literals(ASSET_TYPES)}) THEN 'declared'
+        decided_by=f"""CASE WHEN declared IS NOT NULL THEN 'declared'
                             WHEN arrays_overlap(header, array({literals(CRYPTO_HEADERS)})) THEN 'crypto_columns'
                             WHEN arrays_overlap(header, array({literals(STOCK_HEADERS)})) THEN 'stock_columns'
                             WHEN {names_exchange} THEN 'file_name'

@@ -127,6 +127,8 @@ SELECT trading_pair, date, count(DISTINCT exchange) AS exchanges, min(close) AS
     first(exchange ORDER BY close DESC, exchange) AS highest_exchange
 FROM ({CRYPTO_STANDARDIZE}) WHERE date IS NOT NULL AND close > 0 GROUP BY trading_pair, date HAVING exchanges >= 2"""
 
+_FIRST_ROW = f"({csv_cells('lines[1]')})"
+
 _STAGED = f"""
 SELECT *, CASE decided_by WHEN 'declared' THEN declared WHEN 'crypto_columns' THEN 'crypto'
     WHEN 'file_name' THEN 'crypto' ELSE 'stock' END AS asset_type
@@ -139,8 +141,8 @@ FROM (
             WHEN regexp_matches(lower(file_name), 'gemini|binance|bitstamp|bitfinex|coinbase') THEN 'file_name'
             ELSE 'default' END AS decided_by
     FROM (
-        SELECT *, ({csv_cells("lines[1]")})[
-            least(list_position(header, 'asset_type'), list_position(header, 'Asset_Type'))] AS declared
+        SELECT *, list_filter([{_FIRST_ROW}[list_position(header, 'asset_type')],
+            {_FIRST_ROW}[list_position(header, 'Asset_Type')]], lambda x: x IN ('stock', 'crypto'))[1] AS declared
         FROM ({price_files("staged_files")}) WHERE file_name LIKE '%.csv'))"""
 
 DETECT_ASSET_TYPE = f"SELECT file_name, asset_type, decided_by FROM ({_STAGED})"

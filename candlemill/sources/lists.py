@@ -1,5 +1,6 @@
 """Symbol lists: many small headers and one large table of lines."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,13 @@ def _split(line: str) -> str:
 class SymbolLists:
     """``files`` has file_id, file_path and header_line; ``lines`` has line_id, file_id and line_text.
 
-    Lines are split where they lie, so a list of any length is spread over as many tasks as its table is.
+    Lines are split where they lie, so a list of any length is spread over as many tasks as its table is. Where
+    ``NA`` is a real ticker, narrow ``null_markers`` to the empty string.
     """
 
     files: DataFrame
     lines: DataFrame
+    null_markers: Sequence[str] = cells.NULL_MARKERS
 
     def headers(self) -> DataFrame:
         """One row per file, with its column names as the array ``header``."""
@@ -40,5 +43,5 @@ class SymbolLists:
         located = derive(wanted, **{f"{column}_at": cells.position("header", name) for column, name in names.items()})
         lines = derive(self.lines, line_text=cells.without_line_end("line_text")).where("line_text != ''")
         rows = derive(lines.join(located.drop("header"), "file_id"), cells=_split("line_text"))
-        picked = derive_once(rows, **{column: cells.as_text(f"get(cells, {column}_at)") for column in names})
-        return picked.drop("line_text", "cells", *[f"{column}_at" for column in names])
+        picks = {column: cells.as_text(f"get(cells, {column}_at)", self.null_markers) for column in names}
+        return derive_once(rows, **picks).drop("line_text", "cells", *[f"{column}_at" for column in names])

@@ -2,41 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from candlemill import filesystem
 from candlemill.functions.prices import IS_CONTRADICTORY, null_cells
 from candlemill.functions.sql import columns
-from candlemill.layout import INGEST_TYPES, OHLCV, VALUE_TYPES, VALUES, conform, ddl, empty
+from candlemill.layout import INGEST_TYPES, OHLCV, VALUE_TYPES, conform
 from candlemill.operators import cleaning, stored
 from candlemill.operators.history import dated
 from candlemill.operators.stored import DAY, HISTORY
-from candlemill.session import concurrently, temporarily
+from candlemill.session import concurrently
 from candlemill.sinks.scratch import persisted
 from candlemill.sinks.table import Table
 from candlemill.sources.settings import DEFAULT_MIN_ROWS
 from candlemill.sources.tables import SCHEMAS
 from candlemill.stamp import Stamp
-from candlemill.streaming.job import PortionJob, StreamJob
+from candlemill.streaming.job import StreamJob
 
 _BAR_TYPES = {"symbol": "string", "date": "date", **VALUE_TYPES}
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class BarAppender(StreamJob):
-    """Appends the first bar that arrives for each symbol and day.
-
-    A repeat may come at any later time, so no watermark can expire a key. The keys, one per written row, are kept
-    in RocksDB and not on the heap, and a micro-batch costs only as much as its own rows. ``state_partitions`` is
-    fixed at the first start; it defaults to the number of cores that the cluster then has.
-    """
+    """Appends the first bar that arrives for each symbol and day. A written row never changes."""
 
     input_schema = SCHEMAS["feed_bars"]
     types = {
@@ -48,28 +33,21 @@ class BarAppender(StreamJob):
         "download_date": "date",
     }
 
-    def __init__(self, spark: SparkSession, root: str, stamp: Stamp, state_partitions: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, root: str, stamp: Stamp) -> None:
         super().__init__(spark, root)
         self.stamp = stamp
-        self.path = f"{self.root}/bars"
-        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.bars = Table(spark, f"{self.root}/bars", self.types, cluster_by="symbol")
 
-    def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
-        with temporarily(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(self.state_partitions)}):
-            return super().start(landing, interval)
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        bars = dated(arrivals).select("symbol", "date", "seq", *VALUES).dropDuplicates(["symbol", "date"])
-        stamped = bars.withColumns({"asset_type": F.lit("stock"), **self.stamp.columns()})
-        return stamped.select(*self.types).writeStream.format("parquet").option("path", self.path)
+    def absorb(self, portion: DataFrame, label: str) -> None:
+        new = cleaning.feed_days(portion).join(self.bars.read_around(portion), ["symbol", "date"], "left_anti")
+        stamped = new.withColumns({"asset_type": F.lit("stock"), **self.stamp.columns()})
+        self.bars.append(stamped.select(*self.types), label)
 
     def read(self) -> DataFrame:
-        if not filesystem.children(self.spark, self.path):
-            return empty(self.spark, ddl(self.types))
-        return self.spark.read.schema(ddl(self.types)).parquet(self.path)
+        return self.bars.read()
 
 
-class StoreUpdater(PortionJob):
+class StoreUpdater(StreamJob):
     """Keeps saved histories current: the latest answer for a day wins, in whatever order the answers arrive."""
 
     input_schema = SCHEMAS["feed_bars"]
@@ -77,7 +55,7 @@ class StoreUpdater(PortionJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.store = Table(spark, f"{self.root}/store", self.types, DAY)
+        self.store = Table(spark, f"{self.root}/store", self.types, DAY, cluster_by="symbol")
         self.histories = Table(spark, f"{self.root}/histories", dict.fromkeys(HISTORY, "string"))
 
     def set_up(self, stored_bars: DataFrame) -> None:
@@ -91,7 +69,7 @@ class StoreUpdater(PortionJob):
     def absorb(self, portion: DataFrame, label: str) -> None:
         """Write the answers that beat those applied before. Start rows always lose, so the scan skips their files."""
         answers = stored.for_each_history(stored.latest_answers(portion), self.histories.read())
-        applied = self.store.read().where("seq IS NOT NULL")
+        applied = self.store.read_around(portion).where("seq IS NOT NULL")
         same_day = " AND ".join(f"new.{name} = old.{name}" for name in DAY)
         beaten = F.expr(f"{same_day} AND (old.fetched_at, old.seq) >= (new.fetched_at, new.seq)")
         self.store.upsert(answers.alias("new").join(applied.alias("old"), beaten, "left_anti"), label)
@@ -100,7 +78,7 @@ class StoreUpdater(PortionJob):
         return self.store.read()
 
 
-class HistoryCleaner(PortionJob):
+class HistoryCleaner(StreamJob):
     """Keeps cleaned histories current, judging a symbol anew whenever it receives rows.
 
     Each portion is kept collapsed to days. Collapsed days merge exactly, so the raw rows are never read again.
@@ -113,13 +91,13 @@ class HistoryCleaner(PortionJob):
     def __init__(self, spark: SparkSession, root: str, min_rows: int = DEFAULT_MIN_ROWS) -> None:
         super().__init__(spark, root)
         self.min_rows = min_rows
-        self.days = Table(spark, f"{self.root}/days", cleaning.DAY_TYPES)
+        self.days = Table(spark, f"{self.root}/days", cleaning.DAY_TYPES, cluster_by="symbol")
         self.cleaned = Table(spark, f"{self.root}/cleaned", self.types, cleaning.SYMBOL)
         self.rejects = Table(spark, f"{self.root}/rejects", self.reject_types, cleaning.SYMBOL)
 
     def absorb(self, portion: DataFrame, label: str) -> None:
         touched = self.days.append(cleaning.feed_days(portion), label).select("symbol").distinct()
-        days = cleaning.merge_days(self.days.read()).join(touched, "symbol", "left_semi")
+        days = cleaning.merge_days(self.days.read_around(touched)).join(touched, "symbol", "left_semi")
         with persisted(cleaning.judge(days, min_rows=self.min_rows)) as judged:
             bars = cleaning.accepted(judged).select(*self.types)
             rejects = judged.where("reason IS NOT NULL").select(*self.reject_types).distinct()
@@ -133,7 +111,7 @@ class HistoryCleaner(PortionJob):
         return self.cleaned.read()
 
 
-class ProgressMonitor(PortionJob):
+class ProgressMonitor(StreamJob):
     """Keeps hourly figures of a running download. Rows that land twice count once.
 
     A few facts about every row are kept, ordered by hour. A repeat carries the hour of its original, so a portion

@@ -9,10 +9,10 @@ from candlemill.session import concurrently
 from candlemill.sinks.table import Table
 from candlemill.sources.tables import SCHEMAS
 from candlemill.stamp import Stamp
-from candlemill.streaming.job import PortionJob
+from candlemill.streaming.job import StreamJob
 
 
-class CryptoStandardizer(PortionJob):
+class CryptoStandardizer(StreamJob):
     """Standardizes crypto exports as they arrive packed in Parquet, and records those that fail with their reason."""
 
     input_schema = SCHEMAS["crypto_files"]

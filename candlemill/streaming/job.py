@@ -1,12 +1,16 @@
-"""What all streaming jobs share: reading a landing folder, and keeping their progress next to their output."""
+"""What all streaming jobs share: reading a landing folder, and keeping their progress next to their output.
+
+Rows may come arbitrarily late, so no watermark could ever expire state. The jobs therefore keep none in the
+stream: each micro-batch is aggregated and then compared with the part of the job's own tables that it touches.
+"""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 # A backlog is worked off in micro-batches of bounded size, and no file is passed over for an old timestamp.
-_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 256 * 1024**3, "maxFileAge": "36500d"}
+_SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 1024**4, "maxFileAge": "36500d"}
 
 
 class StreamJob(ABC):
@@ -26,8 +30,8 @@ class StreamJob(ABC):
         return reader.schema(self.input_schema).parquet(landing)
 
     @abstractmethod
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """Say what is done with the stream of arriving rows."""
+    def absorb(self, portion: DataFrame, label: str) -> None:
+        """Apply one micro-batch. After a failure it comes again with the same label, which every write must carry."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -35,21 +39,15 @@ class StreamJob(ABC):
 
     def start(self, landing: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files at every ``interval``, such as ``"1 minute"``; without one, end when all are done."""
-        arrivals = self.arrivals(self.spark.readStream.options(**_SOURCE_OPTIONS), landing)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return self.writer(arrivals).option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
+        return (
+            self.arrivals(self.spark.readStream.options(**_SOURCE_OPTIONS), landing)
+            .writeStream.foreachBatch(lambda portion, number: self.absorb(portion, f"batch{number}"))
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
     def catch_up(self, landing: str) -> None:
         """Process the files that have landed since the last time, and return."""
         self.start(landing).awaitTermination()
-
-
-class PortionJob(StreamJob):
-    """A streaming job that updates its tables with batch operators, one micro-batch at a time."""
-
-    @abstractmethod
-    def absorb(self, portion: DataFrame, label: str) -> None:
-        """Apply one micro-batch. After a failure it comes again with the same label, which every write must carry."""
-
-    def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda rows, number: self.absorb(rows, f"batch{number}"))

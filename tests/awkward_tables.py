@@ -247,7 +247,7 @@ def _staged_files(random: Random) -> list[dict]:
         "symbol,source,download_date,data_start_date,data_end_date,record_count,feed_version,Date,Close,Adj Close",
         "Date,Open,High,Low,Close,Volume,Symbol,Exchange,Trading_Pair,Data_Source,Download_Date,Source,Record Count",
         "Date,Close,Exchange,Source",
-        "Asset_Type,Date,Close,Data Source,Source,EXCHANGE",
+        "Asset_Type,Date,Close,Data Source,Source,EXCHANGE,asset_type",
         "Date,Open,Close,Volume",
         "Close,SYMBOL",
         ",".join(UNIFIED_TYPES),

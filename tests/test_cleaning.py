@@ -8,6 +8,7 @@ from candlemill.layout import OHLCV, VALUES
 from candlemill.operators import cleaning
 from candlemill.operators.history import gaps, within
 from candlemill.operators.outliers import scale_errors
+from candlemill.operators.statistics import daily_returns
 from tests import brute_force
 from tests.building import bar, day, feed, history
 from tests.comparing import assert_same_rows, rows_of
@@ -104,3 +105,9 @@ def test_a_slipped_decimal_point_is_found_but_a_split_or_a_jump_is_not(spark):
     bars = cleaning.daily_bars(feed(spark, [bar("A", n, close=close) for n, close in enumerate(closes)]))
     found = rows_of(scale_errors(bars), "date", "power_of_ten", "repaired_close")
     assert_same_rows(found, [(day(1), 2, 51.0), (day(8), -2, 5.5)])
+
+
+def test_returns_skip_null_closes_and_never_divide_by_zero(spark):
+    bars = cleaning.daily_bars(feed(spark, [bar("A", n, close=close) for n, close in enumerate([0.0, 2.0, None, 4.0])]))
+    assert [row[1] for row in rows_of(daily_returns(bars), "date", "daily_return")] == [None, None, 1.0]
+    assert [row[1] for row in rows_of(daily_returns(bars, True), "date", "daily_return")] == [-1.0, -0.5, None]

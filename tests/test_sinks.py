@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import PySparkException
 
 from candlemill.filesystem import safe_relative_path
-from candlemill.sinks import table as table_module
 from candlemill.sinks.scratch import new_folder, shared_folder
 from candlemill.sinks.table import Table
 from tests.comparing import rows_of
@@ -47,12 +46,23 @@ def test_a_label_is_applied_once(table, rows):
     assert rows_of(table.read()) == [("a", 1)]
 
 
-def test_upserts_are_compacted_before_they_pile_up(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
-    for size in range(4):
-        table.upsert(rows(f"('a', {size}), ('n{size}', 0)"))
-    assert len(table.runs.live()) == 2
-    assert rows_of(table.read()) == [("a", 3), ("n0", 0), ("n1", 0), ("n2", 0), ("n3", 0)]
+def test_compacting_keeps_the_content_and_the_applied_labels(table, rows):
+    for size in range(3):
+        table.upsert(rows(f"('a', {size}), ('n{size}', 0)"), f"batch{size}")
+    table.compact()
+    table.upsert(rows("('a', 0), ('n0', 0)"), "batch0")
+    assert len(table.runs.live()) == 1
+    assert rows_of(table.read()) == [("a", 2), ("n0", 0), ("n1", 0), ("n2", 0)]
+
+
+def test_reading_around_a_few_names_gives_their_current_rows_and_little_else(spark, rows, tmp_path):
+    table = Table(spark, str(tmp_path), {"name": "string", "size": "int"}, key=["name"], cluster_by="name")
+    table.replace(spark.range(50_000).selectExpr("string(id) AS name", "0 AS size"))
+    table.upsert(rows("('7', 1)"))
+    found = rows_of(table.read_around(rows("('7', 0), ('8', 0)")))
+    assert [row for row in found if row[0] in ("7", "8")] == [("7", 1), ("8", 0)]
+    assert len(found) < 100
+    assert table.read_around(table.read()).count() == 50_000
 
 
 def test_rows_of_the_wrong_type_are_refused(table, rows):
