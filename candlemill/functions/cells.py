@@ -53,7 +53,8 @@ def position(header: str, name: str) -> str:
 
 def is_filled(cell: str, null_markers: Sequence[str] = NULL_MARKERS) -> str:
     """True for a cell that holds anything but a null marker; null for a cell beyond the end of its row."""
-    return f"{cell} NOT IN ({literals(null_markers)})"
+    longest = max(len(marker.encode()) for marker in null_markers)
+    return f"(octet_length({cell}) > {longest} OR {cell} NOT IN ({literals(null_markers)}))"
 
 
 def as_text(cell: str, null_markers: Sequence[str] = NULL_MARKERS) -> str:
@@ -70,6 +71,11 @@ def as_number(cell: str) -> str:
     )
 
 
+def as_number_text(cell: str) -> str:
+    """The text of ``as_number``. A plain decimal is passed on digit for digit instead of being parsed and printed."""
+    return f"IF({cell} RLIKE r'{_SHORT_DECIMAL}', {cell}, string({as_number(cell)}))"
+
+
 def as_integer(cell: str) -> str:
     """The cell as a bigint if it is a whole number in range, such as ``12`` or ``12.0``; otherwise null."""
     exact = f"try_cast({cell} AS decimal(38, 18))"

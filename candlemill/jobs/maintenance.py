@@ -50,7 +50,7 @@ def refresh_stale(store: Table, feed: DataFrame, as_of: date) -> DataFrame:
     What was replaced stays available as the store's previous version. Returns the figures of every history before
     and after, the latter from the written store.
     """
-    before = measured(stored.histories(store.read()))
+    before = measured(store.summarize(**stored.HISTORY_TOTALS))
     stale = before.where(f"NOT {is_recent('data_end_date', as_of)}").select(*HISTORY)
     cleaned = cleaning.accepted(cleaning.judge(cleaning.feed_days(feed).join(stale, "symbol", "left_semi")))
     lines = derive(
@@ -62,7 +62,7 @@ def refresh_stale(store: Table, feed: DataFrame, as_of: date) -> DataFrame:
     written = store.upsert(lines.join(stale, "symbol").select(*STORED_TYPES))
 
     replaced = written.where("line_no = 1").selectExpr(*HISTORY, "true AS is_replaced")
-    after = stored.histories(store.read())
+    after = store.summarize(**stored.HISTORY_TOTALS)
     return (
         before.alias("old")
         .join(after.alias("new"), HISTORY)

@@ -18,11 +18,9 @@ QUOTE_CURRENCIES = ("USD", "USDT", "EUR", "EURT", "GBP", "GBPT")
 
 TRIAL_FILES = 5
 
-_LAYOUT = {
-    **price_files.typed_cells({name: UNIFIED_TYPES[name] for name in ("date", *OHLCV)}),
-    **{name: name for name in ("symbol", "exchange", "trading_pair", "data_source", "download_date")},
-}
-STANDARD_TYPES = {name: UNIFIED_TYPES[name] for name in _LAYOUT}
+_ORIGIN = ("symbol", "exchange", "trading_pair", "data_source", "download_date")
+STANDARD_TYPES = {name: UNIFIED_TYPES[name] for name in ("date", *OHLCV, *_ORIGIN)}
+_LAYOUT = price_files.TargetLayout(STANDARD_TYPES, per_file=_ORIGIN)
 
 _FINDINGS = ("file_name", "status", "exchange_code", "trading_pair", "symbol", "volume_column", "data_rows")
 
@@ -55,22 +53,22 @@ def inspect_files(files: DataFrame) -> DataFrame:
         data_source="concat(exchange, ' Exchange')",
         status=f"""CASE WHEN trading_pair IS NULL THEN 'bad_name'
                         WHEN data_rows = 0 THEN 'empty'
-                        WHEN {price_files.has_unreadable(price_files.FILE_DATES)} THEN 'bad_date'
+                        WHEN {price_files.HAS_BAD_DATE} THEN 'bad_date'
                         ELSE 'ok' END""",
     )
 
 
 def standard_rows(inspected: DataFrame, stamp: Stamp) -> DataFrame:
     """Every data row of the usable exports in the standard layout, behind its ``file_name``."""
-    return price_files.converted_rows(inspected.withColumns(stamp.columns()), _LAYOUT)
+    return _LAYOUT.rows(inspected.withColumns(stamp.columns()))
 
 
 def standard_files(inspected: DataFrame, stamp: Stamp) -> DataFrame:
     """One row per export with its verdict and its standard text. The name holds the pair, so no two can clash."""
-    return inspected.withColumns(stamp.columns()).selectExpr(
+    return _LAYOUT.with_text(inspected.withColumns(stamp.columns())).selectExpr(
         *_FINDINGS,
         "IF(status = 'ok', concat(trading_pair, '_', exchange_code, '.csv'), NULL) AS output_file",
-        f"{price_files.converted_text(_LAYOUT, UNIFIED_TYPES)} AS output_text",
+        "output_text",
     )
 
 

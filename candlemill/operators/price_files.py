@@ -4,24 +4,20 @@ Facts about a file, such as its date range or a bad cell, are computed on its ar
 They reach every row that way without a join or a shuffle, however many different headers there are.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from candlemill.functions import cells
 from candlemill.functions.csv_lines import csv_line, newest_first_text
-from candlemill.functions.sql import derive, derive_once
+from candlemill.functions.sql import columns, derive, derive_once
 
-# The days in a file's filled date cells; a null among them is a cell that could not be read.
-FILE_DATES = (
-    f"transform(filter(transform(rows, cells -> get(cells, date_at)), cell -> {cells.is_filled('cell')}), "
-    f"cell -> {cells.as_date('cell')})"
-)
+_DATE_CELL = "get(cells, date_at)"
 
-
-def has_unreadable(dates: str) -> str:
-    """Whether ``FILE_DATES`` met a cell that is not a date."""
-    return f"exists({dates}, parsed -> parsed IS NULL)"
+# Expressions over a located file: the day of each row, and whether any date cell holds something that is no date.
+FILE_DATES = f"transform(rows, cells -> {cells.as_date(_DATE_CELL)})"
+HAS_BAD_DATE = f"exists(rows, cells -> {cells.as_date(_DATE_CELL)} IS NULL AND {cells.is_filled(_DATE_CELL)}) IS TRUE"
 
 
 def split_files(files: DataFrame) -> DataFrame:
@@ -64,16 +60,45 @@ def data_rows(files: DataFrame, wanted: str, keep_empty: bool = False) -> DataFr
     return derive(exploded, row_no="bigint(row_index + 1)")
 
 
-def converted_rows(files: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """The rows of the files with status ``ok``, as ``file_name`` and the expressions of ``layout``."""
-    rows = data_rows(files, "status = 'ok'")
-    return rows.selectExpr("file_name", *[f"{expression} AS {name}" for name, expression in layout.items()])
+@dataclass(frozen=True)
+class TargetLayout:
+    """The columns to which located files with the status ``ok`` are converted.
 
+    Attributes:
+        types: The columns in order. Each is read from the cell at ``<name>_at``, unless it is one of ``per_file``.
+        per_file: Columns that the file itself has, and passes on to all of its rows.
+        defaults: For some text columns, the column of the file that stands in for a null cell.
+    """
 
-def converted_text(layout: Mapping[str, str], types: Mapping[str, str]) -> str:
-    """The same rows as one CSV text per file, newest first; null for a failed file."""
-    line = csv_line((f"bar.{name}", types[name]) for name in layout)
-    fields = ", ".join(f"'{name}', {expression}" for name, expression in layout.items())
-    bars = f"transform(rows, cells -> named_struct({fields}))"
-    entries = f"transform({bars}, (bar, index) -> named_struct('date', bar.date, 'tie', -index, 'line', {line}))"
-    return f"IF(status = 'ok', {newest_first_text(layout, entries)}, NULL)"
+    types: Mapping[str, str]
+    per_file: Collection[str]
+    defaults: Mapping[str, str] = field(default_factory=dict)
+
+    def rows(self, files: DataFrame) -> DataFrame:
+        """The converted rows, each behind its ``file_name``."""
+        values = {name: self._value(name) for name in self.types}
+        return data_rows(files, "status = 'ok'").select("file_name", *columns(**values))
+
+    def with_text(self, files: DataFrame) -> DataFrame:
+        """Add the same rows as one CSV ``output_text`` per file, newest first; it is null for a failed file."""
+        spelled = derive_once(files, **{f"{name}_text": csv_line([(name, self.types[name])]) for name in self.per_file})
+        line = f"concat_ws(',', {', '.join(map(self._text, self.types))})"
+        entries = f"transform(rows, (cells, index) -> struct({self._text('date')}, -index, {line} AS line))"
+        return derive(spelled, output_text=f"IF(status = 'ok', {newest_first_text(self.types, entries)}, NULL)")
+
+    def _value(self, name: str) -> str:
+        if name in self.per_file:
+            return name
+        value = cells.READERS[self.types[name]](f"get(cells, {name}_at)")
+        return f"coalesce({value}, {self.defaults[name]})" if name in self.defaults else value
+
+    def _text(self, name: str) -> str:
+        """The written cell. Dates of rows are only cut to length, because the file's status vouches for them."""
+        cell = f"get(cells, {name}_at)"
+        if name in self.per_file:
+            return f"{name}_text"
+        if name == "date":
+            return f"IF({cells.is_filled(cell)}, substring({cell}, 1, 10), '')"
+        if self.types[name] == "double":
+            return f"coalesce({cells.as_number_text(cell)}, '')"
+        return csv_line([(self._value(name), self.types[name])])

@@ -14,14 +14,13 @@ from candlemill.sinks.scratch import measured
 
 HISTORY = ["data_source", "symbol"]
 DAY = [*HISTORY, "date"]
+HISTORY_TOTALS = {"record_count": "count(*)", "data_start_date": "min(bar_date)", "data_end_date": "max(bar_date)"}
 SCORE_DECIMALS = 4
 
 
 def histories(stored: DataFrame) -> DataFrame:
     """One row per source and symbol, with its number of rows and its first and last date."""
-    return stored.groupBy(*HISTORY).agg(
-        *columns(record_count="count(*)", data_start_date="min(bar_date)", data_end_date="max(bar_date)")
-    )
+    return stored.groupBy(*HISTORY).agg(*columns(**HISTORY_TOTALS))
 
 
 def saved_histories(stored: DataFrame) -> DataFrame:

@@ -35,12 +35,7 @@ UNKNOWN_SOURCE = "Unknown"
 STORE_TYPES = {**UNIFIED_TYPES, "origin": "string"}
 STORE_KEY = ("asset_type", "origin")
 
-_COPIED = {name: kind for name, kind in UNIFIED_TYPES.items() if name != "asset_type"}
-_CELLS = price_files.typed_cells(_COPIED)
-_LAYOUT = {
-    **{name: _CELLS.get(name, name) for name in UNIFIED_TYPES},
-    "data_source": f"IF(asset_type = 'stock' AND data_source_at < 0, '{UNKNOWN_SOURCE}', {_CELLS['data_source']})",
-}
+_LAYOUT = price_files.TargetLayout(UNIFIED_TYPES, per_file=["asset_type"], defaults={"data_source": "default_source"})
 
 
 def _csv_files(files: DataFrame) -> DataFrame:
@@ -82,30 +77,31 @@ def inspect_files(files: DataFrame, asset_type: str | None = None) -> DataFrame:
     else:
         raise ValueError(f"asset type must be one of {', '.join(ASSET_TYPES)}, not {asset_type!r}")
     return derive(
-        price_files.locate(typed, _COPIED),
+        price_files.locate(typed, UNIFIED_TYPES),
         **{f"{name}_at": f"IF(asset_type = 'stock', {name}_at, -1)" for name in STOCK_ONLY},
         **{f"{name}_at": f"IF(asset_type = 'crypto', {name}_at, -1)" for name in CRYPTO_ONLY},
         data_source_at="IF(asset_type = 'stock' AND data_source_at < 0, source_at, data_source_at)",
+        default_source=f"IF(asset_type = 'stock' AND data_source_at < 0 AND source_at < 0, '{UNKNOWN_SOURCE}', NULL)",
         status=f"""CASE WHEN data_rows = 0 THEN 'empty'
-                        WHEN {price_files.has_unreadable(price_files.FILE_DATES)} THEN 'bad_date'
+                        WHEN {price_files.HAS_BAD_DATE} THEN 'bad_date'
                         ELSE 'ok' END""",
     )
 
 
 def unified_rows(inspected: DataFrame) -> DataFrame:
     """Every data row of the convertible files in the twenty columns, behind its ``file_name``."""
-    return price_files.converted_rows(inspected, _LAYOUT)
+    return _LAYOUT.rows(inspected)
 
 
 def unified_files(inspected: DataFrame) -> DataFrame:
     """One row per file with its verdict and its text in the twenty columns."""
-    return inspected.selectExpr(
+    return _LAYOUT.with_text(inspected).selectExpr(
         "file_name",
         "asset_type",
         "status",
         "data_rows",
         r"IF(status = 'ok', regexp_replace(file_name, r'[^/]+\z', 'unified_$0'), NULL) AS output_file",
-        f"{price_files.converted_text(_LAYOUT, UNIFIED_TYPES)} AS output_text",
+        "output_text",
     )
 
 

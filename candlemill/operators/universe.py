@@ -98,20 +98,22 @@ def plan_batches(symbols: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
 
 
 def with_ticker(symbols: DataFrame) -> DataFrame:
-    """Add ``ticker``: the cleaned form of ``symbol``, or null if that is not well formed."""
+    """Add the ``cleaned`` form of each symbol, and the same as ``ticker`` if it is well formed."""
     cleaned = derive_once(symbols, cleaned=clean_ticker("symbol"))
-    return derive(cleaned, ticker=f"IF({is_valid_ticker('cleaned')}, cleaned, NULL)").drop("cleaned")
+    return derive(cleaned, ticker=f"IF({is_valid_ticker('cleaned')}, cleaned, NULL)")
 
 
 def coverage_by_exchange(universe: DataFrame, verdicts: DataFrame, as_of: date) -> DataFrame:
     """Per exchange, how many listed symbols are well formed, known to the feed, usable and current."""
-    listed = with_ticker(universe).groupBy(*columns(exchange="coalesce(exchange, 'Unknown')", symbol="ticker")).count()
-    judged = derive(listed.join(verdicts, "symbol", "left"), is_usable="feed_rows IS NOT NULL AND reason IS NULL")
+    spellings = columns(exchange="coalesce(exchange, 'Unknown')", symbol="cleaned")
+    listed = with_ticker(universe).groupBy(*spellings, "ticker").count()
+    in_feed = "ticker IS NOT NULL AND feed_rows IS NOT NULL"
+    judged = derive(listed.join(verdicts, "symbol", "left"), is_usable=f"{in_feed} AND reason IS NULL")
     return judged.groupBy("exchange").agg(
         *columns(
             listed="sum(count)",
-            well_formed="count(symbol)",
-            in_feed="count(feed_rows)",
+            well_formed="count(ticker)",
+            in_feed=f"count_if({in_feed})",
             usable="count_if(is_usable)",
             recent=f"count_if(is_usable AND {is_recent('data_end_date', as_of)})",
             clean_rows="sum(IF(is_usable, record_count, 0))",

@@ -62,9 +62,9 @@ def test_two_pairs_of_one_coin_get_their_own_files_newest_first(spark, tmp_path)
     origin = "BTC,Gate.Io,BTCUSD,Gate.Io Exchange,2025-06-01"
     assert written["BTCUSD_gate.io.csv"].splitlines() == [
         "date,open,high,low,close,volume,symbol,exchange,trading_pair,data_source,download_date",
-        f"2025-01-02,,,,2.0E-9,5.0,{origin}",
-        f"2025-01-01,,,,1.5,3.0,{origin}",
-        f",,,,9.0,9.0,{origin}",
+        f"2025-01-02,,,,2.0E-9,5,{origin}",
+        f"2025-01-01,,,,1.5,3,{origin}",
+        f",,,,9,9,{origin}",
     ]
     assert rows_of(done.summary) == [(5, 2, 3, 1, 1, 1, 40.0, 6, 1, 1)]
 
