@@ -29,7 +29,7 @@ def ingest_universe(
     Batches decide where a history goes; all of them are cleaned together. The summary accounts for every listed
     symbol of each batch, and counts those that an earlier run saved as saved.
     """
-    store = BarStore(feed.sparkSession, output_root)
+    store = BarStore(feed.sparkSession, output_root, many_folders=True)
     merged = unify_lists(lists, raw_folder, store.reports("universe"))
     (plan,) = publish(store.reports("batches"), plan=universe.with_ticker(universe.plan_batches(merged, batch_size)))
 

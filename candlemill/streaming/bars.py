@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.functions.prices import IS_CONTRADICTORY, null_cells
 from candlemill.functions.sql import columns
@@ -20,10 +21,16 @@ from candlemill.streaming.job import StreamJob
 _BAR_TYPES = {"symbol": "string", "date": "date", **VALUE_TYPES}
 
 
-class BarAppender(StreamJob):
+class FeedJob(StreamJob):
+    """A job that follows Parquet files of feed rows, such as the landing folder of the download."""
+
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        return reader.schema(SCHEMAS["feed_bars"]).parquet(landing).where("bar_ts IS NOT NULL")
+
+
+class BarAppender(FeedJob):
     """Appends the first bar that arrives for each symbol and day. A written row never changes."""
 
-    input_schema = SCHEMAS["feed_bars"]
     types = {
         "symbol": "string",
         "date": "date",
@@ -47,10 +54,9 @@ class BarAppender(StreamJob):
         return self.bars.read()
 
 
-class StoreUpdater(StreamJob):
+class StoreUpdater(FeedJob):
     """Keeps saved histories current: the latest answer for a day wins, in whatever order the answers arrive."""
 
-    input_schema = SCHEMAS["feed_bars"]
     types = {"data_source": "string", **_BAR_TYPES, "seq": "bigint", "fetched_at": "timestamp_ntz"}
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -59,11 +65,11 @@ class StoreUpdater(StreamJob):
         self.histories = Table(spark, f"{self.root}/histories", dict.fromkeys(HISTORY, "string"))
 
     def set_up(self, stored_bars: DataFrame) -> None:
-        """Start the store from saved files. Only these sources and symbols will receive updates."""
+        """Start the store from saved files, unless that is done. Only these histories will receive updates."""
         concurrently(
             self.spark,
-            lambda: self.store.replace(conform(stored.stored_days(stored_bars), self.types)),
-            lambda: self.histories.replace(stored_bars.select(*HISTORY).distinct()),
+            lambda: self.store.replace(conform(stored.stored_days(stored_bars), self.types), "setup"),
+            lambda: self.histories.replace(stored_bars.select(*HISTORY).distinct(), "setup"),
         )
 
     def absorb(self, portion: DataFrame, label: str) -> None:
@@ -78,13 +84,12 @@ class StoreUpdater(StreamJob):
         return self.store.read()
 
 
-class HistoryCleaner(StreamJob):
+class HistoryCleaner(FeedJob):
     """Keeps cleaned histories current, judging a symbol anew whenever it receives rows.
 
     Each portion is kept collapsed to days. Collapsed days merge exactly, so the raw rows are never read again.
     """
 
-    input_schema = SCHEMAS["feed_bars"]
     types = {**_BAR_TYPES, **{name: INGEST_TYPES[name] for name in cleaning.EXTENT}}
     reject_types = {"symbol": "string", "reason": "string", "feed_rows": "bigint"}
 
@@ -111,14 +116,13 @@ class HistoryCleaner(StreamJob):
         return self.cleaned.read()
 
 
-class ProgressMonitor(StreamJob):
+class ProgressMonitor(FeedJob):
     """Keeps hourly figures of a running download. Rows that land twice count once.
 
     A few facts about every row are kept, ordered by hour. A repeat carries the hour of its original, so a portion
     is checked against, and recounts, only the hours that it covers; the scan skips the files of all others.
     """
 
-    input_schema = SCHEMAS["feed_bars"]
     row_types = {
         "hour": "int",
         "seq": "bigint",

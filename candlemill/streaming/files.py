@@ -15,14 +15,15 @@ from candlemill.streaming.job import StreamJob
 class CryptoStandardizer(StreamJob):
     """Standardizes crypto exports as they arrive packed in Parquet, and records those that fail with their reason."""
 
-    input_schema = SCHEMAS["crypto_files"]
-
     def __init__(self, spark: SparkSession, root: str, stamp: Stamp) -> None:
         super().__init__(spark, root)
         self.stamp = stamp
         self.bars = Table(spark, f"{self.root}/bars", {"file_name": "string", **crypto.STANDARD_TYPES})
         self.failures = Table(spark, f"{self.root}/failures", {"file_name": "string", "reason": "string"})
 
+    def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        return reader.schema(SCHEMAS["crypto_files"]).parquet(landing)
+
     def absorb(self, portion: DataFrame, label: str) -> None:
         inspected = crypto.inspect_files(portion)
         failed = inspected.where("status != 'ok'").selectExpr("file_name", "status AS reason")

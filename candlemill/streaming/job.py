@@ -14,20 +14,18 @@ _SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 1024**4, "
 
 
 class StreamJob(ABC):
-    """A job that turns the Parquet files arriving at any depth below a landing folder into tables below ``root``.
+    """A job that turns the files arriving at any depth below a landing folder into tables below ``root``.
 
     It can be stopped at any moment. A new instance on the same root carries on without loss or repeats.
     """
 
-    input_schema: str
-
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @abstractmethod
     def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
         """The stream of rows in the landing folder."""
-        return reader.schema(self.input_schema).parquet(landing)
 
     @abstractmethod
     def absorb(self, portion: DataFrame, label: str) -> None:

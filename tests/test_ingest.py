@@ -9,14 +9,16 @@ import pytest
 from candlemill.jobs.bulk import ingest_frames
 from candlemill.jobs.configured import ingest_config, ingest_configs
 from candlemill.jobs.export import export_for_database
-from candlemill.jobs.ingest import IngestOptions, ingest_sources
+from candlemill.jobs.ingest import IngestOptions, import_histories, ingest_sources
 from candlemill.jobs.symbols import load_symbols, unify_lists
 from candlemill.jobs.universe import ingest_universe
 from candlemill.layout import INGEST_TYPES
+from candlemill.operators import stored
 from candlemill.plans import ingest as ingest_plans
 from candlemill.plans.sources_sql import loaded_symbols
 from candlemill.sinks.bar_store import BarStore
 from candlemill.sinks.runs import Run
+from candlemill.sources.folders import read_files
 from candlemill.sources.settings import Overrides, SettingsError
 from tests import brute_force
 from tests.building import STAMP, day, feed, history, read_texts, source, symbol_lists, table
@@ -186,3 +188,12 @@ def test_the_export_has_one_loadable_file_per_source_and_symbol(inputs, tmp_path
         "2025-01-12,10.000000,12.000000,9.000000,11.000000,100,AA,stock,two,2025-06-01,10.500000,data/two.csv,"
         "2025-06-01,2025-01-01,2025-01-12,12,1.000000,unknown,NULL,NULL"
     )
+
+
+def test_exported_files_import_as_the_same_bars_and_only_once(spark, inputs, tmp_path):
+    bars = ingest_sources(*inputs, str(tmp_path / "store"), STAMP).bars
+    run, _ = export_for_database(bars, str(tmp_path / "export"))
+    copy = BarStore(spark, str(tmp_path / "copy"))
+    for _ in range(2):
+        import_histories(copy, stored.from_files(read_files(spark, run.path("files"), recursive=True)), inputs[0])
+    assert rows_of(stored.from_ingested(copy.read())) == rows_of(stored.from_ingested(bars))
