@@ -8,9 +8,15 @@ from candlemill.plans.snapshot import AS_OF
 from candlemill.sinks.scratch import checkpoint, new_folder
 from candlemill.sources.tables import Tables
 
+_IS_CSV = "endswith(file_path, '.csv')"
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder).packed("stock_files").where(_IS_CSV)
+
 
 def _opened(spark: SparkSession, folder: str) -> DataFrame:
-    return review.open_files(Tables(spark, folder).packed("stock_files"))
+    return review.open_files(_files(spark, folder))
 
 
 def stock_files_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,7 +26,7 @@ def stock_files_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_review(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every file and export one flat row for each."""
-    return review_files(Tables(spark, folder).packed("stock_files"), new_folder(spark, "review"), AS_OF)
+    return review_files(_files(spark, folder), new_folder(spark, "review"), AS_OF)
 
 
 def review_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +42,7 @@ def quality_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_lookup(spark: SparkSession, folder: str, ticker: str = "Qz") -> DataFrame:
     """The detailed profile of one ticker's files, column by column."""
-    return review.column_details(Tables(spark, folder).read("stock_files"), ticker)
+    return review.column_details(Tables(spark, folder).read("stock_files").where(_IS_CSV), ticker)
 
 
 def column_audit(spark: SparkSession, folder: str) -> DataFrame:

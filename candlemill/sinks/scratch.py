@@ -53,10 +53,15 @@ def measured(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def persisted(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors while several actions use it. Its lineage stays, so lost parts are rebuilt."""
+    """Keep a frame on the executors while several actions use it. Its lineage stays, so lost parts are rebuilt.
+
+    The cache is filled before it is handed out. If two actions raced to fill it, one could see its blocks before
+    their row counts had been reported, and adaptive execution would take the frame for empty.
+    """
     with temporarily(frame.sparkSession, _FIT_PARTITIONS_TO_DATA):
         frame.persist()
     try:
+        frame.count()
         yield frame
     finally:
         frame.unpersist()
