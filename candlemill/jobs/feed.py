@@ -15,7 +15,7 @@ def clean_feed(feed: DataFrame, output_root: str, min_rows: int = DEFAULT_MIN_RO
     """
     run = RunLog(feed.sparkSession, output_root).begin()
     days = run.write("days", cleaning.judge(cleaning.feed_days(feed), min_rows=min_rows).drop(*cleaning.EXTENT))
-    rejects = run.write("rejects", days.where("reason IS NOT NULL").select("symbol", "reason", "feed_rows").distinct())
+    rejects = run.write("rejects", cleaning.rejected(days))
     run.commit()
     return cleaning.accepted(days).select("symbol", "date", *VALUES), rejects
 

@@ -33,7 +33,7 @@ def merge_feed(store: Table, feed: DataFrame, download_date: date) -> DataFrame:
     Returns the rows that changed, with their ``action``. A second merge of the same feed changes nothing.
     """
     current = store.read()
-    updates = stored.for_each_history(stored.latest_answers(feed), measured(current.select(*HISTORY).distinct()))
+    updates = stored.latest_answers(feed, measured(current.select(*HISTORY).distinct()))
     compared = updates.alias("new").join(current.alias("old"), DAY, "left")
     changes = compared.where(f"old.download_date IS NULL OR {differs('new', 'old', VALUES)}").selectExpr(
         *DAY,

@@ -35,6 +35,8 @@ DAY_TYPES = {
 _SEEN = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(OHLCV))
 _ALL_SEEN = (1 << len(OHLCV)) - 1
 
+_DAY_FACTS = ("date", *VALUES, "kept", "is_newest")
+
 # What a verdict needs to know about a history whose gaps are filled.
 _TOTALS = {
     "feed_rows": "sum(raw_rows)",
@@ -114,8 +116,8 @@ def judge(days: DataFrame, by: Sequence[str] = SYMBOL, min_rows: int | str = DEF
     """
     history = f"PARTITION BY {', '.join(by)}"
     totals = {name: f"{total} OVER ({history})" for name, total in _TOTALS.items()}
-    judged = derive(derive(_filled(days, by), **totals), reason=_reason(min_rows))
-    return judged.select(*by, "date", *VALUES, "kept", "feed_rows", "reason", *EXTENT)
+    summed = derive(_filled(days, by), **totals, is_newest=f"date = max(date) OVER ({history})")
+    return derive(summed, reason=_reason(min_rows)).select(*by, *_DAY_FACTS, "feed_rows", "reason", *EXTENT)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -123,13 +125,23 @@ def accepted(judged: DataFrame) -> DataFrame:
     return judged.where("reason IS NULL AND kept")
 
 
+def verdicts_of(judged: DataFrame) -> DataFrame:
+    """The verdicts on judged days, as one row per history."""
+    return judged.where("is_newest").drop(*_DAY_FACTS)
+
+
+def rejected(judged: DataFrame) -> DataFrame:
+    """The refused symbols, each with its reason and its number of raw rows."""
+    return verdicts_of(judged).where("reason IS NOT NULL").select("symbol", "reason", "feed_rows")
+
+
 def clean_bars(feed: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """One filled row per trading day of every accepted symbol, with the extent of its history."""
     return accepted(judge(feed_days(feed), min_rows=min_rows)).select("symbol", "date", *VALUES, *EXTENT)
 
 
 def verdicts(days: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, **totals: str) -> DataFrame:
-    """The verdicts of ``judge`` as one row per symbol, for callers that do not need the bars."""
+    """The verdict on each symbol straight from its collapsed days, for callers that do not need the bars."""
     summed = _filled(days, SYMBOL).groupBy("symbol").agg(*columns(**_TOTALS, **totals))
     return derive(summed, reason=_reason(min_rows)).drop("seen_anywhere", "lacks_volume")
 

@@ -73,14 +73,14 @@ def recency(stored: DataFrame, as_of: date) -> DataFrame:
     return aged.join(totals, "data_source")
 
 
-def latest_answers(feed: DataFrame) -> DataFrame:
-    """Per symbol and date, the most recently fetched row that has a volume."""
+def latest_answers(feed: DataFrame, owners: DataFrame) -> DataFrame:
+    """For each history in ``owners`` and each date of its symbol, the most recently fetched row that has a volume."""
     answered = dated(feed).where("volume IS NOT NULL")
     latest = answered.groupBy("symbol", "date").agg(*columns(bar=f"max(struct(fetched_at, seq, {', '.join(VALUES)}))"))
-    return latest.select("symbol", "date", "bar.*")
+    return _for_each_history(latest, owners).select(*DAY, "bar.*")
 
 
-def for_each_history(days: DataFrame, owners: DataFrame) -> DataFrame:
+def _for_each_history(days: DataFrame, owners: DataFrame) -> DataFrame:
     """Hand each symbol's days to every history of that symbol. The semi join drops other symbols early."""
     return days.join(owners, "symbol", "left_semi").join(owners, "symbol")
 
@@ -88,7 +88,7 @@ def for_each_history(days: DataFrame, owners: DataFrame) -> DataFrame:
 def reconcile(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Count for each history the days that agree with the feed, that differ, and that only one side has."""
     ours = derive(stored_days(stored), is_stored="true").alias("ours")
-    theirs = for_each_history(daily_bars(feed), measured(histories(stored))).alias("theirs")
+    theirs = _for_each_history(daily_bars(feed), measured(histories(stored))).alias("theirs")
     days = ours.join(theirs, DAY, "full").selectExpr(
         *HISTORY,
         f"""CASE WHEN data_end_date IS NULL THEN 'store_only'

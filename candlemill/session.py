@@ -47,7 +47,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings just for a call that takes its own copy of the configuration."""
+    """Change settings of the session, and put them back afterwards."""
     before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)

@@ -14,9 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from candlemill import filesystem
-from candlemill.layout import empty
+from candlemill.layout import VALUES, empty
 from candlemill.session import concurrently
 
+# These columns seldom repeat a value; without dictionaries for them the files are smaller and quicker to write.
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in (*VALUES, "seq")}
+
 
 class Mode(Enum):
     """How the output of a run relates to that of the runs before it."""
@@ -47,7 +50,7 @@ class Run:
 
     def write(self, part: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read from there."""
-        frame.write.parquet(self.path(part))
+        frame.write.options(**PARQUET_OPTIONS).parquet(self.path(part))
         return self.spark.read.schema(frame.schema).parquet(filesystem.without_wildcards(self.path(part)))
 
     def write_all(self, **parts: DataFrame) -> list[DataFrame]:

@@ -4,6 +4,7 @@ import io
 from collections.abc import Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
+from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError, URLError
 from urllib.parse import quote
@@ -55,6 +56,8 @@ class CsvFeed:
         except URLError as error:
             if not isinstance(error.reason, FileNotFoundError):
                 raise
+        except HTTPException as error:
+            raise ConnectionError(f"broken answer for {symbol}: {error!r}") from error
         return None
 
 

@@ -74,7 +74,7 @@ class StoreUpdater(FeedJob):
 
     def absorb(self, portion: DataFrame, label: str) -> None:
         """Write the answers that beat those applied before. Start rows always lose, so the scan skips their files."""
-        answers = stored.for_each_history(stored.latest_answers(portion), self.histories.read())
+        answers = stored.latest_answers(portion, self.histories.read())
         applied = self.store.read_around(portion).where("seq IS NOT NULL")
         same_day = " AND ".join(f"new.{name} = old.{name}" for name in DAY)
         beaten = F.expr(f"{same_day} AND (old.fetched_at, old.seq) >= (new.fetched_at, new.seq)")
@@ -105,11 +105,10 @@ class HistoryCleaner(FeedJob):
         days = cleaning.merge_days(self.days.read_around(touched)).join(touched, "symbol", "left_semi")
         with persisted(cleaning.judge(days, min_rows=self.min_rows)) as judged:
             bars = cleaning.accepted(judged).select(*self.types)
-            rejects = judged.where("reason IS NOT NULL").select(*self.reject_types).distinct()
             concurrently(
                 self.spark,
                 lambda: self.cleaned.upsert(bars, label, also_clear=touched),
-                lambda: self.rejects.upsert(rejects, label, also_clear=touched),
+                lambda: self.rejects.upsert(cleaning.rejected(judged), label, also_clear=touched),
             )
 
     def read(self) -> DataFrame:

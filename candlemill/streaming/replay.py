@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from candlemill import filesystem
 from candlemill.functions.sql import derive
+from candlemill.sinks.runs import PARQUET_OPTIONS
 from candlemill.streaming.job import StreamJob
 
 PORTIONS = 3
@@ -12,7 +13,8 @@ PORTIONS = 3
 def replay(job: StreamJob, table: DataFrame, portions: int = PORTIONS) -> DataFrame:
     """Land all rows of ``table`` in portions that follow no order, restarting the job for each, and read its result."""
     waiting, landing = f"{job.root}/replay/waiting", f"{job.root}/replay/landing"
-    derive(table, portion=f"pmod(xxhash64(*), {portions})").write.partitionBy("portion").parquet(waiting)
+    dealt = derive(table, portion=f"pmod(xxhash64(*), {portions})")
+    dealt.write.options(**PARQUET_OPTIONS).partitionBy("portion").parquet(waiting)
     for name in filesystem.children(job.spark, waiting):
         if name.startswith("portion="):
             filesystem.move(job.spark, f"{waiting}/{name}", f"{landing}/{name.replace('=', '-')}")

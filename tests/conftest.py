@@ -14,8 +14,12 @@ from tests.building import LIKE_A_CLUSTER, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone far from UTC, in which any accidental shift of a timestamp changes a date."""
+    """A session in a zone far from UTC, in which any accidental shift of a timestamp changes a date.
+
+    As on a cluster, a task that fails is tried again.
+    """
     settings = {
+        "spark.master": "local[8, 2]",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.shuffle.partitions": "4",

@@ -1,6 +1,9 @@
 """Downloading from a feed. The feeds here are folders and stand-ins that are made up for the tests."""
 
 from datetime import datetime
+from http.client import IncompleteRead
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pyarrow as pa
 import pytest
@@ -29,6 +32,15 @@ def test_the_csv_feed_reads_by_header_and_keeps_exchange_time(csv_feed):
     assert first == {**dict.fromkeys(ANSWER.names), **values}
 
 
+def test_only_a_missing_document_means_an_unknown_symbol(csv_feed, monkeypatch):
+    errors = [HTTPError("", 404, "", {}, None), HTTPError("", 429, "", {}, None), IncompleteRead(b"Date,")]
+    monkeypatch.setattr("candlemill.sources.feed.urlopen", Mock(side_effect=errors))
+    assert len(csv_feed.fetch(["AA"])) == 0
+    for complaint in ("429", "broken answer"):
+        with pytest.raises(OSError, match=complaint):
+            csv_feed.fetch(["AA"])
+
+
 def test_pending_symbols_land_once_and_a_bad_one_fails_alone(spark, csv_feed, tmp_path):
     lists = symbol_lists(spark, {"a.csv": ["Symbol", "AA", "aa", "BB", "C^D", "BAD", "NOPE", "1"]})
     registry = table(spark, "source_registry", [source("one", "a.csv"), source("two", "a.csv")])

@@ -4,11 +4,15 @@ from pathlib import PurePosixPath
 from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from candlemill.filesystem import safe_relative_path
+from candlemill.session import temporarily
+from candlemill.sinks.runs import RunLog
 from candlemill.sinks.scratch import new_folder, shared_folder
 from candlemill.sinks.table import Table
+from candlemill.sinks.text_files import write_text_files
 from tests.comparing import rows_of
 
 
@@ -70,6 +74,20 @@ def test_rows_of_the_wrong_type_are_refused(table, rows):
         table.append(rows("('a', 'large')"))
 
 
+def test_tasks_that_die_halfway_leave_each_file_once_and_whole(spark, tmp_path):
+    def die_at_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    files = spark.range(60, numPartitions=2).selectExpr("concat(id, '.csv') AS output_file", "hex(id) AS output_text")
+    run = RunLog(spark, str(tmp_path)).begin()
+    with temporarily(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        report = write_text_files(run, files.mapInArrow(die_at_first_attempt, files.schema))
+    assert {path.name: path.read_text() for path in tmp_path.glob("*/files/*.csv")} == dict(rows_of(files))
+    assert rows_of(report) == rows_of(files, "output_file")
+
+
 def test_ordinary_paths_are_kept():
     for path in ["output/früher_data", "desk picks/A+B%20^C.csv"]:
         assert safe_relative_path(path) == path
