@@ -1,5 +1,7 @@
 """White space, letter case and file paths."""
 
+SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 _SPACE = r"\p{IsWhite_Space}"
 
 
@@ -31,7 +33,7 @@ def file_name(path: str) -> str:
 
 def decoded_path(uri: str) -> str:
     """The plain path in a file's URI as Spark reports it. A plus sign in it is no space."""
-    return f"url_decode(replace(regexp_replace({uri}, '^[^:/]+:(//[^/]*)?', ''), '+', '%2B'))"
+    return f"url_decode(replace(regexp_replace({uri}, '{SCHEME_AND_HOST}', ''), '+', '%2B'))"
 
 
 def file_stem(path: str) -> str:

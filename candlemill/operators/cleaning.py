@@ -31,9 +31,10 @@ DAY_TYPES = {
     "seen": "int",
 }
 
-# One bit for each required column that has a value.
-_SEEN = " + ".join(f"IF({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(OHLCV))
-_ALL_SEEN = (1 << len(OHLCV)) - 1
+# One bit for each value that a row has.
+_BITS = {name: 1 << place for place, name in enumerate(VALUES)}
+_SEEN = " + ".join(f"IF({name} IS NULL, 0, {bit})" for name, bit in _BITS.items())
+_REQUIRED = sum(_BITS[name] for name in OHLCV)
 
 _DAY_FACTS = ("date", *VALUES, "kept", "is_newest")
 
@@ -87,7 +88,7 @@ def dedupe_report(feed: DataFrame) -> DataFrame:
 def quality_gate(feed: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     """Whether each symbol's raw answer has enough rows, and a value somewhere in every required column."""
     totals = dated(feed).groupBy("symbol").agg(*columns(feed_rows="count(*)", seen_anywhere=f"bit_or({_SEEN})"))
-    unseen = {name: f"(seen_anywhere & {1 << bit}) = 0" for bit, name in enumerate(OHLCV)}
+    unseen = {name: f"(seen_anywhere & {_BITS[name]}) = 0" for name in OHLCV}
     return derive(totals, reason=_gate_reason(min_rows)).selectExpr(
         "symbol", "feed_rows", f"{names_where(unseen)} AS null_columns", "reason IS NULL AS passed", "reason"
     )
@@ -140,27 +141,33 @@ def clean_bars(feed: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
     return accepted(judge(feed_days(feed), min_rows=min_rows)).select("symbol", "date", *VALUES, *EXTENT)
 
 
-def verdicts(days: DataFrame, min_rows: int = DEFAULT_MIN_ROWS, **totals: str) -> DataFrame:
-    """The verdict on each symbol straight from its collapsed days, for callers that do not need the bars."""
-    summed = _filled(days, SYMBOL).groupBy("symbol").agg(*columns(**_TOTALS, **totals))
+def verdicts(feed: DataFrame, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """The verdict on each symbol of a feed and the counts behind it, for callers that do not need the bars.
+
+    A verdict depends on which values are present and not on what they are. So only one bit per value is shuffled,
+    and the same filling runs on stand-ins.
+    """
+    days = collapse_days(dated(feed), present=f"min_by({_SEEN}, seq)", raw_nulls=f"sum({null_cells(OHLCV)})")
+    stand_ins = {name: f"IF((present & {bit}) != 0, true, NULL)" for name, bit in _BITS.items()}
+    counts = {
+        "day_count": "count(*)",
+        "raw_nulls": "sum(raw_nulls)",
+        "final_nulls": f"sum({null_cells(OHLCV)}) FILTER (WHERE kept)",
+        "filled_cells": "sum(filled_cells) FILTER (WHERE kept)",
+    }
+    filled = _filled(derive(days.repartition("symbol"), **stand_ins), SYMBOL)
+    summed = filled.groupBy("symbol").agg(*columns(**_TOTALS, **counts))
     return derive(summed, reason=_reason(min_rows)).drop("seen_anywhere", "lacks_volume")
 
 
 def cleaning_impact(feed: DataFrame) -> DataFrame:
     """Account for the rows and cells that cleaning removed from or added to each accepted symbol."""
-    required_nulls = f"sum({null_cells(OHLCV)})"
-    judged = verdicts(
-        collapse_days(dated(feed), raw_nulls=required_nulls),
-        day_count="count(*)",
-        raw_nulls="sum(raw_nulls)",
-        final_nulls=f"{required_nulls} FILTER (WHERE kept)",
-        filled_cells="sum(filled_cells) FILTER (WHERE kept)",
-    )
 
     def completeness(rows: str, nulls: str) -> str:
         return percent(f"{len(OHLCV)} * {rows} - {nulls}", f"{len(OHLCV)} * {rows}")
 
-    return judged.where("reason IS NULL").selectExpr(
+    passed = verdicts(feed).where("reason IS NULL")
+    return passed.selectExpr(
         "symbol",
         "feed_rows AS raw_rows",
         "feed_rows - day_count AS collapsed_rows",
@@ -178,7 +185,7 @@ def _filled(days: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _gate_reason(min_rows: int | str) -> str:
     return f"""CASE WHEN feed_rows < {min_rows} THEN 'too_few_rows'
-                    WHEN seen_anywhere != {_ALL_SEEN} THEN 'all_null_column' END"""
+                    WHEN (seen_anywhere & {_REQUIRED}) != {_REQUIRED} THEN 'all_null_column' END"""
 
 
 def _reason(min_rows: int | str) -> str:

@@ -9,10 +9,13 @@ from candlemill.functions.prices import FINITE_PRICES, has_any
 from candlemill.functions.scores import DAYS_PER_YEAR
 from candlemill.functions.sql import columns, derive
 from candlemill.layout import OHLCV
+from candlemill.sinks.scratch import checkpoint
 
 # An answer with fewer rows than this is compared with the answer to a second request.
 SHORT_ANSWER_ROWS = 100
 
+_BLOCK_DAYS = 64
+
 
 def dated(feed: DataFrame) -> DataFrame:
     """Feed rows with the calendar day of the bar as ``date``, and with null for prices that are not finite."""
@@ -40,19 +43,32 @@ def earliest_dates(feed: DataFrame) -> DataFrame:
     return extents(feed).selectExpr("symbol", "first_date AS earliest_date")
 
 
+def _day_blocks(rows: DataFrame, **totals: str) -> DataFrame:
+    """The distinct dates of each symbol as bits, 64 days to a row, so that the shuffle carries few rows."""
+    bits = f"bit_or(shiftleft(1L, pmod(unix_date(date), {_BLOCK_DAYS})))"
+    block = columns(block_start=f"date_sub(date, pmod(unix_date(date), {_BLOCK_DAYS}))")
+    return rows.groupBy("symbol", *block).agg(*columns(days=bits, **totals))
+
+
+def _dates(blocks: DataFrame) -> DataFrame:
+    """One row for every bit of ``_day_blocks``, with its ``date``."""
+    offsets = blocks.selectExpr("*", f"explode(sequence(0, {_BLOCK_DAYS - 1})) AS offset")
+    return derive(offsets.where("bit_get(days, offset) = 1"), date="date_add(block_start, offset)")
+
+
 def spans(feed: DataFrame) -> DataFrame:
     """Per symbol, how much history the feed holds, in rows, distinct days and years."""
-    days = feed.groupBy("symbol", *columns(date="date(bar_ts)")).count()
-    totals = days.groupBy("symbol").agg(
+    blocks = _day_blocks(dated(feed), feed_rows="count(*)", first_date="min(date)", last_date="max(date)")
+    totals = blocks.groupBy("symbol").agg(
         *columns(
-            feed_rows="sum(count)",
-            trading_days="count(*)",
-            first_date="min(date)",
-            last_date="max(date)",
-            span_days="bigint(datediff(max(date), min(date)))",
+            feed_rows="sum(feed_rows)",
+            trading_days="sum(bit_count(days))",
+            first_date="min(first_date)",
+            last_date="max(last_date)",
         )
     )
-    return derive(totals, years=f"span_days / {DAYS_PER_YEAR}D")
+    span = "bigint(datediff(last_date, first_date))"
+    return derive(totals, span_days=span, years=f"{span} / {DAYS_PER_YEAR}D")
 
 
 def gaps(feed: DataFrame) -> DataFrame:
@@ -61,10 +77,14 @@ def gaps(feed: DataFrame) -> DataFrame:
     The calendar of trading days has one row per date, so it is small enough to number in one task and to
     broadcast whatever the size of the feed.
     """
-    traded = dated(feed).where(has_any(OHLCV)).select("symbol", "date").distinct()
-    calendar = derive(traded.select("date").distinct(), day_number="row_number() OVER (ORDER BY date)")
+    blocks = checkpoint(_day_blocks(dated(feed).where(has_any(OHLCV))))
+    trading_days = _dates(blocks.groupBy("block_start").agg(*columns(days="bit_or(days)")))
+    calendar = trading_days.selectExpr("date", "row_number() OVER (ORDER BY date) AS day_number")
     by_date = "OVER (PARTITION BY symbol ORDER BY date)"
-    steps = traded.join(F.broadcast(calendar), "date").selectExpr(
+    # Blocks grow many times over when unpacked, so their partitions must not be merged by their present size.
+    partitions = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    traded = _dates(blocks.repartition(partitions, "symbol")).join(F.broadcast(calendar), "date")
+    steps = traded.selectExpr(
         "symbol",
         f"lag(date) {by_date} AS last_before",
         "date AS first_after",

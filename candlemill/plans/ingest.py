@@ -41,7 +41,7 @@ def _listed(tables: Tables) -> DataFrame:
 
 
 def _verdicts(tables: Tables) -> DataFrame:
-    return cleaning.verdicts(cleaning.feed_days(tables.read("feed_bars")))
+    return cleaning.verdicts(tables.read("feed_bars")).select("symbol", "reason", "feed_rows", "record_count")
 
 
 def bars_ingest(spark: SparkSession, folder: str) -> DataFrame:

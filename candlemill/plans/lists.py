@@ -57,7 +57,7 @@ def batch_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def universe_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per exchange, how much of the universe can be ingested and how much of that is current."""
-    verdicts = cleaning.verdicts(cleaning.feed_days(Tables(spark, folder).read("feed_bars")))
+    verdicts = cleaning.verdicts(Tables(spark, folder).read("feed_bars"))
     return universe.coverage_by_exchange(universe.merge_listings(_listings(spark, folder)), verdicts, AS_OF)
 
 

@@ -56,7 +56,7 @@ def _feed(random: Random, symbols: list[str]) -> list[dict]:
     rows = []
     for symbol in symbols:
         size = 400 if symbol == "QZ" else random.choice([1, 9, 10, 11, 30, 30, 60, 99, 100, 120])
-        last = datetime(2025, 6, 3) - timedelta(days=random.choice([0, 6, 7, 32, 33, 140, 1970]))
+        last = datetime(2025, 6, 3) - timedelta(days=random.choice([0, 6, 7, 32, 33, 140, 1970, 20230]))
         damage, lost = random.choice([0, 0.1, 0.6]), random.choice([*VALUES, *[None] * 30])
         for _ in range(size):
             values = {name: _price(random, damage) for name in PRICES}
