@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions import cells
 from candlemill.functions.csv_lines import csv_line, newest_first_text
-from candlemill.functions.sql import columns, derive, derive_once
+from candlemill.functions.sql import derive, derive_once
+from candlemill.layout import VALUES
 
 _DATE_CELL = "get(cells, date_at)"
 
@@ -75,9 +76,17 @@ class TargetLayout:
     defaults: Mapping[str, str] = field(default_factory=dict)
 
     def rows(self, files: DataFrame) -> DataFrame:
-        """The converted rows, each behind its ``file_name``."""
-        values = {name: self._value(name) for name in self.types}
-        return data_rows(files, "status = 'ok'").select("file_name", *columns(**values))
+        """The converted rows, each behind its ``file_name``.
+
+        Metadata cells are read in a step of their own. Twenty columns in one step would generate a method too long
+        for the JVM to compile.
+        """
+        values = {name: self._value(name) for name in self.types if name not in self.per_file}
+        metadata = {name: values.pop(name) for name in list(values) if name not in ("date", *VALUES)}
+        rows = data_rows(files, "status = 'ok'")
+        if metadata:
+            rows = derive_once(rows, **metadata)
+        return derive(rows, **values).select("file_name", *self.types)
 
     def with_text(self, files: DataFrame) -> DataFrame:
         """Add the same rows as one CSV ``output_text`` per file, newest first; it is null for a failed file."""

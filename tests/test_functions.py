@@ -1,5 +1,7 @@
 """The row-level rules, on literal cases. Malformed inputs are made up for the tests."""
 
+import csv
+import io
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -60,6 +62,15 @@ def test_cells_keep_commas_and_quotes_inside_quotes(check):
     check(cells.split_commas("x"), cases)
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_cells_read_back_whatever_a_csv_writer_wrote(check, quoting):
+    random = Random(2)
+    rows = [["".join(random.choices('a ,"\\é\t', k=random.randrange(5))) for _ in range(3)] for _ in range(500)]
+    written = io.StringIO()
+    csv.writer(written, quoting=quoting).writerows(rows)
+    check(cells.split_commas("x"), dict(zip(written.getvalue().splitlines(), rows, strict=True)))
+
+
 def test_only_finite_decimals_are_numbers(check):
     numbers = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "3e-9": 3e-9}
     junk = ["", " ", "-", ".", "1d", "1f", "0x1p3", "NaN", "Infinity", "1e999", "9" * 400, "1,5", "1.2.3", "\t1", None]
