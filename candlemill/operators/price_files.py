@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from candlemill.functions import cells
-from candlemill.functions.csv_lines import csv_line, newest_first_text
+from candlemill.functions.csv_lines import csv_line, newest_first_text, quoted_if_needed
 from candlemill.functions.sql import derive, derive_once
 from candlemill.layout import VALUES
 
@@ -66,7 +66,7 @@ class TargetLayout:
     """The columns to which located files with the status ``ok`` are converted.
 
     Attributes:
-        types: The columns in order. Each is read from the cell at ``<name>_at``, unless it is one of ``per_file``.
+        types: The columns in order, the date first. Each is read from the cell at ``<name>_at`` if not ``per_file``.
         per_file: Columns that the file itself has, and passes on to all of its rows.
         defaults: For some text columns, the column of the file that stands in for a null cell.
     """
@@ -78,36 +78,38 @@ class TargetLayout:
     def rows(self, files: DataFrame) -> DataFrame:
         """The converted rows, each behind its ``file_name``.
 
-        Metadata cells are read in a step of their own. Twenty columns in one step would generate a method too long
-        for the JVM to compile.
+        If there are metadata cells, they and the bar are read in separate steps. Twenty columns in one step would
+        generate a method too long for the JVM to compile.
         """
         values = {name: self._value(name) for name in self.types if name not in self.per_file}
         metadata = {name: values.pop(name) for name in list(values) if name not in ("date", *VALUES)}
         rows = data_rows(files, "status = 'ok'")
-        if metadata:
-            rows = derive_once(rows, **metadata)
-        return derive(rows, **values).select("file_name", *self.types)
+        typed = derive_once(derive_once(rows, **metadata), **values) if metadata else derive(rows, **values)
+        return typed.select("file_name", *self.types)
 
     def with_text(self, files: DataFrame) -> DataFrame:
         """Add the same rows as one CSV ``output_text`` per file, newest first; it is null for a failed file."""
         spelled = derive_once(files, **{f"{name}_text": csv_line([(name, self.types[name])]) for name in self.per_file})
         line = f"concat_ws(',', {', '.join(map(self._text, self.types))})"
-        entries = f"transform(rows, (cells, index) -> struct({self._text('date')}, -index, {line} AS line))"
+        ranked = "struct(substring_index(line, ',', 1), -index, line AS line)"
+        entries = f"transform(transform(rows, cells -> {line}), (line, index) -> {ranked})"
         return derive(spelled, output_text=f"IF(status = 'ok', {newest_first_text(self.types, entries)}, NULL)")
 
     def _value(self, name: str) -> str:
-        if name in self.per_file:
-            return name
         value = cells.READERS[self.types[name]](f"get(cells, {name}_at)")
         return f"coalesce({value}, {self.defaults[name]})" if name in self.defaults else value
 
     def _text(self, name: str) -> str:
-        """The written cell. Dates of rows are only cut to length, because the file's status vouches for them."""
-        cell = f"get(cells, {name}_at)"
+        """The written cell. Readable cells are copied where possible, which is quicker than printing their value."""
+        cell, kind = f"get(cells, {name}_at)", self.types[name]
         if name in self.per_file:
-            return f"{name}_text"
-        if name == "date":
-            return f"IF({cells.is_filled(cell)}, substring({cell}, 1, 10), '')"
-        if self.types[name] == "double":
-            return f"coalesce({cells.as_number_text(cell)}, '')"
-        return csv_line([(self._value(name), self.types[name])])
+            text = f"{name}_text"
+        elif kind == "date":
+            text = f"IF({cells.as_date(cell)} IS NULL, NULL, substring({cell}, 1, 10))"
+        elif kind == "double":
+            text = cells.as_number_text(cell)
+        elif kind == "string":
+            text = f"IF({cells.is_filled(cell)}, {quoted_if_needed(cell)}, {self.defaults.get(name, 'NULL')})"
+        else:
+            text = f"string({self._value(name)})"
+        return f"coalesce({text}, '')"
