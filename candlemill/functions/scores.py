@@ -7,7 +7,7 @@ from candlemill.functions.sql import literal
 DAYS_PER_YEAR = 365.25
 RECENT_DAYS = 30
 
-# Of ten calendar days, this many are expected to be trading days.
+# The share of calendar days expected to be trading days, 0.7, in tenths so that coverage can be rounded exactly.
 TRADING_DAYS_IN_TEN = 7
 
 # The least completeness, in percent, of each tier.

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import columns, derive
+from candlemill.functions.sql import derive, derive_once
 from candlemill.layout import UNIFIED_TYPES
 from candlemill.operators import crypto, enrichment, review, unification
 from candlemill.session import concurrently
@@ -98,10 +98,10 @@ class UnifiedStore:
 
     def _load(self, inspected: DataFrame, rows: DataFrame, append: bool) -> None:
         """Replace the store's content, or append with each file taking the place of its own earlier rows."""
-        verdicts = inspected.select("origin", "stage", *columns(reason="explode(array_remove(array(status), 'ok'))"))
+        failed = derive_once(inspected, reason="status").where("reason != 'ok'").select(*self.failures.types)
         write = self.table.upsert if append else self.table.replace
         record = self.failures.append if append else self.failures.replace
-        concurrently(self.spark, lambda: write(rows), lambda: record(verdicts))
+        concurrently(self.spark, lambda: write(rows), lambda: record(failed))
 
 
 def review_files(files: DataFrame, export_root: str, as_of: date) -> DataFrame:

@@ -150,8 +150,15 @@ DETECT_ASSET_TYPE = f"SELECT file_name, asset_type, decided_by FROM ({_STAGED})"
 _READERS = {"string": text, "double": number, "bigint": integer, "date": day}
 _COPIED = {name: _READERS[kind](f"cells[list_position(keys, '{name}')]") for name, kind in UNIFIED_TYPES.items()}
 _STOCK_COLUMNS = (
-    "adj_close source transform_date data_start_date data_end_date record_count data_quality_score feed_version"
-).split()
+    "adj_close",
+    "source",
+    "transform_date",
+    "data_start_date",
+    "data_end_date",
+    "record_count",
+    "data_quality_score",
+    "feed_version",
+)
 _UNIFIED = {
     **_COPIED,
     **{name: f"CASE asset_type WHEN 'stock' THEN {_COPIED[name]} END" for name in _STOCK_COLUMNS},

@@ -5,6 +5,7 @@ A job writes into ``<root>/run=<number>-<token>/`` and, when everything is there
 as they were. A root takes one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,8 @@ from candlemill import filesystem
 from candlemill.layout import VALUES, empty
 from candlemill.session import concurrently
 
+_log = logging.getLogger(__name__)
+
 # These columns seldom repeat a value; without dictionaries for them the files are smaller and quicker to write.
 PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in (*VALUES, "seq")}
 
@@ -66,6 +69,7 @@ class Run:
     def commit(self) -> None:
         """Make the run visible."""
         filesystem.create_marker(self.spark, f"{self.root}/_commits/{self.name}.{self.label}.{self.mode.value}")
+        _log.info("committed %s", self.path(""))
 
 
 class RunLog:
