@@ -3,6 +3,7 @@
 import hashlib
 import posixpath
 import re
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -72,6 +73,11 @@ def safe_relative_path(path: str) -> str:
     return "/".join(_safe_name(name) for name in path.split("/") if name not in ("", ".")) or "."
 
 
+def portable_folder(path: str) -> str:
+    """A safe relative path in plain ASCII. A JVM that runs in the C locale can open no other on its own disks."""
+    return safe_relative_path(re.sub(r"[^\x00-\x7f]+", lambda letters: quote(letters[0]), path))
+
+
 def _safe_name(name: str) -> str:
     if not _UNSAFE.search(name) and len(name.encode()) <= _MAX_NAME_BYTES:
         return name

@@ -7,7 +7,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
-from candlemill.filesystem import safe_relative_path
+from candlemill.filesystem import portable_folder, safe_relative_path
 from candlemill.session import temporarily
 from candlemill.sinks.runs import RunLog
 from candlemill.sinks.scratch import new_folder, shared_folder
@@ -93,6 +93,10 @@ def test_ordinary_paths_are_kept():
         assert safe_relative_path(path) == path
 
 
+def test_folders_of_the_store_need_no_particular_locale():
+    assert portable_folder("desk picks/früher_data") == "desk picks/fr%C3%BCher_data"
+
+
 def test_unsafe_paths_stay_inside_and_stay_distinct():
     paths = ["../x", "a/../../x", "/etc/x", "a:b.csv", "a*b.csv", "a-b.csv", "_x", ".x", "é" * 300, "é" * 301]
     mended = [PurePosixPath(safe_relative_path(path)) for path in paths]
