@@ -63,7 +63,10 @@ def _source_rows(file_name: str, file_text: str, overrides: Overrides) -> list[d
 
 
 def select_sources(configured: DataFrame, lists: SymbolLists) -> DataFrame:
-    """The configured sources that will run (asked for, enabled, list present), with their ``run_order``."""
+    """The configured sources that will run (asked for, enabled, list present), with their ``run_order``.
+
+    The window spans the sources of one JSON text.
+    """
     available = configured.where("enabled AND turn IS NOT NULL").join(lists.files, "file_path", "left_semi")
     return derive(available, run_order="bigint(row_number() OVER (PARTITION BY config_name ORDER BY turn))")
 

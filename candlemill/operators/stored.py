@@ -103,7 +103,10 @@ def reconcile(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def consolidate(stored: DataFrame) -> DataFrame:
-    """One bar per symbol and date over all sources: the latest download, then the first source and line."""
+    """One bar per symbol and date over all sources: the latest download, then the first source and line.
+
+    However many copies a day has, its aggregate holds one bar and the names of its sources.
+    """
     preference = f"struct(-unix_date(download_date), data_source, line_no, download_date, {', '.join(VALUES)})"
     best = (
         derive(stored, date="bar_date", **FINITE_PRICES)

@@ -60,7 +60,10 @@ def listings(lists: SymbolLists, folder: str, rules: MergeRules = STANDARD_RULES
 
 
 def merge_listings(rows: DataFrame) -> DataFrame:
-    """One row per symbol. Description and exchange each come from the most trusted list that states one."""
+    """One row per symbol. Description and exchange each come from the most trusted list that states one.
+
+    However many lines a symbol has, its aggregate holds two values and the names of its lists.
+    """
 
     def most_trusted(column: str) -> str:
         return f"min(IF({column} IS NULL, NULL, struct(source_rank, source, line_id, {column}))).{column}"
