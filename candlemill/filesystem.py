@@ -6,6 +6,7 @@ import re
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 _MAX_NAME_BYTES = 200
@@ -13,6 +14,9 @@ _MAX_NAME_BYTES = 200
 # Characters that some file system or Spark's path patterns misread, and first characters that hide a file from Spark.
 _UNSAFE = re.compile(r'[\x00-\x1f\\:*?"<>|\[\]{}]|^[._]')
 
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -25,6 +29,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(hadoop_path).toString()
 
 
+def in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified path, and the path within it, for tasks that open files themselves."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@=')}")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, hadoop_path = _locate(spark, folder)

@@ -20,7 +20,7 @@ PIECE_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> DataFrame:
-    """Label every node of the edges (text columns ``a`` and ``b``) with some one node of its component."""
+    """Label every node of the edges (columns ``a`` and ``b`` of one type) with some one node of its component."""
     levels = []
     for seed in count():
         parts = checkpoint(_merge_pieces(edges, seed, piece_edges))
@@ -36,6 +36,16 @@ def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> Da
     return labels
 
 
+def least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within one task: for each of so many numbered nodes, the least node that the edges ``a``-``b`` connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_pieces(edges: DataFrame, seed: int, piece_edges: int) -> DataFrame:
     """The ``part`` of each node within each piece. Ranges keep a node's edges together, yet split a hub."""
 
@@ -45,7 +55,7 @@ def _merge_pieces(edges: DataFrame, seed: int, piece_edges: int) -> DataFrame:
 
     ranged = edges.distinct().repartitionByRange("b", "a").sortWithinPartitions("b")
     hashed = derive(ranged, a_hash=f"xxhash64({seed}, a)", b_hash=f"xxhash64({seed}, b)")
-    return hashed.mapInArrow(merge, "node string, part string")
+    return hashed.mapInArrow(merge, edges.selectExpr("a AS node", "a AS part").schema)
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -66,12 +76,6 @@ def _parts_of(piece: pa.Table) -> pa.RecordBatch:
     hashes = np.empty(len(ends.dictionary), np.int64)
     hashes[codes] = np.concatenate([piece["a_hash"].to_numpy(), piece["b_hash"].to_numpy()])
     by_hash = np.argsort(hashes)
-    a, b = np.split(np.argsort(by_hash)[codes], 2)
-
-    root = np.arange(len(by_hash))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = least_connected(len(by_hash), *np.split(np.argsort(by_hash)[codes], 2))
     nodes = ends.dictionary.take(by_hash)
     return pa.record_batch({"node": nodes, "part": nodes.take(root)})

@@ -1,13 +1,12 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.filesystem import without_wildcards
+from candlemill.filesystem import qualified, without_wildcards
 from candlemill.session import temporarily
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,13 +15,13 @@ _FIT_PARTITIONS_TO_DATA = {"spark.sql.optimizer.canChangeCachedPlanOutputPartiti
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate results. Only a single-machine session may go without the setting."""
+    """The folder for intermediate results. Without the setting, it lies below the session's warehouse folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        folder = qualified(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+        if folder.startswith("file:") and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="candlemill-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
