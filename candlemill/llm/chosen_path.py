@@ -85,6 +85,7 @@ class ChosenPaths:
             settled = f"likeness >= {0.9 * self.threshold} OR {depth == self.max_depth}"
             edges.append(large.where(settled).select("node", "hub"))
             splitting = large.where(f"NOT ({settled})")
+            sketches = splitting.select("node", "sketch").distinct()
         compared = map_groups(reduce(DataFrame.union, small), "path", self._brute_force, TALLY)
         stars = reduce(DataFrame.union, edges, compared.select("node", "hub")).where("node != hub")
         return connected_components(stars.toDF("a", "b")).toDF("node", "cluster")
@@ -95,7 +96,7 @@ class ChosenPaths:
         chosen_token = f"substring(sketch, 2 * int(pmod(path, {SKETCH_TOKENS})) + 1, 2)"
         for _ in range(self.steps):
             paths = derive(paths, path=f"xxhash64(path, {chosen_token})")
-        shared = measured(paths.groupBy("path").agg(*columns(size="count(*)")).where("size > 1"))
+        shared = measured(paths.groupBy("path").agg(*columns(size="count(*)")).where("size > 1")).hint("merge")
         return measured(paths.select("path", "node").join(shared, "path").join(sketches, "node"))
 
     def _brute_force(self, members: pa.RecordBatch, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:

@@ -4,6 +4,9 @@ Equal sets are merged first. The chosen-path search groups the others into clust
 then verified on the full sets. A large cluster is verified in tiles of two blocks. Its members within half the
 allowed distance of its consensus set are its *core*; by the triangle inequality they all link with each other, so
 a flood of near copies is counted without being compared.
+
+Candidates and kept documents grow with the corpus, so they are never broadcast. Their merge joins also leave the
+texts partitioned for dropping repeated rows.
 """
 
 from collections.abc import Iterator
@@ -54,7 +57,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, with all its columns: the kept document, or any one repeat of it."""
-        kept = measured(self._classify(docs).where("kept").select("id.document"))
+        kept = measured(self._classify(docs).where("kept").select("id.document")).hint("merge")
         keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original")
         return first_rows(keyed.join(kept, "document", "semi"), ["document"], ["document"], 1).select("original.*")
 
@@ -64,7 +67,7 @@ class JaccardJoin:
         rows = measured(keyed.select("id", summary.alias("summary")).select("id", "summary.*"))
         nodes = distinct_nodes(rows, sketch="first(sketch)")
         candidates = nodes.selectExpr("node", "copies", "first_id AS id").join(self.search.clusters(nodes), "node")
-        members = first_rows(keyed.join(measured(candidates), "id"), ["id"], ["id"], 1).select(
+        members = first_rows(keyed.join(measured(candidates).hint("merge"), "id"), ["id"], ["id"], 1).select(
             "cluster", "node", "copies", "text", *columns(load=f"greatest(1, octet_length(text) / {_ROW_BYTES})")
         )
         return classify_rows(rows, nodes, self._verify(measured(members)))
