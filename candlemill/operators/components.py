@@ -3,9 +3,11 @@
 Each pass cuts the edges into pieces of bounded size and merges, within every piece, the nodes that it connects.
 What remains is a smaller graph that ties together the parts which share a node. Parts are named after their node
 with the least hash, and the hash changes from pass to pass, so even a long chain shrinks by a constant factor and
-the number of passes is logarithmic. A node occurs once per piece at most, however many edges it has.
+the number of passes is logarithmic. A node occurs once per piece at most, however many edges it has. The last
+pass is the one whose edges make up a single piece.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -14,24 +16,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import derive
-from candlemill.sinks.scratch import checkpoint
+from candlemill.sinks.scratch import measured
 
 PIECE_EDGES = 1_000_000
 
 
 def connected_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """Label every node of the edges (columns ``a`` and ``b`` of one type) with some one node of its component."""
-    levels = []
+    levels, cores = [], edges.sparkSession.sparkContext.defaultParallelism
     for seed in count():
-        parts = checkpoint(_merge_pieces(edges, seed, piece_edges))
+        edges = measured(edges.distinct().coalesce(cores))
+        pieces = max(1, math.ceil(edges.count() / piece_edges))
+        parts = measured(_merge_pieces(edges, seed, pieces, piece_edges))
+        if pieces == 1:
+            break
         level = derive(parts, component=f"min_by(part, struct(xxhash64({seed}, part), part)) OVER (PARTITION BY node)")
         levels.append(level.select("node", "component").distinct())
         edges = level.where("part != component").selectExpr("part AS a", "component AS b")
-        if edges.isEmpty():
-            break
-    labels = levels.pop()
+    labels = parts.toDF("node", "component")
     for level in reversed(levels):
-        coarser = checkpoint(labels.toDF("component", "merged"))
+        coarser = measured(labels.toDF("component", "merged"))
         labels = level.join(coarser, "component", "left").selectExpr("node", "coalesce(merged, component) AS component")
     return labels
 
@@ -46,14 +50,14 @@ def least_connected(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _merge_pieces(edges: DataFrame, seed: int, piece_edges: int) -> DataFrame:
+def _merge_pieces(edges: DataFrame, seed: int, pieces: int, piece_edges: int) -> DataFrame:
     """The ``part`` of each node within each piece. Ranges keep a node's edges together, yet split a hub."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in _pieces(batches, piece_edges):
             yield _parts_of(piece)
 
-    ranged = edges.distinct().repartitionByRange("b", "a").sortWithinPartitions("b")
+    ranged = edges.repartitionByRange("b", "a").coalesce(pieces).sortWithinPartitions("b")
     hashed = derive(ranged, a_hash=f"xxhash64({seed}, a)", b_hash=f"xxhash64({seed}, b)")
     return hashed.mapInArrow(merge, edges.selectExpr("a AS node", "a AS part").schema)
 
