@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame
 from candlemill.functions.sql import columns, derive
 from candlemill.llm.arrays import unpack_bytes
 from candlemill.llm.classes import TALLY, tally
-from candlemill.llm.tasks import map_groups
+from candlemill.llm.tasks import map_groups, side_table
 from candlemill.operators.components import connected_components
-from candlemill.sinks.scratch import measured
 
 SKETCH_TOKENS = 128
 
@@ -81,7 +80,7 @@ class ChosenPaths:
             large = members.where(f"size > {self.bucket_rows}")
             if large.isEmpty():
                 break
-            large = large.join(measured(_describe_buckets(large)), "path")
+            large = large.join(side_table(_describe_buckets(large)), "path")
             settled = f"likeness >= {0.9 * self.threshold} OR {depth == self.max_depth}"
             edges.append(large.where(settled).select("node", "hub"))
             splitting = large.where(f"NOT ({settled})")
@@ -96,8 +95,8 @@ class ChosenPaths:
         chosen_token = f"substring(sketch, 2 * int(pmod(path, {SKETCH_TOKENS})) + 1, 2)"
         for _ in range(self.steps):
             paths = derive(paths, path=f"xxhash64(path, {chosen_token})")
-        shared = measured(paths.groupBy("path").agg(*columns(size="count(*)")).where("size > 1")).hint("merge")
-        return measured(paths.select("path", "node").join(shared, "path").join(sketches, "node"))
+        shared = side_table(paths.groupBy("path").agg(*columns(size="count(*)")).where("size > 1")).hint("merge")
+        return side_table(paths.select("path", "node").join(shared, "path").join(sketches, "node"))
 
     def _brute_force(self, members: pa.RecordBatch, buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Connect the members of a bucket whose sketches come within four standard errors of the threshold."""

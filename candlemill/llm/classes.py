@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from candlemill.functions.sql import columns, derive
+from candlemill.llm.tasks import side_table
 from candlemill.operators.components import connected_components, least_connected
-from candlemill.sinks.scratch import measured
 
 TALLY = "node bigint, links bigint, hub bigint"
 
@@ -18,7 +18,7 @@ TALLY = "node bigint, links bigint, hub bigint"
 def distinct_nodes(rows: DataFrame, **carried: str) -> DataFrame:
     """One numbered ``node`` per ``digest``, with its ``copies``, its least ``id`` and further aggregates."""
     merged = rows.groupBy("digest").agg(*columns(copies="count(*)", first_id="min(id)", **carried))
-    return measured(derive(merged, node="monotonically_increasing_id()"))
+    return side_table(derive(merged, node="monotonically_increasing_id()"))
 
 
 def tally(nodes: np.ndarray, copies: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
@@ -35,14 +35,14 @@ def classify_rows(rows: DataFrame, nodes: DataFrame, tallies: DataFrame) -> Data
 
     A row without a digest links with nothing, and one without an id is never kept.
     """
-    tallies = measured(tallies)
+    tallies = side_table(tallies)
     components = connected_components(tallies.where("node != hub").selectExpr("node AS a", "hub AS b"))
     degrees = tallies.groupBy("node").agg(*columns(links="sum(links)"))
     described = nodes.select("digest", "node", "copies", "first_id").join(
         degrees.join(components, "node"), "node", "left"
     )
-    related = measured(derive(described.where("copies > 1 OR links > 0"), component="coalesce(component, node)"))
-    names = measured(related.groupBy("component").agg(*columns(least_id="min(first_id)")))
+    related = side_table(derive(described.where("copies > 1 OR links > 0"), component="coalesce(component, node)"))
+    names = side_table(related.groupBy("component").agg(*columns(least_id="min(first_id)")))
     return (
         rows.select("id", "digest")
         .join(related.join(names, "component"), "digest", "left")

@@ -23,7 +23,7 @@ from candlemill.functions.sql import columns, derive
 from candlemill.llm.arrays import offsets_from, owners, pack_lists, portions
 from candlemill.llm.chosen_path import ChosenPaths, sketch
 from candlemill.llm.classes import TALLY, classify_rows, distinct_nodes, tally
-from candlemill.llm.tasks import DOCUMENT_KEY, SLICE_BYTES, map_groups, map_texts, text_slices
+from candlemill.llm.tasks import DOCUMENT_KEY, SLICE_BYTES, map_groups, map_texts, side_table, text_slices
 from candlemill.llm.words import shingle_sets
 from candlemill.operators.ranking import first_rows
 from candlemill.sinks.scratch import measured
@@ -57,7 +57,7 @@ class JaccardJoin:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each class, with all its columns: the kept document, or any one repeat of it."""
-        kept = measured(self._classify(docs).where("kept").select("id.document")).hint("merge")
+        kept = side_table(self._classify(docs).where("kept").select("id.document")).hint("merge")
         keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original")
         return first_rows(keyed.join(kept, "document", "semi"), ["document"], ["document"], 1).select("original.*")
 
@@ -67,10 +67,10 @@ class JaccardJoin:
         rows = measured(keyed.select("id", summary.alias("summary")).select("id", "summary.*"))
         nodes = distinct_nodes(rows, sketch="first(sketch)")
         candidates = nodes.selectExpr("node", "copies", "first_id AS id").join(self.search.clusters(nodes), "node")
-        members = first_rows(keyed.join(measured(candidates).hint("merge"), "id"), ["id"], ["id"], 1).select(
+        members = first_rows(keyed.join(side_table(candidates).hint("merge"), "id"), ["id"], ["id"], 1).select(
             "cluster", "node", "copies", "text", *columns(load=f"greatest(1, octet_length(text) / {_ROW_BYTES})")
         )
-        return classify_rows(rows, nodes, self._verify(measured(members)))
+        return classify_rows(rows, nodes, self._verify(side_table(members)))
 
     def _summarize(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
@@ -79,7 +79,7 @@ class JaccardJoin:
 
     def _verify(self, members: DataFrame) -> DataFrame:
         """Tally all links within each cluster. Blocks of the core come last, and meet only the other blocks."""
-        flagged = members.join(measured(self._cores(members)), "node", "left").fillna({"core": False})
+        flagged = members.join(side_table(self._cores(members)), "node", "left").fillna({"core": False})
         layout = flagged.groupBy("cluster").agg(
             *columns(
                 outer_blocks=f"ceil(sum(if(core, 0, load)) / {self.block_rows})",
@@ -89,7 +89,7 @@ class JaccardJoin:
             )
         )
         placed = derive(
-            flagged.join(measured(layout), "cluster"),
+            flagged.join(side_table(layout), "cluster"),
             block="if(core, outer_blocks, 0) + pmod(xxhash64(node), if(core, core_blocks, outer_blocks))",
         )
         paired = derive(
@@ -108,9 +108,9 @@ class JaccardJoin:
     def _cores(self, members: DataFrame) -> DataFrame:
         """The nodes in the cores of clusters beyond one block. Any centre is valid, so a few texts may choose it."""
         sizes = members.groupBy("cluster").agg(*columns(load="sum(load)"))
-        large = members.join(measured(sizes.where(f"load > {self.block_rows}")), "cluster", "semi")
+        large = members.join(side_table(sizes.where(f"load > {self.block_rows}")), "cluster", "semi")
         voters = first_rows(large, ["cluster"], ["node"], _CONSENSUS_TEXTS).select("cluster", "text")
-        centres = measured(map_groups(voters, "cluster", self._consensus, "cluster bigint, centre array<bigint>"))
+        centres = side_table(map_groups(voters, "cluster", self._consensus, "cluster bigint, centre array<bigint>"))
         centred = members.join(centres, "cluster").select("node", "text", "centre")
         return centred.mapInArrow(self._flag_core, "node bigint, core boolean").where("core")
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlemill.llm.arrays import changes, portions
+from candlemill.sinks.scratch import measured
 
 SLICE_BYTES = 2 << 20
 
@@ -22,6 +23,11 @@ DOCUMENT_KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 GroupFunction = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
 
+def side_table(frame: DataFrame) -> DataFrame:
+    """``measured`` for a table far smaller than the corpus: a file per core, and not one per shuffle partition."""
+    return measured(frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism))
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Whole texts, nulls as empty ones, in slices small enough to bound a task's working memory."""
     texts = texts.fill_null("")
@@ -38,10 +44,11 @@ def map_texts(column: str, function: Callable[[pa.Array], pa.Array], result_type
     return F.arrow_udf(over_texts, result_type)(F.col(column).cast("string"))
 
 
-def map_groups(frame: DataFrame, key: str, function: GroupFunction, schema: str) -> DataFrame:
+def map_groups(frame: DataFrame, key: str, function: GroupFunction, schema: str, tasks: int = 0) -> DataFrame:
     """Shuffle by an integer key, and call ``function`` with batches of whole groups and the offsets of the groups.
 
     The caller must bound the size of a group. Unlike ``applyInArrow``, a million small groups cost no million calls.
+    Spark sizes the tasks by the bytes shuffled; where those say nothing about the work, give a number of ``tasks``.
     """
 
     def call(pieces: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,4 +67,5 @@ def map_groups(frame: DataFrame, key: str, function: GroupFunction, schema: str)
         if unfinished:
             yield from call(unfinished)
 
-    return frame.repartition(key).sortWithinPartitions(key).mapInArrow(over_groups, schema)
+    dealt = frame.repartition(tasks, key) if tasks else frame.repartition(key)
+    return dealt.sortWithinPartitions(key).mapInArrow(over_groups, schema)

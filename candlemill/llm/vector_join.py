@@ -20,7 +20,7 @@ from candlemill.functions.sql import columns, derive
 from candlemill.llm.arrays import pack_bytes, pack_lists, unpack_bytes
 from candlemill.llm.classes import TALLY, classify_rows, distinct_nodes, tally
 from candlemill.llm.quantizer import Quantizer
-from candlemill.llm.tasks import map_groups
+from candlemill.llm.tasks import map_groups, side_table
 from candlemill.sinks.scratch import measured
 
 _USABLE = """exists(embedding, x -> x != 0)
@@ -100,7 +100,7 @@ class VectorJoin:
             )
         )
         placed = derive(
-            visits.join(measured(layout.where("home_blocks > 0")), "list"),
+            visits.join(side_table(layout.where("home_blocks > 0")), "list"),
             block="if(rank = 0, 0, home_blocks) + pmod(xxhash64(node), if(rank = 0, home_blocks, guest_blocks))",
         )
         paired = derive(placed, other="explode(sequence(0, home_blocks + if(rank = 0, guest_blocks, 0) - 1))")
