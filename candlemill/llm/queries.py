@@ -74,7 +74,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents to a token store, and read back each one's place, length and checksum."""
-    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, drops_white_space=True)
+    encoder = TextEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT, by_words=True)
     store = TokenStore.write(read_table(spark, sf_dir, "documents"), new_folder(spark, "tokens"), encoder)
     return store.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
 

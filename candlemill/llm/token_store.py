@@ -9,6 +9,7 @@ last, so a store without it is unfinished.
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 from typing import Literal, Self
@@ -22,11 +23,14 @@ from tokenizers import Tokenizer
 
 from candlemill.filesystem import without_wildcards
 from candlemill.functions.sql import columns, derive
-from candlemill.llm.arrays import offsets_from, pack_lists, unpack_lists
+from candlemill.llm.arrays import pack_lists, unpack_lists
 from candlemill.llm.tasks import text_slices
-from candlemill.llm.word_cache import WordCache
+from candlemill.llm.word_cache import WordCache, join_words
+
+# A plain word consists of Latin-1 letters, which may be followed by some of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = ".,:;!?\")#$%&*"
 
-_LINE_WORDS = 100
 _SLICE_BYTES = 8 << 20
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
@@ -36,40 +40,57 @@ _SHARDS = "shard int, first_token bigint, tokens bigint"
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library, and ends each with ``end_id``.
 
-    ``drops_white_space`` promises that the tokenizer cuts at white space and gives it no tokens. Each distinct word
-    is then encoded once only, which gives the same ids many times faster.
+    ``by_words`` promises that the tokenizer drops white space, keeps a run of letters together, and parts it from
+    the punctuation after it. Each distinct word is then encoded once only, which gives the same ids many times faster.
     """
 
-    def __init__(self, tokenizer_file: str, end_id: int, drops_white_space: bool = False) -> None:
+    def __init__(self, tokenizer_file: str, end_id: int, by_words: bool = False) -> None:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._by_words = drops_white_space
-        self._tokenizer: Tokenizer | None = None
-        self._words = WordCache(self._encode_words)
+        self._by_words = by_words
+        self._stems = WordCache(self._encode_stems)
+        self._others = WordCache(self._encode_whole)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a slice of texts."""
-        self._tokenizer = self._tokenizer or Tokenizer.from_str(self._definition)
-        if self._by_words:
-            words = pc.ascii_split_whitespace(texts)
-            encoded = self._words.encode(words.values, words.offsets.to_numpy())
-        else:
-            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            encoded = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-        ids, offsets = unpack_lists(encoded)
+        ids, offsets = unpack_lists(self._encode_by_words(texts) if self._by_words else self._encode_whole(texts))
         return pack_lists(np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets)))
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode lines of words, which costs the library least, and tell by each token's place whose it is."""
-        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        word_starts = offsets_from([len(word) + 1 for word in listed])
-        ids, token_starts = [], []
-        for first in range(0, len(listed), _LINE_WORDS):
-            line = self._tokenizer.encode(" ".join(listed[first : first + _LINE_WORDS]), add_special_tokens=False)
-            line_start = int(word_starts[first])
-            ids += line.ids
-            token_starts += [line_start + start for start, _ in line.offsets]
-        return pack_lists(np.array(ids, np.int32), np.searchsorted(token_starts, word_starts))
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._definition)
+
+    @cached_property
+    def _spellings(self) -> list[str]:
+        """What the tokenizer's normalizer and pre-tokenizer make of each Latin-1 character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        characters = (normalizer.normalize_str(chr(code)) if normalizer else chr(code) for code in range(256))
+        return ["".join(piece for piece, _ in splitter.pre_tokenize_str(character)) for character in characters]
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        """The letters of a plain word go straight to the tokenizer's model. All else takes its whole pipeline."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        words = coded.dictionary
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        stems = pc.if_else(plain, pc.ascii_rtrim(words, _MARKS), "")
+        if self._spellings[ord("A")] == self._spellings[ord("a")]:
+            stems = pc.ascii_lower(stems)
+        rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
+        ids = pc.binary_join_element_wise(self._stems.look_up(stems), self._others.look_up(rests), b"")
+        return join_words(ids.take(coded.indices), split.offsets.to_numpy())
+
+    def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
+        tokenize, spellings = self._tokenizer.model.tokenize, self._spellings
+        ids, offsets = [], [0]
+        for stem in stems.cast(pa.string()).to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(stem.translate(spellings))]
+            offsets.append(len(ids))
+        return pack_lists(np.array(ids, np.int32), np.array(offsets))
 
 
 @dataclass(frozen=True)
@@ -85,7 +106,7 @@ class ParquetLayout:
     def options(self) -> dict[str, str | int | bool]:
         """The settings of Spark's Parquet writer. Its second format version uses deltas where it has no dictionary."""
         return {
-            "compression": "zstd",
+            "compression": "snappy",
             "parquet.writer.version": {"dictionary": "v1", "delta": "v2"}[self.encoding],
             "parquet.enable.dictionary": self.encoding == "dictionary",
             "parquet.dictionary.page.size": 4 << 20,

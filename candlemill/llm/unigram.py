@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from candlemill.llm.arrays import changes, offsets_from, pack_bytes, pack_lists, portions, unpack_bytes
 from candlemill.llm.double_array import DoubleArray
 from candlemill.llm.tasks import SLICE_BYTES, map_texts
-from candlemill.llm.word_cache import WordCache
+from candlemill.llm.word_cache import WordCache, join_words
 
 # SentencePiece's conventions: its sign for a space, its text for an unknown piece, and how far that piece's score
 # lies below the least of all others.
@@ -104,7 +104,8 @@ class UnigramModel:
         begins = spaces & changes(spaces) & (not self.crosses_words)
         begins[offsets[:-1][filled]] = True
         starts = np.flatnonzero(begins)
-        return self._words.encode(pack_bytes(data, np.append(starts, len(data))), np.searchsorted(starts, offsets))
+        words = pack_bytes(data, np.append(starts, len(data)))
+        return join_words(self._words.look_up(words), np.searchsorted(starts, offsets))
 
     def decode_ids(self, lists: pa.ListArray) -> pa.Array:
         """Null lists and control ids give nothing, null or foreign ids the unknown text, and broken UTF-8 U+FFFD."""

@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 
 from candlemill.llm.arrays import pack_bytes, pack_lists, portions, unpack_bytes, unpack_lists
 
-_MAX_WORDS = 600_000
-_MAX_TOTAL_BYTES = 8 << 20
+_MAX_WORDS = 650_000
+_MAX_TOTAL_BYTES = 12 << 20
 _BYTES_AT_ONCE = 128 << 10
 
 
@@ -21,8 +21,8 @@ class WordCache:
         self._ids: dict[bytes, bytes] = {}
         self._total_bytes = 0
 
-    def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-        """The ids of the texts whose words lie between the offsets."""
+    def look_up(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each word, packed as 32-bit integers."""
         if len(self._ids) > _MAX_WORDS or self._total_bytes > _MAX_TOTAL_BYTES:
             self._ids, self._total_bytes = {}, 0
         coded = words.cast(pa.binary()).dictionary_encode()
@@ -35,5 +35,10 @@ class WordCache:
             known[missing[part]] = pack_bytes(ids.astype(np.int32), 4 * id_offsets).to_numpy(zero_copy_only=False)
         self._ids.update(zip(distinct[missing], known[missing], strict=True))
         self._total_bytes += new_words.nbytes
-        data, word_offsets = unpack_bytes(pa.array(known, pa.binary()).take(coded.indices))
-        return pack_lists(data.view(np.int32), word_offsets[offsets] // 4)
+        return pa.array(known, pa.binary()).take(coded.indices)
+
+
+def join_words(packed_ids: pa.BinaryArray, offsets: np.ndarray) -> pa.ListArray:
+    """The ids of the texts whose words lie between the offsets."""
+    data, word_offsets = unpack_bytes(packed_ids)
+    return pack_lists(data.view(np.int32), word_offsets[offsets] // 4)

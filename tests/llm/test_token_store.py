@@ -28,11 +28,12 @@ def local_encoder():
 
 
 def word_encoder():
-    return TextEncoder(tokenizer_file(WORD_TOKENIZER), end_id=2, drops_white_space=True)
+    return TextEncoder(tokenizer_file(WORD_TOKENIZER), end_id=2, by_words=True)
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("aΣ's \t\n\x0b\x1c\x85\xa0́İ1."), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text("aΣ's \t\n\x0b\x1c\x85\xa0́İ1.")
+    | st.text("aZßàíÉÿ .,!*\")"), min_size=1, max_size=4))
 def test_encoding_word_by_word_changes_no_id(tokenizer, local_encoder, texts):
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
     assert local_encoder.encode(pa.array(texts)).to_pylist() == expected
