@@ -114,7 +114,8 @@ def read_records(index: DataFrame, read_bytes: int = READ_BYTES) -> DataFrame:
             yield pa.RecordBatch.from_pylist(_read_stretch(entries[start:stop].to_pylist()), _RECORDS)
 
     stretched = derive(index.select(*_INDEX.names), stretch=f"xxhash64(package, offset DIV {read_bytes})")
-    return map_groups(stretched, "stretch", read, from_arrow_schema(_RECORDS).toDDL())
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return map_groups(stretched, "stretch", read, from_arrow_schema(_RECORDS).toDDL(), tasks)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
