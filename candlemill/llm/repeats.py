@@ -26,7 +26,7 @@ from candlemill.llm.tasks import DOCUMENT_KEY, DOCUMENT_KEY_TYPE, SLICE_BYTES, m
 from candlemill.sinks.scratch import measured
 
 MIN_BYTES = 400
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 256 << 10
 
 _RUNS = f"document {DOCUMENT_KEY_TYPE}, seed bigint, start bigint, windows bigint, anchors bigint, phases bigint"
 _PASSAGES = f"document {DOCUMENT_KEY_TYPE}, seed bigint, start bigint, phases bigint, parts bigint, content binary"
