@@ -31,8 +31,6 @@ from candlemill.llm.word_cache import WordCache, join_words
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _MARKS = ".,:;!?\")#$%&*"
 
-_SLICE_BYTES = 8 << 20
-
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, first_token bigint, tokens bigint"
 
@@ -48,8 +46,7 @@ class TextEncoder:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self._end_id = end_id
         self._by_words = by_words
-        self._stems = WordCache(self._encode_stems)
-        self._others = WordCache(self._encode_whole)
+        self._stems, self._others = WordCache(), WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of a slice of texts."""
@@ -81,7 +78,9 @@ class TextEncoder:
         if self._spellings[ord("A")] == self._spellings[ord("a")]:
             stems = pc.ascii_lower(stems)
         rests = pc.if_else(plain, pc.utf8_ltrim(words, _LETTERS), words)
-        ids = pc.binary_join_element_wise(self._stems.look_up(stems), self._others.look_up(rests), b"")
+        ids = pc.binary_join_element_wise(
+            self._stems.look_up(stems, self._encode_stems), self._others.look_up(rests, self._encode_whole), b""
+        )
         return join_words(ids.take(coded.indices), split.offsets.to_numpy())
 
     def _encode_stems(self, stems: pa.Array) -> pa.ListArray:
@@ -98,8 +97,8 @@ class ParquetLayout:
     """How ids are stored. A dictionary suits ids of any size; deltas need none, and so suit small row groups."""
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
-    shard_text_bytes: int = 64 << 20
-    row_group_bytes: int = 16 << 20
+    shard_text_bytes: int = 48 << 20
+    row_group_bytes: int = 4 << 20
     page_bytes: int = 256 << 10
     page_rows: int = 256
 
@@ -135,7 +134,7 @@ class TokenStore:
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             written = 0
             for batch in batches:
-                for texts in text_slices(batch["text"], _SLICE_BYTES):
+                for texts in text_slices(batch["text"]):
                     rows, batch = batch[: len(texts)], batch[len(texts) :]
                     ids = encoder.encode(texts)
                     offsets = written + ids.offsets.to_numpy().astype(np.int64)

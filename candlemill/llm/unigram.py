@@ -105,7 +105,7 @@ class UnigramModel:
         begins[offsets[:-1][filled]] = True
         starts = np.flatnonzero(begins)
         words = pack_bytes(data, np.append(starts, len(data)))
-        return join_words(self._words.look_up(words), np.searchsorted(starts, offsets))
+        return join_words(self._words.look_up(words, self._segment), np.searchsorted(starts, offsets))
 
     def decode_ids(self, lists: pa.ListArray) -> pa.Array:
         """Null lists and control ids give nothing, null or foreign ids the unknown text, and broken UTF-8 U+FFFD."""
@@ -118,7 +118,7 @@ class UnigramModel:
 
     @cached_property
     def _words(self) -> WordCache:
-        return WordCache(self._segment)
+        return WordCache()
 
     def _segment(self, words: pa.Array) -> pa.ListArray:
         data, offsets = unpack_bytes(words)

@@ -14,15 +14,17 @@ _BYTES_AT_ONCE = 128 << 10
 
 
 class WordCache:
-    """Remembers the token ids that ``encode`` gives an array of words. When it is full, it starts afresh."""
+    """Remembers the token ids of words. When it is full, it starts afresh.
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode = encode
+    It keeps no reference to its encoder. Such a cycle would outlive the task in Spark's reused Python workers.
+    """
+
+    def __init__(self) -> None:
         self._ids: dict[bytes, bytes] = {}
         self._total_bytes = 0
 
-    def look_up(self, words: pa.Array) -> pa.BinaryArray:
-        """The ids of each word, packed as 32-bit integers."""
+    def look_up(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.BinaryArray:
+        """The ids of each word, packed as 32-bit integers. Only new words are given to ``encode``."""
         if len(self._ids) > _MAX_WORDS or self._total_bytes > _MAX_TOTAL_BYTES:
             self._ids, self._total_bytes = {}, 0
         coded = words.cast(pa.binary()).dictionary_encode()
@@ -31,7 +33,7 @@ class WordCache:
         missing = np.flatnonzero(np.equal(known, None))
         new_words = coded.dictionary.take(missing)
         for part in portions(pc.binary_length(new_words).to_numpy(), _BYTES_AT_ONCE):
-            ids, id_offsets = unpack_lists(self._encode(new_words[part]))
+            ids, id_offsets = unpack_lists(encode(new_words[part]))
             known[missing[part]] = pack_bytes(ids.astype(np.int32), 4 * id_offsets).to_numpy(zero_copy_only=False)
         self._ids.update(zip(distinct[missing], known[missing], strict=True))
         self._total_bytes += new_words.nbytes
