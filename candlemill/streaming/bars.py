@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from candlemill.functions.prices import IS_CONTRADICTORY, null_cells
-from candlemill.functions.sql import columns
+from candlemill.functions.sql import columns, literals
 from candlemill.layout import INGEST_TYPES, OHLCV, VALUE_TYPES, conform
 from candlemill.operators import cleaning, stored
 from candlemill.operators.history import dated
@@ -119,7 +119,7 @@ class ProgressMonitor(FeedJob):
     """Keeps hourly figures of a running download. Rows that land twice count once.
 
     A few facts about every row are kept, ordered by hour. A repeat carries the hour of its original, so a portion
-    is checked against, and recounts, only the hours that it covers; the scan skips the files of all others.
+    is checked against, and recounts, only the hours that it touches, of which there are under 9,000 a year.
     """
 
     row_types = {
@@ -150,7 +150,8 @@ class ProgressMonitor(FeedJob):
             f"{null_cells(OHLCV)} > 0 AS is_incomplete",
             f"{IS_CONTRADICTORY} AS is_inconsistent",
         )
-        covered = F.col("hour").between(*rows.selectExpr("min(hour)", "max(hour)").first())
+        touched = [row.hour for row in rows.select("hour").dropna().distinct().collect()]
+        covered = F.expr(f"hour IN ({literals(touched) or 'NULL'})")
         facts = list(self.row_types)
         new = rows.distinct().join(self.received.read().where(covered), facts, "left_anti")
         self.received.append(new.sortWithinPartitions("hour"), label)

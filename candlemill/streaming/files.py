@@ -7,6 +7,7 @@ from candlemill.functions.text import decoded_path, file_name
 from candlemill.operators import crypto
 from candlemill.session import concurrently
 from candlemill.sinks.table import Table
+from candlemill.sources.folders import list_files
 from candlemill.sources.tables import SCHEMAS
 from candlemill.stamp import Stamp
 from candlemill.streaming.job import StreamJob
@@ -26,20 +27,36 @@ class CryptoStandardizer(StreamJob):
 
     def absorb(self, portion: DataFrame, label: str) -> None:
         inspected = crypto.inspect_files(portion)
-        failed = inspected.where("status != 'ok'").selectExpr("file_name", "status AS reason")
         concurrently(
             self.spark,
             lambda: self.bars.append(crypto.standard_rows(inspected, self.stamp), label),
-            lambda: self.failures.append(failed, label),
+            lambda: self.failures.append(self._failed(inspected), label),
         )
 
     def read(self) -> DataFrame:
         return self.bars.read()
 
+    def _failed(self, inspected: DataFrame) -> DataFrame:
+        return inspected.where("status != 'ok'").selectExpr("file_name", "status AS reason")
+
 
 class CryptoFolderStandardizer(CryptoStandardizer):
-    """The same for a folder in which the CSV exports themselves arrive."""
+    """The same for a folder in which the CSV exports themselves arrive.
+
+    Spark's file stream delivers no file that is empty or whose name starts with ``_`` or ``.``. Each micro-batch
+    looks for new ones of these, and records them as failed.
+    """
+
+    _landing = ""
 
     def arrivals(self, reader: DataStreamReader, landing: str) -> DataFrame:
+        self._landing = landing
         name = file_name(decoded_path("_metadata.file_path"))
         return reader.text(landing, wholetext=True).selectExpr(f"{name} AS file_name", "value AS file_text")
+
+    def _failed(self, inspected: DataFrame) -> DataFrame:
+        listed = list_files(inspected.sparkSession, self._landing, recursive=True)
+        named = listed.selectExpr(f"{file_name('file_path')} AS file_name", "'' AS file_text", "file_size")
+        passed_over = named.where("file_size = 0 OR left(file_name, 1) IN ('_', '.')")
+        new = passed_over.join(self.failures.read(), "file_name", "left_anti")
+        return super()._failed(inspected).union(super()._failed(crypto.inspect_files(new)))

@@ -9,6 +9,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from candlemill.sinks.table import Table
+
 # A backlog is worked off in micro-batches of bounded size, and no file is passed over for an old timestamp.
 _SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 1024**4, "maxFileAge": "36500d"}
 
@@ -16,9 +18,12 @@ _SOURCE_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 1024**4, "
 class StreamJob(ABC):
     """A job that turns the files arriving at any depth below a landing folder into tables below ``root``.
 
-    It can be stopped at any moment. A new instance on the same root carries on without loss or repeats.
+    It can be stopped at any moment. A new instance on the same root carries on without loss or repeats. A table
+    is compacted once it consists of more than ``max_runs`` runs, which bounds the folders that a micro-batch opens.
     """
 
+    max_runs = 32
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -40,7 +45,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.arrivals(self.spark.readStream.options(**_SOURCE_OPTIONS), landing)
-            .writeStream.foreachBatch(lambda portion, number: self.absorb(portion, f"batch{number}"))
+            .writeStream.foreachBatch(self._step)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()
@@ -49,3 +54,9 @@ class StreamJob(ABC):
     def catch_up(self, landing: str) -> None:
         """Process the files that have landed since the last time, and return."""
         self.start(landing).awaitTermination()
+
+    def _step(self, portion: DataFrame, number: int) -> None:
+        self.absorb(portion, f"batch{number}")
+        for table in vars(self).values():
+            if isinstance(table, Table) and len(table.runs.live()) > self.max_runs:
+                table.compact()

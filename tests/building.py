@@ -1,5 +1,7 @@
 """Building small inputs for tests."""
 
+import os
+import stat
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, time, timedelta
 from itertools import count
@@ -93,6 +95,11 @@ def write_texts(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def write_unreadable(path: Path) -> None:
+    """Create a file that is listed, but that no user can open."""
+    os.mknod(path, stat.S_IFSOCK)
+
+
 def read_texts(folder: str | Path) -> dict[str, str]:
     """All files below a folder by their relative paths."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

@@ -99,6 +99,21 @@ def test_exports_arriving_in_a_folder_are_read_once_each_by_its_own_header(spark
     job, name = CryptoFolderStandardizer(spark, root, STAMP), "historical_price_data_daily_{}_BTCUSD.csv"
     landing = tmp_path / "landing"
     job.catch_up(write_texts(landing, {name.format("a+b c"): "date,open,close\n2025-01-01,1,2\n", "x.csv": "?"}))
+    job.catch_up(write_texts(landing, {name.format("empty"): "", "_hidden.csv": "?"}))
     job.catch_up(write_texts(landing, {name.format("late"): "Close,Date\n3,2025-01-01\n"}))
     assert rows_of(job.read(), "exchange", "open", "close") == [("A+B C", 1.0, 2.0), ("Late", None, 3.0)]
-    assert rows_of(job.failures.read()) == [("x.csv", "bad_name")]
+    failures = [("_hidden.csv", "bad_name"), (name.format("empty"), "empty"), ("x.csv", "bad_name")]
+    assert rows_of(job.failures.read()) == failures
+
+
+def test_only_touched_hours_are_recounted_and_the_runs_to_read_stay_few(spark, root, deliver):
+    job = ProgressMonitor(spark, root)
+    job.max_runs = 2
+    hours = [datetime(2025, 5, 1 + number) for number in range(10)]
+    deliver(job, [bar("A", 0, fetched_at=hour) for hour in hours])
+    deliver(job, [bar("B", 0, fetched_at=hour) for hour in (hours[0], hours[-1])], seq=10)
+    assert spark.read.parquet(job.figures.runs.live()[-1].path("rows")).count() == 2
+    for seq in (20, 21):
+        deliver(job, [bar("C", 0, fetched_at=hours[0])], seq)
+        assert max(len(table.runs.live()) for table in (job.received, job.figures)) <= 2
+    assert [bars for _, bars in rows_of(job.read(), "hour_start", "bars")] == [4, *[1] * 8, 2]
