@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions.cells import position
 from candlemill.functions.prices import finite, has_any
-from candlemill.functions.sql import derive_once
+from candlemill.functions.sql import derive_once, literal
 from candlemill.layout import VALUE_HEADERS, VALUES
 
 
@@ -16,16 +16,21 @@ def requested_tickers(frames: DataFrame) -> DataFrame:
 def wide_to_long(frames: DataFrame) -> DataFrame:
     """One row per frame row and requested ticker, without the padding for days on which a ticker did not trade.
 
-    A ticker's cell positions are looked up once per frame. Nothing is shuffled.
+    Sorting the header puts each ticker's columns side by side, so all positions are found once per frame, and the
+    work grows with the number of cells. Nothing is shuffled.
     """
-    answered = "array_compact(array_intersect(requested, frame_columns.ticker))"
-    tickers = frames.selectExpr("frame_id", "frame_columns", "frame_rows", f"explode({answered}) AS symbol")
+    columns_by_ticker = """sort_array(concat(
+        transform(requested, ticker -> struct(ticker AS ticker, -1 AS at, string(NULL) AS field)),
+        transform(frame_columns, (named, at) -> struct(named.ticker AS ticker, at AS at, named.field AS field))))"""
+    header = derive_once(frames, header=columns_by_ticker)
+    firsts = "filter(sequence(0, size(header)), at -> NOT get(header, at).ticker <=> get(header, at - 1).ticker)"
+    bounded = derive_once(header, firsts=firsts)
+    numbered = bounded.selectExpr("*", "posexplode(array_remove(firsts, size(header))) AS (number, first)")
+    tickers = derive_once(numbered, own="slice(header, first + 1, firsts[number + 1] - first)")
     located = derive_once(
-        tickers,
-        **{
-            f"{name}_at": position("frame_columns", f"named_struct('ticker', symbol, 'field', '{field}')")
-            for name, field in VALUE_HEADERS.items()
-        },
+        tickers.where("own[0].at = -1"),
+        symbol="own[0].ticker",
+        **{f"{name}_at": f"get(own, {position('own.field', literal(VALUE_HEADERS[name]))}).at" for name in VALUES},
     )
     rows = located.selectExpr("*", "posexplode(frame_rows) AS (index, frame_row)").selectExpr(
         "frame_id",
