@@ -103,7 +103,7 @@ def _refine(points: DataFrame, centres: list[list[float]], clusters: int) -> lis
         spare = _farthest(points, means) if len(means) < clusters else []
         previous = centres if len(means) == len(centres) and not spare else None
         centres = means + spare
-    return centres
+    raise RuntimeError(f"the peer groups have not settled after {_MAX_STEPS} steps")
 
 
 def _farthest(points: DataFrame, centres: list[list[float]]) -> list[list[float]]:
