@@ -9,7 +9,8 @@ from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-_MAX_NAME_BYTES = 200
+# The longest name that common file systems accept.
+_MAX_NAME_BYTES = 255
 
 # Characters that some file system or Spark's path patterns misread, and first characters that hide a file from Spark.
 _UNSAFE = re.compile(r'[\x00-\x1f\\:*?"<>|\[\]{}]|^[._]')
@@ -45,16 +46,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(hadoop_path))
 
 
-def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) -> bool:
-    """Whether a file or folder stays below both limits. The listing stops as soon as one is reached."""
+def create_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that a folder exists."""
     system, hadoop_path = _locate(spark, path)
-    listing = system.listFiles(hadoop_path, True)
-    files = size = 0
-    while files < max_files and size < max_bytes:
-        if not listing.hasNext():
-            return True
-        files, size = files + 1, size + listing.next().getLen()
-    return False
+    system.mkdirs(hadoop_path)
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

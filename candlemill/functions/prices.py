@@ -7,14 +7,20 @@ from candlemill.layout import OHLC, PRICES
 
 HAS_OHLC = "(" + " AND ".join(f"{price} IS NOT NULL" for price in OHLC) + ")"
 
-# The ways in which the prices of a bar can contradict each other. Bars that lack one of the four are not judged.
-CONTRADICTIONS = {
-    "high_below_low": f"{HAS_OHLC} AND high < low",
-    "high_below_open": f"{HAS_OHLC} AND high < open",
-    "high_below_close": f"{HAS_OHLC} AND high < close",
-    "low_above_open": f"{HAS_OHLC} AND low > open",
-    "low_above_close": f"{HAS_OHLC} AND low > close",
-}
+
+def contradictions(bar: str = "") -> dict[str, str]:
+    """The ways in which the prices of a bar can contradict each other. Bars that lack one of the four are not judged.
+
+    ``bar`` is what precedes the column names, such as ``"row."`` inside a lambda.
+    """
+    judged = " AND ".join(f"{bar}{price} IS NOT NULL" for price in OHLC)
+    return {
+        **{f"high_below_{price}": f"{bar}high < {bar}{price} AND {judged}" for price in ("low", "open", "close")},
+        **{f"low_above_{price}": f"{bar}low > {bar}{price} AND {judged}" for price in ("open", "close")},
+    }
+
+
+CONTRADICTIONS = contradictions()
 
 IS_CONTRADICTORY = any_of(CONTRADICTIONS.values())
 

@@ -16,10 +16,14 @@ from candlemill.layout import UNIFIED_TYPES
 from candlemill.operators import crypto, enrichment, review, unification
 from candlemill.session import concurrently
 from candlemill.sinks.runs import Mode, Run, RunLog, publish
+from candlemill.sinks.scratch import measured
 from candlemill.sinks.table import Table
 from candlemill.sinks.text_files import write_text_files
+from candlemill.sources.folders import read_files
 from candlemill.stamp import Stamp
 
+_FAILURE_TYPES = dict.fromkeys(("origin", "stage", "reason"), "string")
+
 
 @dataclass(frozen=True)
 class Conversion:
@@ -51,6 +55,14 @@ def standardize_crypto(files: DataFrame, output_root: str, stamp: Stamp, trial:
     return Conversion(run, crypto.standard_rows(inspected, stamp), report, summary)
 
 
+def deliver_crypto(files: DataFrame, output_root: str, stamp: Stamp) -> DataFrame:
+    """Write the standard files under their short names, and return their lines as read back."""
+    run = RunLog(files.sparkSession, output_root).begin()
+    report = write_text_files(run, crypto.delivery_files(crypto.inspect_files(files), stamp))
+    run.commit()
+    return crypto.delivered_lines(report, read_files(run.spark, run.path("files"), "*", recursive=True))
+
+
 def unify_files(files: DataFrame, output_root: str, asset_type: str | None = None, append: bool = False) -> Conversion:
     """Write each file in the twenty columns. The run replaces all earlier output unless it is to ``append``."""
     inspected = unification.inspect_files(files, asset_type)
@@ -75,12 +87,13 @@ class UnifiedStore:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.table = Table(spark, f"{root}/bars", unification.STORE_TYPES, unification.STORE_KEY)
-        self.failures = Table(spark, f"{root}/failures", dict.fromkeys(("origin", "stage", "reason"), "string"))
+        self.failures = Table(spark, f"{root}/failures", _FAILURE_TYPES, ["origin"])
 
     def load_stocks(self, files: DataFrame, stamp: Stamp, tree: str = "", append: bool = False) -> None:
         """Enrich and load stock files. Enrichment tolerates an unreadable date, but the store does not."""
         inspected = derive(
             enrichment.inspect_files(enrichment.source_files(files, tree)),
+            asset_type="'stock'",
             origin="file_path",
             stage="IF(status = 'ok', 'unify', 'enrich')",
             status="IF(status = 'ok' AND has_bad_date, 'bad_date', status)",
@@ -89,7 +102,7 @@ class UnifiedStore:
 
     def load_crypto(self, files: DataFrame, stamp: Stamp, append: bool = False) -> None:
         """Standardize and load crypto exports."""
-        inspected = derive(crypto.inspect_files(files), origin="file_name", stage="'standardize'")
+        inspected = derive(crypto.inspect_files(files), asset_type="'crypto'", origin="file_name", stage="'standardize'")
         self._load(inspected, unification.from_standard_crypto(crypto.standard_rows(inspected, stamp)), append)
 
     def read(self) -> DataFrame:
@@ -97,11 +110,14 @@ class UnifiedStore:
         return self.table.read().select(*UNIFIED_TYPES)
 
     def _load(self, inspected: DataFrame, rows: DataFrame, append: bool) -> None:
-        """Replace the store's content, or append with each file taking the place of its own earlier rows."""
-        failed = derive_once(inspected, reason="status").where("reason != 'ok'").select(*self.failures.types)
-        write = self.table.upsert if append else self.table.replace
-        record = self.failures.append if append else self.failures.replace
-        concurrently(self.spark, lambda: write(rows), lambda: record(failed))
+        """Replace the store's content, or append with each file taking the place of its own earlier rows or failure."""
+        verdicts = measured(inspected.selectExpr("asset_type", "origin", "stage", "status AS reason"))
+        failed = verdicts.where("reason != 'ok'").drop("asset_type")
+
+        def write(table: Table, content: DataFrame) -> DataFrame:
+            return table.upsert(content, also_clear=verdicts) if append else table.replace(content)
+
+        concurrently(self.spark, lambda: write(self.table, rows), lambda: write(self.failures, failed))
 
 
 def review_files(files: DataFrame, export_root: str, as_of: date) -> DataFrame:
@@ -117,3 +133,22 @@ def report_on_reviews(reviews: DataFrame, output_root: str) -> DataFrame:
     """Write the report on a whole collection together with the list of files that could not be read."""
     errors = reviews.where("error IS NOT NULL").select("file_path", "ticker", "error")
     return publish(output_root, report=review.collection_report(reviews), errors=errors)[0]
+
+
+def audit_folder(files: DataFrame, report_root: str, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Read every file once, and write its full profile, the errors, the summary, the rankings and the column drift.
+
+    Returns the ranked profiles and the summary.
+    """
+    run = RunLog(files.sparkSession, report_root).begin()
+    audits = run.write("reviews", review.audit_files(review.open_files(files), as_of))
+    run.write_csv("reviews.csv", audits.drop("column_names", "missing_columns", "extra_columns"))
+    profiles, summary, *_ = run.write_all(
+        profiles=review.ranked_audits(audits),
+        report=review.collection_report(audits),
+        errors=audits.where("error IS NOT NULL").select("file_path", "ticker", "error"),
+        ranking=review.quality_ranking(audits),
+        columns=review.column_frequency(audits.where("error IS NULL")),
+    )
+    run.commit()
+    return profiles, summary

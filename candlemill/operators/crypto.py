@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from candlemill.functions.cells import position
+from candlemill.functions.cells import as_date, position
+from candlemill.functions.csv_lines import split_records
 from candlemill.functions.scores import percent
 from candlemill.functions.sql import columns, derive, derive_once
 from candlemill.functions.text import title_case
@@ -20,7 +21,7 @@ TRIAL_FILES = 5
 
 _ORIGIN = ("symbol", "exchange", "trading_pair", "data_source", "download_date")
 STANDARD_TYPES = {name: UNIFIED_TYPES[name] for name in ("date", *OHLCV, *_ORIGIN)}
-_LAYOUT = price_files.TargetLayout(STANDARD_TYPES, per_file=_ORIGIN)
+_LAYOUT = price_files.TargetLayout(STANDARD_TYPES, _ORIGIN, headers={name: name.title() for name in STANDARD_TYPES})
 
 _FINDINGS = ("file_name", "status", "exchange_code", "trading_pair", "symbol", "volume_column", "data_rows")
 
@@ -52,6 +53,7 @@ def inspect_files(files: DataFrame) -> DataFrame:
         price_files.locate(chosen, ("date", *OHLC), volume_at=position("header", "volume_column")),
         data_source="concat(exchange, ' Exchange')",
         status=f"""CASE WHEN trading_pair IS NULL THEN 'bad_name'
+                        WHEN read_error IS NOT NULL THEN 'unreadable'
                         WHEN data_rows = 0 THEN 'empty'
                         WHEN {price_files.HAS_BAD_DATE} THEN 'bad_date'
                         ELSE 'ok' END""",
@@ -67,11 +69,44 @@ def standard_files(inspected: DataFrame, stamp: Stamp) -> DataFrame:
     """One row per export with its verdict and its standard text. The name holds the pair, so no two can clash."""
     return _LAYOUT.with_text(inspected.withColumns(stamp.columns())).selectExpr(
         *_FINDINGS,
+        "read_error",
         "IF(status = 'ok', concat(trading_pair, '_', exchange_code, '.csv'), NULL) AS output_file",
         "output_text",
     )
 
 
+def delivery_files(inspected: DataFrame, stamp: Stamp) -> DataFrame:
+    """The same texts under the short name ``<coin>_<exchange>.csv``, or with the pair added where that would clash.
+
+    Exchanges have no underscore in their names, so the longer form cannot be another file's short name.
+    """
+    texts = _LAYOUT.with_text(inspected.withColumns(stamp.columns()))
+    named = derive(texts, stem="IF(status = 'ok', concat(symbol, '_', exchange_code), NULL)")
+    clashes = "count(stem) OVER (PARTITION BY status, coalesce(stem, file_name)) > 1"
+    return named.select(
+        *_FINDINGS,
+        "read_error",
+        "row_order",
+        "output_text",
+        *columns(output_file=f"concat(stem, IF({clashes}, concat('_', trading_pair), ''), '.csv')"),
+    )
+
+
+def delivered_lines(report: DataFrame, written: DataFrame) -> DataFrame:
+    """The data lines of the ``written`` files, each with its header and with the input row that it came from."""
+    texts = written.selectExpr("file_path AS output_file", "file_text").join(report, "output_file")
+    split = derive_once(texts, lines=split_records("file_text"))
+    return split.selectExpr("*", "posexplode(slice(lines, 2, size(lines))) AS (index, csv_line)").selectExpr(
+        "file_name",
+        "row_order[index] AS row_no",
+        "output_file AS output_name",
+        "lines[0] AS header_line",
+        "index + 1L AS line_no",
+        f"IF(startswith(lines[0], 'Date,'), {as_date('csv_line')}, NULL) AS date",
+        "csv_line",
+    )
+
+
 def audit(inspected: DataFrame) -> DataFrame:
     """What each export's name means, and whether a name made of coin and exchange alone would be ambiguous.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from candlemill.functions import cells
-from candlemill.functions.csv_lines import csv_line, newest_first_text, quoted_if_needed
+from candlemill.functions.csv_lines import csv_line, quoted_if_needed
 from candlemill.functions.sql import derive, derive_once
 from candlemill.layout import VALUES
 
@@ -22,7 +22,12 @@ HAS_BAD_DATE = f"exists(rows, cells -> {cells.as_date(_DATE_CELL)} IS NULL AND {
 
 
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by ``header_line``, the ``header`` names, the data ``lines`` and their number."""
+    """Replace ``file_text`` by ``header_line``, the ``header`` names, the data ``lines`` and their number.
+
+    Files from a table, unlike those from a folder, come without a ``read_error``, and get a null one.
+    """
+    if "read_error" not in files.columns:
+        files = derive(files, read_error="string(NULL)")
     split = derive_once(files, all_lines=cells.split_lines("file_text")).drop("file_text")
     return derive(
         split,
@@ -69,11 +74,13 @@ class TargetLayout:
         types: The columns in order, the date first. Each is read from the cell at ``<name>_at`` if not ``per_file``.
         per_file: Columns that the file itself has, and passes on to all of its rows.
         defaults: For some text columns, the column of the file that stands in for a null cell.
+        headers: How files spell the columns. If given, a file also leaves out the columns that its input lacks.
     """
 
     types: Mapping[str, str]
     per_file: Collection[str]
     defaults: Mapping[str, str] = field(default_factory=dict)
+    headers: Mapping[str, str] | None = None
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The converted rows, each behind its ``file_name``.
@@ -88,12 +95,25 @@ class TargetLayout:
         return typed.select("file_name", *self.types)
 
     def with_text(self, files: DataFrame) -> DataFrame:
-        """Add the same rows as one CSV ``output_text`` per file, newest first; it is null for a failed file."""
+        """Add the same rows as one CSV ``output_text`` per file, newest first; it is null for a failed file.
+
+        ``row_order`` gives the number of the input row on each line.
+        """
         spelled = derive_once(files, **{f"{name}_text": csv_line([(name, self.types[name])]) for name in self.per_file})
-        line = f"concat_ws(',', {', '.join(map(self._text, self.types))})"
-        ranked = "struct(substring_index(line, ',', 1), -index, line AS line)"
+        line = self._joined({name: self._text(name) for name in self.types})
+        header = self._joined({name: f"'{(self.headers or {}).get(name, name)}'" for name in self.types})
+        ranked = "struct(IF(date_at < 0, '', substring_index(line, ',', 1)), -index AS rank, line AS line)"
         entries = f"transform(transform(rows, cells -> {line}), (line, index) -> {ranked})"
-        return derive(spelled, output_text=f"IF(status = 'ok', {newest_first_text(self.types, entries)}, NULL)")
+        return derive(
+            derive(spelled, ordered=f"IF(status = 'ok', sort_array({entries}, false), NULL)"),
+            output_text=rf"concat({header}, '\n', array_join(ordered.line, '\n'), '\n')",
+            row_order="transform(ordered.rank, rank -> 1L - rank)",
+        )
+
+    def _joined(self, texts: Mapping[str, str]) -> str:
+        optional = self.types.keys() - self.per_file if self.headers else ()
+        shown = (f"IF({name}_at < 0, NULL, {text})" if name in optional else text for name, text in texts.items())
+        return f"concat_ws(',', {', '.join(shown)})"
 
     def _value(self, name: str) -> str:
         value = cells.READERS[self.types[name]](f"get(cells, {name}_at)")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.functions import scores
 from candlemill.functions.prices import FINITE_PRICES, differs
-from candlemill.functions.sql import columns, derive, derive_once
-from candlemill.layout import INGEST_TYPES, OHLCV, VALUES, conform
-from candlemill.operators import price_files
+from candlemill.functions.sql import columns, derive
+from candlemill.layout import OHLCV, VALUES, conform
 from candlemill.operators.cleaning import daily_bars, first_per_day
 from candlemill.operators.history import dated, earliest_dates
 from candlemill.sinks.scratch import measured
@@ -26,14 +25,6 @@ def from_ingested(bars: DataFrame) -> DataFrame:
     return conform(derive(bars, line_no=line_no, bar_date="date"), STORED_TYPES)
 
 
-def from_files(files: DataFrame) -> DataFrame:
-    """The lines of CSV files in the twenty columns, one file per source and symbol, as the export writes them."""
-    read = {name: INGEST_TYPES[name] for name in (*DAY, *VALUES, "download_date")}
-    located = price_files.locate(price_files.split_files(files), read)
-    rows = derive_once(price_files.data_rows(located, "data_rows > 0"), **price_files.typed_cells(read))
-    return conform(derive(rows.dropna(subset=DAY), line_no="row_no", bar_date="date"), STORED_TYPES)
-
-
 def histories(stored: DataFrame) -> DataFrame:
     """One row per source and symbol, with its number of rows and its first and last date."""
     return stored.groupBy(*HISTORY).agg(*columns(**HISTORY_TOTALS))

@@ -82,7 +82,8 @@ def inspect_files(files: DataFrame, asset_type: str | None = None) -> DataFrame:
         **{f"{name}_at": f"IF(asset_type = 'crypto', {name}_at, -1)" for name in CRYPTO_ONLY},
         data_source_at="IF(asset_type = 'stock' AND data_source_at < 0, source_at, data_source_at)",
         default_source=f"IF(asset_type = 'stock' AND data_source_at < 0 AND source_at < 0, '{UNKNOWN_SOURCE}', NULL)",
-        status=f"""CASE WHEN data_rows = 0 THEN 'empty'
+        status=f"""CASE WHEN read_error IS NOT NULL THEN 'unreadable'
+                        WHEN data_rows = 0 THEN 'empty'
                         WHEN {price_files.HAS_BAD_DATE} THEN 'bad_date'
                         ELSE 'ok' END""",
     )
@@ -99,6 +100,7 @@ def unified_files(inspected: DataFrame) -> DataFrame:
         "file_name",
         "asset_type",
         "status",
+        "read_error",
         "data_rows",
         r"IF(status = 'ok', regexp_replace(file_name, r'[^/]+\z', 'unified_$0'), NULL) AS output_file",
         "output_text",

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlemill.jobs.feed import clean_feed, merge_answers
 from candlemill.layout import VALUES
-from candlemill.operators import cleaning, history, wide_frames
+from candlemill.operators import cleaning, history, series, wide_frames
+from candlemill.sinks.runs import publish
 from candlemill.sinks.scratch import new_folder
 from candlemill.sources.tables import Tables
 
@@ -50,7 +51,7 @@ def cleaning_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_to_long(spark: SparkSession, folder: str) -> DataFrame:
     """The wide multi-ticker answers as one row per ticker and day."""
-    return wide_frames.wide_to_long(Tables(spark, folder).packed("bulk_frames"))
+    return wide_frames.wide_to_long(Tables(spark, folder).read("bulk_frames"))
 
 
 def history_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,3 +69,14 @@ def longest_history(spark: SparkSession, folder: str) -> DataFrame:
     fallback = Tables(spark, folder).read("fallback_bars")
     choices, _ = merge_answers(_feed(spark, folder), fallback, new_folder(spark, "longest"))
     return choices
+
+
+def bars_resample(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned bars rolled up into weeks, months and years."""
+    return series.resample(cleaning.clean_bars(_feed(spark, folder)))
+
+
+def backtest_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Write adjusted prices with total return, moving averages, rolling volatility and drawdown."""
+    adjusted = series.backtest_series(cleaning.daily_bars(_feed(spark, folder)))
+    return publish(new_folder(spark, "backtest"), series=adjusted)[0]

@@ -126,3 +126,21 @@ SELECT symbol, CASE WHEN coalesce(a.n, 0) < 100 AND b.n > coalesce(a.n, 0) THEN
     CASE chosen WHEN 'feed' THEN a.lo ELSE b.lo END AS first_date,
     CASE chosen WHEN 'feed' THEN a.hi ELSE b.hi END AS last_date
 FROM a FULL JOIN b USING (symbol)"""
+
+BARS_RESAMPLE = f"""
+SELECT symbol, period, date_trunc(period, date)::DATE AS period_start, min(date) AS first_date, max(date) AS last_date,
+    count(*) AS trading_days, any_value(open ORDER BY date) AS open, max(high) AS high, min(low) AS low,
+    any_value(close ORDER BY date DESC) AS close, any_value(adj_close ORDER BY date DESC) AS adj_close,
+    try_cast(sum(volume) AS BIGINT) AS volume
+FROM ({BARS_CLEAN}), (VALUES ('week'), ('month'), ('year')) AS periods(period) GROUP BY ALL"""
+
+BACKTEST_SERIES = f"""
+SELECT symbol, date, open * adj_close / close AS adj_open, high * adj_close / close AS adj_high,
+    low * adj_close / close AS adj_low, adj_close, total_return,
+    CASE WHEN count(*) OVER last_50 = 50 THEN avg(adj_close) OVER last_50 END AS average_50,
+    CASE WHEN count(*) OVER last_200 = 200 THEN avg(adj_close) OVER last_200 END AS average_200,
+    CASE WHEN count(total_return) OVER last_20 = 20 THEN stddev_samp(total_return) OVER last_20 END AS volatility_20,
+    adj_close / max(adj_close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS drawdown
+FROM (SELECT *, adj_close / lag(adj_close) OVER (PARTITION BY symbol ORDER BY date) - 1 AS total_return
+      FROM ({DAILY_BARS}) WHERE close > 0 AND adj_close > 0)
+WINDOW {", ".join(f"last_{n} AS (PARTITION BY symbol ORDER BY date ROWS {n - 1} PRECEDING)" for n in (20, 50, 200))}"""

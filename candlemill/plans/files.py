@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs.files import UnifiedStore, enrich_files, standardize_crypto, unify_files
+from candlemill.jobs.files import UnifiedStore, deliver_crypto, enrich_files, standardize_crypto, unify_files
 from candlemill.operators import crypto, enrichment, unification
 from candlemill.plans.snapshot import STAMP, STOCK_TREE
 from candlemill.sinks.scratch import new_folder
@@ -10,20 +10,20 @@ from candlemill.sources.tables import Tables
 
 
 def _stock_files(spark: SparkSession, folder: str) -> DataFrame:
-    return enrichment.source_files(Tables(spark, folder).packed("stock_files"), STOCK_TREE)
+    return enrichment.source_files(Tables(spark, folder).read("stock_files"), STOCK_TREE)
 
 
 def _crypto_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return crypto.inspect_files(Tables(spark, folder).packed("crypto_files"))
+    return crypto.inspect_files(Tables(spark, folder).read("crypto_files"))
 
 
 def _staged_files(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).packed("staged_files")
+    return Tables(spark, folder).read("staged_files")
 
 
 def stock_files_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stock files anew with symbol, source, date range and completeness, and give their rows."""
-    files = Tables(spark, folder).packed("stock_files")
+    files = Tables(spark, folder).read("stock_files")
     return enrich_files(files, new_folder(spark, "enriched"), STAMP, STOCK_TREE).rows.drop("row_no")
 
 
@@ -56,10 +56,15 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def crypto_standardize(spark: SparkSession, folder: str) -> DataFrame:
     """Write the crypto exports in the standard layout, and give their rows."""
-    files = Tables(spark, folder).packed("crypto_files")
+    files = Tables(spark, folder).read("crypto_files")
     return standardize_crypto(files, new_folder(spark, "crypto"), STAMP).rows.drop("file_name")
 
 
+def crypto_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the standardized exports under their short names, and give the lines as read from those files."""
+    return deliver_crypto(Tables(spark, folder).read("crypto_files"), new_folder(spark, "crypto-delivery"), STAMP)
+
+
 def crypto_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What each export's name means, which volume it gives, and why it fails if it does."""
     return crypto.audit(_crypto_exports(spark, folder))
@@ -99,6 +104,6 @@ def unified_store_build(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stock files into a new unified store, append the crypto exports, and give the store's rows."""
     tables = Tables(spark, folder)
     store = UnifiedStore(spark, new_folder(spark, "unified-store"))
-    store.load_stocks(tables.packed("stock_files"), STAMP, STOCK_TREE)
-    store.load_crypto(tables.packed("crypto_files"), STAMP, append=True)
+    store.load_stocks(tables.read("stock_files"), STAMP, STOCK_TREE)
+    store.load_crypto(tables.read("crypto_files"), STAMP, append=True)
     return store.read()

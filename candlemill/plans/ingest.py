@@ -7,16 +7,17 @@ from candlemill.jobs.configured import ingest_configs
 from candlemill.jobs.export import export_for_database, read_export
 from candlemill.jobs.ingest import IngestOptions, import_histories, ingest_discovered, ingest_sources, ingest_symbols
 from candlemill.jobs.symbols import TARGET_COLUMNS, load_symbols
+from candlemill.jobs.tree import import_tree
 from candlemill.jobs.universe import ingest_universe
-from candlemill.layout import VALUES
+from candlemill.layout import VALUES, empty
 from candlemill.operators import cleaning, ingest, registry, stored, symbols
-from candlemill.plans.snapshot import AS_OF, RAW_LIST_FOLDER, STAMP
+from candlemill.plans.snapshot import AS_OF, RAW_LIST_FOLDER, STAMP, STOCK_TREE
 from candlemill.session import concurrently
 from candlemill.sinks.bar_store import BarStore
 from candlemill.sinks.runs import publish
-from candlemill.sinks.scratch import checkpoint, new_folder
+from candlemill.sinks.scratch import checkpoint, measured, new_folder
 from candlemill.sources.lists import SymbolLists
-from candlemill.sources.tables import Tables
+from candlemill.sources.tables import SCHEMAS, Tables
 
 TRIAL_SYMBOLS = 5
 
@@ -85,7 +86,7 @@ def ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_bulk_with_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the wide answers, retry their failures from single-symbol histories, and say which attempt succeeded."""
     tables = Tables(spark, folder)
-    outcomes = ingest_frames(tables.packed("bulk_frames"), tables.read("feed_bars"), new_folder(spark, "bulk"), STAMP)
+    outcomes = ingest_frames(tables.read("bulk_frames"), tables.read("feed_bars"), new_folder(spark, "bulk"), STAMP)
     return outcomes.select("frame_id", "symbol", "outcome", *_SAVED)
 
 
@@ -106,8 +107,9 @@ def limit_per_source(spark: SparkSession, folder: str) -> DataFrame:
 def database_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the bars that an ingest adds as bulk-load files, and give the lines as read from those files."""
     tables = Tables(spark, folder)
-    pending = symbols.pending_symbols(_listed(tables), _saved(tables))
-    bars = ingest.saved_layout(cleaning.clean_bars(tables.read("feed_bars")).join(pending, "symbol"), STAMP)
+    pending = measured(symbols.pending_symbols(_listed(tables), _saved(tables)))
+    days = cleaning.feed_days(tables.read("feed_bars")).join(pending, "symbol", "left_semi")
+    bars = ingest.saved_layout(cleaning.accepted(cleaning.judge(days)).join(pending, "symbol"), STAMP)
     run, _ = export_for_database(bars, new_folder(spark, "export"))
     return read_export(run)
 
@@ -126,3 +128,9 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     saved = _saved(tables)
     listed = checkpoint(_listed(tables).join(_verdicts(tables), "symbol"))
     return ingest.run_summary(_sources(tables), listed, saved, symbols.pending_symbols(listed, saved))
+
+
+def csv_tree_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the tree of stock files into a new store, and account for every file and line."""
+    store, no_sources = BarStore(spark, new_folder(spark, "import")), empty(spark, SCHEMAS["source_registry"])
+    return import_tree(Tables(spark, folder).read("stock_files"), store, no_sources, STOCK_TREE)

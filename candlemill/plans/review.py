@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs.files import report_on_reviews, review_files
+from candlemill.jobs.files import audit_folder, report_on_reviews, review_files
 from candlemill.operators import review
 from candlemill.plans.snapshot import AS_OF
 from candlemill.sinks.scratch import checkpoint, new_folder
@@ -12,7 +12,7 @@ _IS_CSV = "endswith(file_path, '.csv')"
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables(spark, folder).packed("stock_files").where(_IS_CSV)
+    return Tables(spark, folder).read("stock_files").where(_IS_CSV)
 
 
 def _opened(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,3 +53,8 @@ def column_audit(spark: SparkSession, folder: str) -> DataFrame:
 def column_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Schema drift: how many files have, and lack, each column."""
     return review.column_frequency(column_audit(spark, folder))
+
+
+def folder_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The full, ranked profile of every file; errors, summary, rankings and column drift are written next to it."""
+    return audit_folder(_files(spark, folder), new_folder(spark, "audit"), AS_OF)[0]

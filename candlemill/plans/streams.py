@@ -39,4 +39,4 @@ def stream_feed_progress(spark: SparkSession, folder: str) -> DataFrame:
 def stream_crypto_files(spark: SparkSession, folder: str) -> DataFrame:
     """The standardized rows of the crypto exports, each file processed once as it arrives."""
     job = CryptoStandardizer(spark, new_folder(spark, "stream-crypto"), STAMP)
-    return replay(job, Tables(spark, folder).packed("crypto_files"))
+    return replay(job, Tables(spark, folder).read("crypto_files"))

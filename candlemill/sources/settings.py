@@ -31,6 +31,14 @@ SAMPLE_SETTINGS = {
     },
 }
 
+# The keys that pace a download: the field that each sets, its types and its least value.
+_PACING_KEYS = {
+    "chunk_size": ("chunk_size", (int,), 1),
+    "max_retries": ("max_retries", (int,), 0),
+    "sleep_between_chunks": ("chunk_pause_seconds", (int, float), 0),
+    "initial_backoff": ("retry_pause_seconds", (int, float), 0),
+}
+
 
 class SettingsError(ValueError):
     """The settings cannot be used; the message says why."""
@@ -115,6 +123,19 @@ def parse_settings(text: str) -> RunSettings:
     )
 
 
+def parse_pacing(text: str) -> dict[str, int | float]:
+    """What valid settings say about a download, by the names of ``Pacing``. A date range is refused."""
+    if parse_settings(text).end_date is not None:
+        raise SettingsError("a download fetches whole histories; give end_date to the ingest instead")
+    document = json.loads(text)
+    given = {key: document[key] for key in _PACING_KEYS if document.get(key) is not None}
+    for key, value in given.items():
+        _, kinds, least = _PACING_KEYS[key]
+        if type(value) not in kinds or value < least:
+            raise SettingsError(f"{key} must be a number of at least {least}, not {value!r}")
+    return {_PACING_KEYS[key][0]: value for key, value in given.items()}
+
+
 def _source(name: str, entry: Any) -> SourceSettings:
     if not isinstance(entry, dict):
         raise SettingsError(f"source {name!r} is not a JSON object")

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill import filesystem
 from candlemill.layout import VALUE_TYPES, ddl
 from candlemill.sources.lists import SymbolLists
 
@@ -53,8 +52,6 @@ SCHEMAS = {
     "staged_files": "file_name string, file_text string",
 }
 
-_SPLIT_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -67,17 +64,6 @@ class Tables:
         """One of the tables in ``SCHEMAS``."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def packed(self, name: str) -> DataFrame:
-        """A table whose rows each hold a whole file or frame, and so cost far more to process than to read.
-
-        If it is too small to give every core a split, its rows are dealt out by their key first.
-        """
-        table = self.read(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if filesystem.is_small(self.spark, self._path(name), cores, cores * _SPLIT_BYTES):
-            return table.repartition(cores, table.columns[0])
-        return table
-
     def lists(self) -> SymbolLists:
         """The symbol lists."""
         return SymbolLists(self.read("list_files"), self.read("list_lines"))

@@ -40,6 +40,8 @@ def like_a_cluster(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The folder of the medium-sized sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -1,12 +1,16 @@
 """What the jobs over price files write. Damaged files are made up for the tests."""
 
 import csv
+import statistics
+from pathlib import Path
 
 import pytest
 
 from candlemill.jobs.files import (
     UnifiedStore,
+    audit_folder,
     current_files,
+    deliver_crypto,
     enrich_files,
     review_files,
     standardize_crypto,
@@ -16,7 +20,7 @@ from candlemill.layout import UNIFIED_TYPES
 from candlemill.operators import unification
 from candlemill.sources.folders import read_files
 from candlemill.stamp import Stamp
-from tests.building import STAMP, day, read_texts, text_files
+from tests.building import STAMP, day, read_texts, text_files, write_texts, write_unreadable
 from tests.comparing import assert_same_rows, rows_of
 
 STOCK = 'Note,Date,Open,High,Low,Close,Volume\r\n"a, b",2025-01-02,1,2,1,2,5\r\n,2025-01-01,1,2,1,NA,junk\r\n'
@@ -61,10 +65,10 @@ def test_two_pairs_of_one_coin_get_their_own_files_newest_first(spark, tmp_path)
     assert sorted(written) == ["BTCEUR_gate.io.csv", "BTCUSD_gate.io.csv"]
     origin = "BTC,Gate.Io,BTCUSD,Gate.Io Exchange,2025-06-01"
     assert written["BTCUSD_gate.io.csv"].splitlines() == [
-        "date,open,high,low,close,volume,symbol,exchange,trading_pair,data_source,download_date",
-        f"2025-01-02,,,,2.0E-9,5,{origin}",
-        f"2025-01-01,,,,1.5,3,{origin}",
-        f",,,,9,9,{origin}",
+        "Date,Close,Volume,Symbol,Exchange,Trading_Pair,Data_Source,Download_Date",
+        f"2025-01-02,2.0E-9,5,{origin}",
+        f"2025-01-01,1.5,3,{origin}",
+        f",9,9,{origin}",
     ]
     assert rows_of(done.summary) == [(5, 2, 3, 1, 1, 1, 40.0, 6, 1, 1)]
 
@@ -123,3 +127,56 @@ def test_the_review_exports_a_row_for_every_file(spark, tmp_path):
         "OLD": ("", "50.5", "false"),
         "bad": ("No valid data rows found", "0.0", ""),
     }
+
+
+def test_a_file_that_fails_and_is_repaired_leaves_one_copy_and_no_failure(spark, tmp_path):
+    store, states = UnifiedStore(spark, str(tmp_path)), []
+    for text in (COIN, "", "", COIN):
+        store.load_crypto(text_files(spark, {export_name("alpha", "BTCUSD"): text}), STAMP, append=True)
+        states.append((store.read().count(), store.failures.read().count()))
+    assert states == [(3, 0), (0, 1), (0, 1), (3, 0)]
+
+
+def test_every_file_is_converted_or_reported_and_every_reported_name_exists(spark, tmp_path):
+    sound = ["_B.csv", "_old/C.csv", "NYSE:B.csv", "a[1].csv", "n" * 206 + ".csv", "n" * 250 + ".csv"]
+    folder = write_texts(tmp_path / "in", {**dict.fromkeys(sound, STOCK), "empty.csv": ""})
+    write_unreadable(Path(folder, "broken.csv"))
+    done = unify_files(read_files(spark, folder, recursive=True), str(tmp_path / "out"))
+    expected = {**dict.fromkeys(sound, "ok"), "empty.csv": "empty", "broken.csv": "unreadable"}
+    assert dict(rows_of(done.report, "file_name", "status")) == expected
+    current = rows_of(current_files(spark, str(tmp_path / "out")))
+    assert [Path(run, name).is_file() for name, run in current] == [True] * len(sound)
+
+
+def test_delivered_files_have_short_names_unless_these_clash(spark, tmp_path):
+    files = {export_name("x", "BTCUSD"): COIN, export_name("x", "BTCEUR"): "close\n2\n7\n", "notes.csv": COIN}
+    files[export_name("a,b", "ETHUSD")] = "Date,Open\n2025-01-01,junk\n"
+    lines = deliver_crypto(text_files(spark, files), str(tmp_path), STAMP)
+    assert rows_of(lines, "output_name", "line_no", "row_no", "date") == [
+        ("BTC_x_BTCEUR.csv", 1, 1, None),
+        ("BTC_x_BTCEUR.csv", 2, 2, None),
+        ("BTC_x_BTCUSD.csv", 1, 3, day(1)),
+        ("BTC_x_BTCUSD.csv", 2, 1, day(0)),
+        ("BTC_x_BTCUSD.csv", 3, 2, None),
+        ("ETH_a,b.csv", 1, 1, day(0)),
+    ]
+    assert rows_of(lines.where("output_name LIKE 'ETH%'"), "header_line", "csv_line") == [
+        (
+            "Date,Open,Symbol,Exchange,Trading_Pair,Data_Source,Download_Date",
+            '2025-01-01,,ETH,"A,B",ETHUSD,"A,B Exchange",2025-06-01',
+        )
+    ]
+
+
+def test_the_audit_gives_hand_computed_measures_and_ranks(spark, tmp_path):
+    lines = ["2025-01-04,1,9,1,6,0", "2025-01-01,5,4,3,2,10", "2025-01-02,1,9,1,,0", "2025-01-03,1,9,1,4,30", "?,1"]
+    files = {"A.csv": "\n".join(["Date,Open,High,Low,Close,Volume", *lines]), "B.csv": STOCK, "bad.csv": ""}
+    profiles, summary = audit_folder(text_files(spark, files), str(tmp_path), day(31))
+    prices, returns = (4.0, 2.0, 4.0), (statistics.stdev([1, 0.5]), 0.5, 1.0)
+    volumes, contradictions = (0.0, 30.0, 10.0, 5.0, 2), (0, 1, 0, 0, 1)
+    assert_same_rows(
+        rows_of(profiles.where("ticker = 'A'")),
+        [("A.csv", "A", 4, 32.0, 1, ["Adj Close"], [], *prices, *returns, *volumes, *contradictions)],
+    )
+    assert rows_of(profiles.where("quality_rank = 2"), "extra_columns", "std_price") == [(["Note"], None)]
+    assert rows_of(summary, "total_files", "error_files") == [(3, 1)]

@@ -9,8 +9,9 @@ import pytest
 from candlemill.jobs.bulk import ingest_frames
 from candlemill.jobs.configured import ingest_config, ingest_configs
 from candlemill.jobs.export import export_for_database
-from candlemill.jobs.ingest import IngestOptions, import_histories, ingest_sources
+from candlemill.jobs.ingest import IngestOptions, ingest_sources
 from candlemill.jobs.symbols import load_symbols, unify_lists
+from candlemill.jobs.tree import import_tree
 from candlemill.jobs.universe import ingest_universe
 from candlemill.layout import INGEST_TYPES
 from candlemill.operators import stored
@@ -195,5 +196,5 @@ def test_exported_files_import_as_the_same_bars_and_only_once(spark, inputs, tmp
     run, _ = export_for_database(bars, str(tmp_path / "export"))
     copy = BarStore(spark, str(tmp_path / "copy"))
     for _ in range(2):
-        import_histories(copy, stored.from_files(read_files(spark, run.path("files"), recursive=True)), inputs[0])
+        import_tree(read_files(spark, run.path("files"), recursive=True), copy, inputs[0])
     assert rows_of(stored.from_ingested(copy.read())) == rows_of(stored.from_ingested(bars))

@@ -7,7 +7,7 @@ import pytest
 
 from candlemill.operators import registry
 from candlemill.plans import sources
-from candlemill.sources.settings import SAMPLE_SETTINGS, Overrides, SettingsError, parse_settings
+from candlemill.sources.settings import SAMPLE_SETTINGS, Overrides, SettingsError, parse_pacing, parse_settings
 from tests.building import symbol_lists, table
 from tests.comparing import rows_of
 
@@ -81,3 +81,11 @@ def test_sources_run_in_the_order_of_the_request_or_else_of_the_text(spark, awkw
 def test_discovery_fails_clearly_without_a_usable_list(spark):
     with pytest.raises(SettingsError, match="no CSV list has a ticker column"):
         registry.discover_sources(symbol_lists(spark, {"data/a.csv": ["Code"], "data/b.txt": ["Symbol"]}))
+
+
+def test_a_download_takes_its_pacing_from_the_settings_and_refuses_a_date_range():
+    paced = {**SAMPLE_SETTINGS, "chunk_size": 7, "sleep_between_chunks": 0.5}
+    assert parse_pacing(json.dumps(paced)) == {"chunk_size": 7, "chunk_pause_seconds": 0.5}
+    for key, value in [("end_date", "2025-01-01"), ("chunk_size", 0), ("max_retries", "many")]:
+        with pytest.raises(SettingsError, match=key):
+            parse_pacing(json.dumps({**paced, key: value}))

@@ -109,8 +109,14 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "work") != new_folder(spark, "work")
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
+@pytest.mark.parametrize(("master", "warehouse"), [("local[2]", "file:/warehouse"), ("yarn", "hdfs://host/warehouse")])
+def test_without_the_setting_the_warehouse_serves_unless_it_is_local_to_one_of_many_machines(
+    monkeypatch, master, warehouse
+):
+    monkeypatch.setattr("candlemill.sinks.scratch.qualified", lambda _, path: path)
+    session = Mock(conf={"spark.sql.warehouse.dir": warehouse}, **{"sparkContext.getCheckpointDir.return_value": None})
+    session.sparkContext.master = master
+    assert shared_folder(session) == f"{warehouse}/checkpoints"
+    session.sparkContext.master, session.conf["spark.sql.warehouse.dir"] = "yarn", "file:/warehouse"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
