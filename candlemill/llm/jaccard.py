@@ -5,8 +5,7 @@ then verified on the full sets. A large cluster is verified in tiles of two bloc
 allowed distance of its consensus set are its *core*; by the triangle inequality they all link with each other, so
 a flood of near copies is counted without being compared.
 
-Candidates and kept documents grow with the corpus, so they are never broadcast. Their merge joins also leave the
-texts partitioned for dropping repeated rows.
+Candidates and kept documents grow with the corpus, so they are joined by merging and never broadcast.
 """
 
 from collections.abc import Iterator
