@@ -52,6 +52,6 @@ def ingest_frames(frames: DataFrame, feed: DataFrame, output_root: str, stamp: S
 
 def _attempt(store: BarStore, days: DataFrame, targets: DataFrame, stamp: Stamp, *context: str) -> DataFrame:
     """The outcome for every target, whether this attempt or an earlier run saved it."""
-    saved = store.saved_histories().drop("output_dir")
+    saved = store.saved_histories().drop("file_path", "output_dir", "origin")
     load = save_histories(store, days, targets.join(saved, _HISTORY, "left_anti"), stamp, by=(*context, "symbol"))
     return load.outcomes.unionByName(targets.join(saved, _HISTORY), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlemill.functions.sql import derive, derive_once
+from candlemill.functions.sql import derive
 from candlemill.layout import UNIFIED_TYPES
 from candlemill.operators import crypto, enrichment, review, unification
 from candlemill.session import concurrently
@@ -110,7 +110,7 @@ class UnifiedStore:
         return self.table.read().select(*UNIFIED_TYPES)
 
     def _load(self, inspected: DataFrame, rows: DataFrame, append: bool) -> None:
-        """Replace the store's content, or append with each file taking the place of its own earlier rows or failure."""
+        """Replace the content, or append with each file taking the place of its own earlier rows or failure."""
         verdicts = measured(inspected.selectExpr("asset_type", "origin", "stage", "status AS reason"))
         failed = verdicts.where("reason != 'ok'").drop("asset_type")
 
