@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candlemill.llm.arrays import offsets_from, owners, places
+from candlemill.llm.arrays import owners, places
 from candlemill.llm.words import hash_words, split_words
 
 # HTML elements that end a run of text. All others are inline.

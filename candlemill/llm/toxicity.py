@@ -4,7 +4,7 @@ Each category has a logistic model, which sees the terms of a text and the proba
 In training, these probabilities come from models that did not see the row. A later model therefore trusts them
 only as far as they will deserve on new text.
 
-Terms count by presence, so three abusive words weigh as much in a book as in a line.
+Terms count by presence, and the size of a text only up to a few pages, so a book cannot dilute three abusive words.
 """
 
 import json
@@ -35,8 +35,9 @@ SEED_WORDS = {
 
 # Signs that are written for letters to slip past filters.
 _DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (3, 4, 5, 7)
 _TERM_BITS = 44
+_TYPICAL_TERMS = 600
 
 # A term must be this strong and this significant. Chance reaches such evidence about once in 100,000 terms.
 _MIN_ODDS_RATIO = 8
@@ -73,10 +74,11 @@ class Design:
 
     @classmethod
     def of(cls, terms: pa.ListArray, vocabulary: np.ndarray) -> Self:
-        """The known terms of each text, and a constant."""
+        """The known terms of each text, a constant, and the text's size."""
         index = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
-        row = owners(np.diff(unpack_lists(terms)[1]))
-        return cls(row[index >= 0], index[index >= 0], np.ones((len(terms), 1)))
+        counts = np.diff(unpack_lists(terms)[1])
+        size = np.log(np.clip(counts, _TYPICAL_TERMS / 30, _TYPICAL_TERMS * 4) / _TYPICAL_TERMS)
+        return cls(owners(counts)[index >= 0], index[index >= 0], np.column_stack([np.ones(len(terms)), size]))
 
     def given(self, probabilities: np.ndarray) -> Self:
         """The same inputs, followed by the probabilities of one more category."""
@@ -88,7 +90,7 @@ class Design:
         return sigmoid(sparse + self.dense @ weights["dense"])
 
     def fit(self, targets: np.ndarray, seen: np.ndarray, vocabulary_size: int) -> Weights:
-        """Logistic regression on the ``seen`` rows. A term can only add suspicion, so padding hides no abuse."""
+        """Logistic regression on the ``seen`` rows. A term can only add suspicion, so no word excuses another."""
 
         def gradients(weights: Weights) -> Weights:
             np.maximum(weights["terms"], 0, out=weights["terms"])
@@ -162,7 +164,7 @@ class ClassifierChain:
         design = Design.of(terms_of(texts), self.vocabulary)
         for weights in self.links:
             design = design.given(design.predict(weights))
-        return pa.StructArray.from_arrays(list(design.dense[:, 1:].T), self.categories)
+        return pa.StructArray.from_arrays(list(design.dense[:, -len(self.links) :].T), self.categories)
 
 
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> np.ndarray:

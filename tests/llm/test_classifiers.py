@@ -91,8 +91,8 @@ def test_the_chain_tells_the_categories_of_new_texts(spark, chain, prose):
 
 
 def test_the_last_link_leans_on_the_earlier_ones(chain):
-    assert [len(link["dense"]) for link in chain.links] == [1, 2, 3]
-    assert (chain.links[-1]["dense"][1:] > 1).all()
+    assert [len(link["dense"]) for link in chain.links] == [2, 3, 4]
+    assert (chain.links[-1]["dense"][2:] > 1).all()
 
 
 def test_terms_ignore_case_punctuation_and_repeats():
