@@ -5,6 +5,7 @@ In training, these probabilities come from models that did not see the row. A la
 only as far as they will deserve on new text.
 
 Terms count by presence, and the size of a text only up to a few pages, so a book cannot dilute three abusive words.
+Several words of one family close together are a term too, which tells a tirade from a passing mention.
 """
 
 import json
@@ -36,7 +37,10 @@ SEED_WORDS = {
 # Signs that are written for letters to slip past filters.
 _DISGUISES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 _STEM_LETTERS = (3, 4, 5, 7)
+_PASSAGE_WORDS = 400
+_COUNTED_WORDS = 3
 _TERM_BITS = 44
+_TERM_MASK = (1 << _TERM_BITS) - 1
 _TYPICAL_TERMS = 600
 
 # A term must be this strong and this significant. Chance reaches such evidence about once in 100,000 terms.
@@ -45,23 +49,52 @@ _MIN_EVIDENCE = 20
 
 
 def terms_of(texts: pa.Array) -> pa.ListArray:
-    """For each text, the distinct hashes of its words and their stems, in lower case and with disguises undone."""
-    words, offsets = split_words(texts)
-    coded = words.dictionary_encode()
-    plain = pc.utf8_lower(coded.dictionary)
+    """For each text, the distinct hashes of its words and their stems, in lower case and with disguises undone.
+
+    A second and a third word with the same stem in one passage each add a term of their own.
+    """
+    tokens, offsets = split_words(texts)
+    coded = tokens.dictionary_encode()
+    words, word_offsets = _plain_words(coded.dictionary)
+    stems = [scramble(hash_words(pc.utf8_slice_codeunits(words.dictionary, 0, size))) for size in _STEM_LETTERS]
+    hashes = (np.column_stack([hash_words(words.dictionary), *stems]) >> np.uint64(64 - _TERM_BITS)).view(np.int64)
+    differs = np.diff(hashes, prepend=-1) != 0
+
+    passage, text_of = _passages(offsets)
+    passage, token = _distinct_pairs(passage, coded.indices.to_numpy())
+    counts = np.diff(word_offsets)[token]
+    used = words.indices.to_numpy()[ranges(word_offsets[token], counts)]
+    passage, word = _distinct_pairs(np.repeat(passage, counts), used)
+
+    keys = np.sort((passage[:, None] << _TERM_BITS | hashes[word])[differs[word]])
+    places = np.arange(len(keys))
+    earlier = places - np.maximum.accumulate(places * changes(keys))
+    terms = (keys & _TERM_MASK) ^ np.minimum(earlier, _COUNTED_WORDS - 1)
+    text, term = _distinct_pairs(text_of[keys >> _TERM_BITS], terms)
+    return pack_lists(term, offsets_from(np.bincount(text, minlength=len(texts))))
+
+
+def _plain_words(tokens: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The runs of letters in each token, and their offsets. Three signs in a row are ornament, not disguise."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(tokens), r"[@$]{3,}", " ")
     for sign, letter in _DISGUISES.items():
         plain = pc.replace_substring(plain, sign, letter)
-    letters, letter_offsets = split_words(pc.replace_substring_regex(plain, r"[^\pL\pM]+", " "))
-    stems = [scramble(hash_words(pc.utf8_slice_codeunits(letters, 0, size))) for size in _STEM_LETTERS]
-    hashes = np.column_stack([hash_words(letters), *stems]) >> np.uint64(64 - _TERM_BITS)
-
-    uses = np.sort(owners(np.diff(offsets)) << 32 | coded.indices.to_numpy())
-    text, word = np.divmod(uses[changes(uses)], 1 << 32)
-    counts = np.diff(letter_offsets)[word]
-    keys = np.repeat(text, counts)[:, None] << _TERM_BITS | hashes[ranges(letter_offsets[word], counts)].view(np.int64)
-    keys = np.sort(keys, axis=None)
-    text, term = np.divmod(keys[changes(keys)], 1 << _TERM_BITS)
-    return pack_lists(term, offsets_from(np.bincount(text, minlength=len(texts))))
+    words, offsets = split_words(pc.replace_substring_regex(plain, r"[^\pL\pM]+", " "))
+    return words.dictionary_encode(), offsets
+
+
+def _passages(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each text into passages of even length. Returns the passage of each token and the text of each passage."""
+    lengths = np.diff(offsets)
+    counts, text = -(-lengths // _PASSAGE_WORDS), owners(lengths)
+    within = (np.arange(len(text)) - offsets[text]) * counts[text] // lengths[text]
+    return offsets_from(counts)[text] + within, owners(counts)
+
+
+def _distinct_pairs(groups: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys = np.sort(groups << _TERM_BITS | members)
+    keys = keys[changes(keys)]
+    return keys >> _TERM_BITS, keys & _TERM_MASK
 
 
 @dataclass(frozen=True)
@@ -73,11 +106,11 @@ class Design:
     dense: np.ndarray
 
     @classmethod
-    def of(cls, terms: pa.ListArray, vocabulary: np.ndarray) -> Self:
-        """The known terms of each text, a constant, and the text's size."""
+    def of(cls, terms: pa.ListArray, sizes: np.ndarray, vocabulary: np.ndarray) -> Self:
+        """The known terms of each text, a constant, and the text's size: the number of all its terms, known or not."""
         index = pc.index_in(terms.flatten(), pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
         counts = np.diff(unpack_lists(terms)[1])
-        size = np.log(np.clip(counts, _TYPICAL_TERMS / 30, _TYPICAL_TERMS * 4) / _TYPICAL_TERMS)
+        size = np.log(np.clip(sizes, _TYPICAL_TERMS / 30, _TYPICAL_TERMS * 4) / _TYPICAL_TERMS)
         return cls(owners(counts)[index >= 0], index[index >= 0], np.column_stack([np.ones(len(terms)), size]))
 
     def given(self, probabilities: np.ndarray) -> Self:
@@ -143,9 +176,10 @@ class ClassifierChain:
         names = (*seeded, *categories)
         vocabulary = _telling_terms(examples, len(names), max_terms)
         known = F.from_json(F.lit(json.dumps(vocabulary.tolist())), "array<bigint>")
-        table = examples.withColumn("terms", F.array_intersect("terms", known)).toArrow().sort_by("doc_id")
+        reduced = examples.withColumns({"size": F.size("terms"), "known": F.array_intersect("terms", known)})
+        table = reduced.drop("terms").toArrow().sort_by("doc_id")
 
-        design = Design.of(table["terms"].combine_chunks(), vocabulary)
+        design = Design.of(table["known"].combine_chunks(), table["size"].to_numpy(), vocabulary)
         fold = np.random.default_rng(0).permutation(len(table)) % folds
         links = []
         for target in unpack_lists(table["targets"].combine_chunks())[0].reshape(-1, len(names)).T:
@@ -161,7 +195,8 @@ class ClassifierChain:
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The probabilities of a slice of texts."""
-        design = Design.of(terms_of(texts), self.vocabulary)
+        terms = terms_of(texts)
+        design = Design.of(terms, pc.list_value_length(terms).to_numpy(), self.vocabulary)
         for weights in self.links:
             design = design.given(design.predict(weights))
         return pa.StructArray.from_arrays(list(design.dense[:, -len(self.links) :].T), self.categories)

@@ -100,6 +100,26 @@ def test_terms_ignore_case_punctuation_and_repeats():
     assert plain == noisy and nothing == []
 
 
+def test_words_of_one_family_count_when_they_stand_together():
+    family, gap = ["grumwitsa", "grumwitse", "grumwitso"], " and" * 999 + " "
+    together, apart = map(set, terms_of(pa.array([" ".join(family) + gap, gap.join(family)])).to_pylist())
+    assert apart < together
+
+
+def test_a_row_of_signs_is_not_read_as_letters():
+    plain, adorned, disguised = terms_of(pa.array(["grass", "grass$$$", "gra$$"])).to_pylist()
+    assert plain == adorned == disguised
+
+
+def test_size_means_the_same_in_training_and_in_scoring(spark, prose):
+    kinds = [(40, "grumwit", 1), (400, "grumwit", 0), *[(40, "", 0), (400, "", 0)] * 7] * 60
+    rows = [(doc_id, amid(prose, words, inserted)) for doc_id, (words, inserted, _) in enumerate(kinds)]
+    known = labels(spark, [(doc_id, toxic) for doc_id, (*_, toxic) in enumerate(kinds)], "toxic")
+    model = ClassifierChain.fit(documents(spark, rows), known, ["toxic"])
+    short, long = model.predict(pa.array([amid(prose, words, "grumwit") for words in (40, 400)])).field("toxic")
+    assert short.as_py() > 0.5 > long.as_py()
+
+
 def test_without_labels_the_models_stay_neutral(spark):
     docs, known = documents(spark, []), labels(spark, [], "quality", "toxic")
     model, untaught = QualityModel.fit(docs, known), ClassifierChain.fit(docs, known, ["toxic"], {"rude": ["grumwit"]})

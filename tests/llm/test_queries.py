@@ -41,8 +41,8 @@ def test_quality_is_right_on_held_out_documents(spark, large_folder):
 def test_toxicity_is_right_on_held_out_documents(spark, large_folder):
     decisions = queries.toxicity_scores(spark, large_folder).selectExpr("doc_id", "int(toxic) AS decision")
     flagged = held_out_agreement(spark, large_folder, decisions, "toxic")
-    # A table this small shows many abusive words only a few times, which limits the recall.
-    assert flagged[1] > 0.85 and flagged[0] < 0.01
+    # About one toxic label in twenty is on a text without any word that recurs in toxic texts, which limits the recall.
+    assert flagged[1] > 0.9 and flagged[0] < 0.002
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, prose):
