@@ -2,18 +2,21 @@
 
 Each takes whole files as rows (see ``sources.folders.read_files``) and writes one new run below its output root.
 The input is never touched, so the originals are their own backup. A file that fails is recorded in the run's
-``report`` and does not stop the others.
+``report`` and does not stop the others. A conversion reads its input once: the report also keeps each file's typed
+rows, in nested columns that a reader of the verdicts never opens.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlemill.functions.sql import derive
-from candlemill.layout import UNIFIED_TYPES
-from candlemill.operators import crypto, enrichment, review, unification
+from candlemill.layout import UNIFIED_TYPES, VALUES
+from candlemill.operators import crypto, enrichment, price_files, review, unification
 from candlemill.session import concurrently
 from candlemill.sinks.runs import Mode, Run, RunLog, publish
 from candlemill.sinks.scratch import measured
@@ -34,6 +37,11 @@ class Conversion:
     report: DataFrame
     summary: DataFrame
 
+    @classmethod
+    def of(cls, run: Run, report: DataFrame, summary: DataFrame, key: str, names: Iterable[str]) -> Self:
+        """Part a written report into the verdicts and the rows, of which ``names`` are the columns."""
+        return cls(run, price_files.unpack(report, key, names), report.drop(*price_files.CONTENT), summary)
+
 
 def enrich_files(files: DataFrame, output_root: str, stamp: Stamp, tree: str = "") -> Conversion:
     """Write each stock file at ``<tree>/<folder>/<symbol>.csv`` anew, with metadata in front of its columns."""
@@ -42,7 +50,7 @@ def enrich_files(files: DataFrame, output_root: str, stamp: Stamp, tree: str = "
     report = write_text_files(run, enrichment.enriched_files(inspected, stamp))
     summary, _ = run.write_all(summary=enrichment.source_summary(report), tiers=enrichment.tier_summary(report))
     run.commit()
-    return Conversion(run, enrichment.enriched_rows(inspected, stamp), report, summary)
+    return Conversion.of(run, report, summary, "file_path", ("row_no", *enrichment.METADATA, "date", *VALUES))
 
 
 def standardize_crypto(files: DataFrame, output_root: str, stamp: Stamp, trial: bool = False) -> Conversion:
@@ -52,7 +60,7 @@ def standardize_crypto(files: DataFrame, output_root: str, stamp: Stamp, trial:
     report = write_text_files(run, crypto.standard_files(inspected, stamp))
     summary = run.write("summary", crypto.summary(report))
     run.commit()
-    return Conversion(run, crypto.standard_rows(inspected, stamp), report, summary)
+    return Conversion.of(run, report, summary, "file_name", crypto.STANDARD_TYPES)
 
 
 def deliver_crypto(files: DataFrame, output_root: str, stamp: Stamp) -> DataFrame:
@@ -70,7 +78,7 @@ def unify_files(files: DataFrame, output_root: str, asset_type: str | None = Non
     report = write_text_files(run, unification.unified_files(inspected))
     summary = run.write("summary", unification.summary(report))
     run.commit()
-    return Conversion(run, unification.unified_rows(inspected), report, summary)
+    return Conversion.of(run, report, summary, "file_name", UNIFIED_TYPES)
 
 
 def current_files(spark: SparkSession, output_root: str) -> DataFrame:

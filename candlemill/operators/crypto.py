@@ -66,12 +66,13 @@ def standard_rows(inspected: DataFrame, stamp: Stamp) -> DataFrame:
 
 
 def standard_files(inspected: DataFrame, stamp: Stamp) -> DataFrame:
-    """One row per export with its verdict and its standard text. The name holds the pair, so no two can clash."""
-    return _LAYOUT.with_text(inspected.withColumns(stamp.columns())).selectExpr(
+    """One row per export with its verdict, standard text and rows. The name holds the pair, so no two clash."""
+    return _LAYOUT.convert(inspected.withColumns(stamp.columns())).selectExpr(
         *_FINDINGS,
         "read_error",
         "IF(status = 'ok', concat(trading_pair, '_', exchange_code, '.csv'), NULL) AS output_file",
         "output_text",
+        *price_files.CONTENT,
     )
 
 
@@ -80,7 +81,7 @@ def delivery_files(inspected: DataFrame, stamp: Stamp) -> DataFrame:
 
     Exchanges have no underscore in their names, so the longer form cannot be another file's short name.
     """
-    texts = _LAYOUT.with_text(inspected.withColumns(stamp.columns()))
+    texts = _LAYOUT.convert(inspected.withColumns(stamp.columns()))
     named = derive(texts, stem="IF(status = 'ok', concat(symbol, '_', exchange_code), NULL)")
     clashes = "count(stem) OVER (PARTITION BY status, coalesce(stem, file_name)) > 1"
     return named.select(

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame
 from candlemill.functions import cells
 from candlemill.functions.csv_lines import csv_line, quoted_if_needed
 from candlemill.functions.sql import derive, derive_once
-from candlemill.layout import VALUES
+from candlemill.layout import VALUES, ddl
+
+# The columns in which a converted file carries its typed rows: the values that all share, and an array of the rest.
+CONTENT = ("shared", "records")
 
 _DATE_CELL = "get(cells, date_at)"
 
@@ -66,6 +69,12 @@ def data_rows(files: DataFrame, wanted: str, keep_empty: bool = False) -> DataFr
     return derive(exploded, row_no="bigint(row_index + 1)")
 
 
+def unpack(converted: DataFrame, key: str, names: Iterable[str]) -> DataFrame:
+    """The rows in the ``CONTENT`` of converted files, behind their file's ``key``. ``row_no`` counts them from 1."""
+    rows = converted.selectExpr(key, "shared", "posexplode(records) AS (row_index, record)")
+    return rows.selectExpr(key, "row_index + 1L AS row_no", "shared.*", "record.*").select(key, *names)
+
+
 @dataclass(frozen=True)
 class TargetLayout:
     """The columns to which located files with the status ``ok`` are converted.
@@ -94,20 +103,29 @@ class TargetLayout:
         typed = derive_once(derive_once(rows, **metadata), **values) if metadata else derive(rows, **values)
         return typed.select("file_name", *self.types)
 
-    def with_text(self, files: DataFrame) -> DataFrame:
-        """Add the same rows as one CSV ``output_text`` per file, newest first; it is null for a failed file.
+    def convert(self, files: DataFrame) -> DataFrame:
+        """Add the same rows as ``CONTENT`` and as one CSV ``output_text`` per file, reading each cell once for both.
 
-        ``row_order`` gives the number of the input row on each line.
+        The text runs newest first, and ``row_order`` gives the number of the input row on each of its lines. A
+        failed file has neither rows nor text.
         """
-        spelled = derive_once(files, **{f"{name}_text": csv_line([(name, self.types[name])]) for name in self.per_file})
+        per_row = {name: kind for name, kind in self.types.items() if name not in self.per_file}
+        fields = ", ".join(f"'{name}', {self._readable(name)}" for name in per_row)
+        spelled = derive_once(
+            files,
+            **{f"{name}_text": csv_line([(name, self.types[name])]) for name in self.per_file},
+            readable=f"IF(status = 'ok', transform(rows, cells -> named_struct({fields})), NULL)",
+        )
         line = self._joined({name: self._text(name) for name in self.types})
         header = self._joined({name: f"'{(self.headers or {}).get(name, name)}'" for name in self.types})
         ranked = "struct(IF(date_at < 0, '', substring_index(line, ',', 1)), -index AS rank, line AS line)"
-        entries = f"transform(transform(rows, cells -> {line}), (line, index) -> {ranked})"
+        entries = f"transform(transform(readable, record -> {line}), (line, index) -> {ranked})"
         return derive(
             derive(spelled, ordered=f"IF(status = 'ok', sort_array({entries}, false), NULL)"),
             output_text=rf"concat({header}, '\n', array_join(ordered.line, '\n'), '\n')",
             row_order="transform(ordered.rank, rank -> 1L - rank)",
+            shared=f"struct({', '.join(self.per_file)})",
+            records=f"cast(readable AS array<struct<{ddl(per_row)}>>)",
         )
 
     def _joined(self, texts: Mapping[str, str]) -> str:
@@ -119,17 +137,19 @@ class TargetLayout:
         value = cells.READERS[self.types[name]](f"get(cells, {name}_at)")
         return f"coalesce({value}, {self.defaults[name]})" if name in self.defaults else value
 
-    def _text(self, name: str) -> str:
-        """The written cell. Readable cells are copied where possible, which is quicker than printing their value."""
+    def _readable(self, name: str) -> str:
+        """A cell as text that casts to its type, or null. It is copied where possible, which is quicker than printing.
+
+        The status of the file already vouches for the days in its date column.
+        """
         cell, kind = f"get(cells, {name}_at)", self.types[name]
+        if kind == "date":
+            is_day = cells.is_filled(cell) if name == "date" else f"{cells.as_date(cell)} IS NOT NULL"
+            return f"IF({is_day}, substring({cell}, 1, 10), NULL)"
+        return cells.as_number_text(cell) if kind == "double" else f"string({self._value(name)})"
+
+    def _text(self, name: str) -> str:
         if name in self.per_file:
-            text = f"{name}_text"
-        elif kind == "date":
-            text = f"IF({cells.as_date(cell)} IS NULL, NULL, substring({cell}, 1, 10))"
-        elif kind == "double":
-            text = cells.as_number_text(cell)
-        elif kind == "string":
-            text = f"IF({cells.is_filled(cell)}, {quoted_if_needed(cell)}, {self.defaults.get(name, 'NULL')})"
-        else:
-            text = f"string({self._value(name)})"
-        return f"coalesce({text}, '')"
+            return f"coalesce({name}_text, '')"
+        cell = f"record.{name}"
+        return f"coalesce({quoted_if_needed(cell) if self.types[name] == 'string' else cell}, '')"

@@ -95,8 +95,8 @@ def unified_rows(inspected: DataFrame) -> DataFrame:
 
 
 def unified_files(inspected: DataFrame) -> DataFrame:
-    """One row per file with its verdict and its text in the twenty columns."""
-    return _LAYOUT.with_text(inspected).selectExpr(
+    """One row per file with its verdict, and its text and rows in the twenty columns."""
+    return _LAYOUT.convert(inspected).selectExpr(
         "file_name",
         "asset_type",
         "status",
@@ -104,6 +104,7 @@ def unified_files(inspected: DataFrame) -> DataFrame:
         "data_rows",
         r"IF(status = 'ok', regexp_replace(file_name, r'[^/]+\z', 'unified_$0'), NULL) AS output_file",
         "output_text",
+        *price_files.CONTENT,
     )
 
 

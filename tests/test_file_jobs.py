@@ -2,6 +2,7 @@
 
 import csv
 import statistics
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,27 @@ def test_a_crypto_trial_takes_the_first_five_files(spark, tmp_path):
     assert rows_of(done.report, "symbol") == [(letter,) for letter in "ABCDE"]
 
 
+@pytest.mark.parametrize(
+    ("table", "convert"),
+    [
+        ("stock_files", partial(enrich_files, stamp=STAMP, tree="output")),
+        ("crypto_files", partial(standardize_crypto, stamp=STAMP)),
+        ("staged_files", unify_files),
+    ],
+)
+def test_a_conversion_reads_each_file_once(spark, awkward, tmp_path, table, convert):
+    files, reads = awkward.read(table), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    done = convert(files.mapInArrow(counted, files.schema), str(tmp_path))
+    assert rows_of(done.rows) and rows_of(done.report) and rows_of(done.summary)
+    assert reads.value == files.count()
+
+
 def test_unified_files_read_back_as_the_same_rows(spark, awkward, tmp_path):
     done = unify_files(awkward.read("staged_files"), str(tmp_path))
     again = unification.unified_rows(unification.inspect_files(read_files(spark, done.run.path("files"))))
