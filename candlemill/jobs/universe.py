@@ -8,7 +8,7 @@ from candlemill.jobs.ingest import IngestResult, save_histories
 from candlemill.jobs.symbols import unify_lists
 from candlemill.operators import cleaning, universe
 from candlemill.operators.ingest import NO_DATA
-from candlemill.sinks.bar_store import BarStore
+from candlemill.sinks.bar_store import BATCHED, BarStore
 from candlemill.sinks.runs import publish
 from candlemill.sources.lists import SymbolLists
 from candlemill.stamp import Stamp
@@ -29,7 +29,7 @@ def ingest_universe(
     Batches decide where a history goes; all of them are cleaned together. The summary accounts for every listed
     symbol of each batch, and counts those that an earlier run saved as saved.
     """
-    store = BarStore(feed.sparkSession, output_root, many_folders=True)
+    store = BarStore(feed.sparkSession, output_root)
     merged = unify_lists(lists, raw_folder, store.reports("universe"))
     (plan,) = publish(store.reports("batches"), plan=universe.with_ticker(universe.plan_batches(merged, batch_size)))
 
@@ -41,7 +41,8 @@ def ingest_universe(
         .withColumns({"source_name": F.lit(SOURCE_NAME), "file_path": F.lit(universe.UNIFIED_LIST_NAME)})
     )
     saved = store.saved_histories().where(F.col("source_name") == SOURCE_NAME).select("symbol", "record_count")
-    load = save_histories(store, cleaning.feed_days(feed), targets.join(saved, "symbol", "left_anti"), stamp)
+    pending = targets.join(saved, "symbol", "left_anti")
+    load = save_histories(store, cleaning.feed_days(feed), pending, stamp, origin=BATCHED)
 
     results = load.outcomes.unionByName(targets.join(saved, "symbol"), allowMissingColumns=True)
     (summary,) = publish(store.reports("summary"), summary=_batch_summary(plan, results))

@@ -145,12 +145,13 @@ def test_configs_get_their_own_folders_and_summaries_and_resume(awkward, tmp_pat
     assert len(totals) == 2
 
 
-def test_the_universe_is_saved_by_batch_and_each_symbol_only_once(spark, inputs, tmp_path):
+def test_the_universe_is_saved_by_batch_and_each_symbol_only_once(spark, inputs, tmp_path, monkeypatch):
     _, lists, rows = inputs
+    monkeypatch.setattr("candlemill.filesystem.move", lambda *_: pytest.fail("a batch was renamed"))
     expected = [(1, 4, 1, 0, 0, 0, 3, 36), (2, 4, 0, 0, 1, 0, 3, 36), (3, 2, 0, 1, 0, 1, 0, 0)]
     for _ in range(2):
         assert rows_of(ingest_universe(lists, "data", rows, str(tmp_path), STAMP, batch_size=4).summary) == expected
-    assert sorted(path.name[-2:] for path in tmp_path.glob("output/*")) == ["01", "02"]
+    assert sorted(path.name[-2:] for path in tmp_path.glob("batches/*/output_dir=*")) == ["01", "02"]
     assert saved_counts(spark, tmp_path) == [("unified_symbols", symbol, 12) for symbol in SYMBOLS]
 
 
