@@ -110,7 +110,8 @@ class UnifiedStore:
 
     def load_crypto(self, files: DataFrame, stamp: Stamp, append: bool = False) -> None:
         """Standardize and load crypto exports."""
-        inspected = derive(crypto.inspect_files(files), asset_type="'crypto'", origin="file_name", stage="'standardize'")
+        exports = crypto.inspect_files(files)
+        inspected = derive(exports, asset_type="'crypto'", origin="file_name", stage="'standardize'")
         self._load(inspected, unification.from_standard_crypto(crypto.standard_rows(inspected, stamp)), append)
 
     def read(self) -> DataFrame:
