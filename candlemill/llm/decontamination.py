@@ -25,9 +25,15 @@ UNIT_SIGNS = """
     inches feet mm cm km ft yd mg kg oz lb lbs ml sec min hr hrs mph kph usd eur gbp percent $ € £ ¥ %
 """.split()
 
+# Numbers that are spelled out, and so stand for one another and for digits.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
+""".split()
+
 # Words that often open a sentence, where their capital letter does not make them a name.
 SENTENCE_OPENERS = """
-    a after an and as at before but by each every find for from he her his how if in it its of on one she so
+    a after an and as at before but by each every find for from he her his how if in it its of on she so
     that the their then there these they this to we what when where which while who why with you
 """.split()
 
@@ -35,7 +41,7 @@ _WORD = r"\p{N}+(?:[.,]\p{N}+)*|\p{L}[\p{L}\p{M}]*|[$€£¥%]"
 
 _TEMPLATE_WORD = rf"""CASE
     WHEN word IN ({literals([*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_SIGNS])}) THEN '<unit>'
-    WHEN word RLIKE r'^\p{{N}}' THEN '<number>'
+    WHEN word RLIKE r'^\p{{N}}' OR word IN ({literals(NUMBER_WORDS)}) THEN '<number>'
     WHEN word != written AND written RLIKE r'^\p{{Lu}}\p{{Ll}}' AND word NOT IN ({literals(SENTENCE_OPENERS)})
         THEN '<name>'
     ELSE word END"""

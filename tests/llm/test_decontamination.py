@@ -31,6 +31,7 @@ def test_copies_and_consistent_variants_are_found(spark, like_a_cluster, prose,
         (ITEM.lower(), 1, False),
         (ITEM[: ITEM.index("farther")], 1, False),
         (QUESTION.format("Ana", "Li", 300, "1,050", "meters", "meters", "Li", "Ana"), 1, True),
+        (QUESTION.format("Ana", "Li", "nine", "Two", "km", "km", "Li", "Ana").partition(" How")[0], 1, True),
         (QUESTION.format("Ana", "Li", 3, 4, "km", "hours", "Omar", "Eve"), None, False),
         (QUESTION.format("Ana", "Ana", 3, 4, "km", "km", "Ana", "Ana"), None, False),
         ("have to walk before both of them can rest", None, False),
