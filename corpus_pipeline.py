@@ -1,7 +1,8 @@
 """From raw documents to token ids: quality filter, near-duplicate and repeat removal, decontamination, encoding.
 
 Each stage takes the documents that the one before it kept, and the folder of the corpus tables. All stages but the
-last return the columns that they were given.
+last return the columns that they were given. Only ``doc_id`` and the whole ``text`` decide anything, so other columns
+may be null and have any name. Ids may be null or repeat, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,43 @@ REPEAT_BYTES = 275
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labelled ones rejects."""
+    """Drop the documents that a classifier trained on the labelled ones rejects.
+
+    A null text is scored as an empty one, and repeated rows stay or go together. If no document has a label, all stay.
+    """
     return QualityModel.fit(docs, training_labels(spark, sf_dir)).keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of exact and near copies."""
+    """Keep one document of each class of exact and near copies.
+
+    It is the one with the least id; null ids come last, and a hash of the text breaks ties. Repeated rows are copies
+    of each other, and so are all null, empty and blank texts.
+    """
     return JaccardJoin().deduplicate(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that occurs more than once, and drop the documents in which no text is left."""
+    """Cut out every passage that occurs more than once, and drop the documents in which no text is left.
+
+    Null and empty texts go too, as do repeated rows that are as long as a passage. ``n_chars`` is counted anew.
+    """
     return derive(remove_repeats(docs, REPEAT_BYTES), n_chars="bigint(length(text))").where("n_chars > 0")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item.
+
+    Each row is judged by its own text. Null and empty texts are clean, and an empty benchmark drops nothing.
+    """
     return Decontaminator(read_table(spark, sf_dir, "benchmark")).remove(docs)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each text into SentencePiece ids, and confirm that they decode to it."""
+    """Turn each text into SentencePiece ids, and confirm that they decode to it.
+
+    Every row gives one of ``doc_id``, ``n_tokens``, ``ids`` and ``round_trip``. Null and empty texts have no ids.
+    """
     return with_piece_ids(docs)
 
 

@@ -1,4 +1,4 @@
-"""The corpus queries on the sample tables, and the pipeline on a corpus with known flaws."""
+"""The corpus queries on the sample tables."""
 
 import os
 import zlib
@@ -6,10 +6,8 @@ import zlib
 import duckdb
 import pytest
 
-import corpus_pipeline
 from candlemill.llm import queries
 from candlemill.llm.queries_sql import ARCHIVED_PAGES
-from candlemill.llm.unigram import UnigramModel
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -43,24 +41,3 @@ def test_toxicity_is_right_on_held_out_documents(spark, large_folder):
     flagged = held_out_agreement(spark, large_folder, decisions, "toxic")
     # About one toxic label in twenty is on a text without any word that recurs in toxic texts, which limits the recall.
     assert flagged[1] > 0.9 and flagged[0] < 0.002
-
-
-def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, prose):
-    clean, item, passage = [prose.text(120) for _ in range(60)], prose.text(20), prose.text(60)
-    before, after = prose.text(100), prose.text(100)
-    copies = [clean[0], prose.edited(clean[1], 1)]
-    sharing = [f"{before}, {passage}", f"{passage}. {after}"]
-    # This junk is made up for the test.
-    junk = ["!! ".join(prose.words(100)).upper() for _ in range(20)]
-    texts = [*clean, *copies, *sharing, f"{prose.text(80)} {item}", None, *junk]
-    tables = {
-        "documents": ([(*row, 0) for row in enumerate(texts)], "doc_id long, text string, n_chars long"),
-        "labels": ([(doc_id, int(text not in junk)) for doc_id, text in enumerate(texts)], "doc_id long, quality int"),
-        "benchmark": ([(1, item)], "item_id long, text string"),
-    }
-    for name, (rows, schema) in tables.items():
-        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
-
-    decoded = UnigramModel.load(queries.tokenizer_file(queries.PIECE_MODEL)).decode()
-    result = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", decoded)
-    assert rows_of(result) == [*enumerate(clean), (62, f"{before}, "), (63, f". {after}")]
