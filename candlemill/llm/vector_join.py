@@ -4,6 +4,9 @@ Equal vectors are merged first. Every other vector is coded into one inverted li
 a query. There, table lookups give its distance to each coded vector. A candidate is ruled out only if that
 distance exceeds the threshold by more than the candidate's coding error, so the lookups lose nothing; only the
 choice of lists can. Lists are searched in tiles of bounded size, and links are counted where they are found.
+
+The members of a flood of near copies (see ``Crowds``) are searched against all other vectors but not against each
+other, so that the work grows with their number and not with its square.
 """
 
 import math
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame
 from candlemill.functions.sql import columns, derive
 from candlemill.llm.arrays import pack_bytes, pack_lists, unpack_bytes
 from candlemill.llm.classes import TALLY, classify_rows, distinct_nodes, tally
+from candlemill.llm.crowds import NO_CROWD, Crowds
 from candlemill.llm.quantizer import Quantizer
 from candlemill.llm.tasks import map_groups, side_table
 from candlemill.sinks.scratch import measured
@@ -28,6 +32,9 @@ _USABLE = """exists(embedding, x -> x != 0)
 _ROWS_AT_ONCE = 1024
 _ROUNDING = 1e-4
 
+# Fewer sampled vectors than this are no evidence of a crowd.
+_LEAST_CROWD = 16
+
 
 @dataclass(frozen=True)
 class VectorJoin:
@@ -87,30 +94,44 @@ class VectorJoin:
         """Tally the links between ``count`` distinct vectors of one length."""
         sampled = nodes.orderBy("digest").limit(max(2, self.sample_values // length)).select("embedding")
         sample = _unit_rows(sampled.toArrow()["embedding"].combine_chunks())
+        crowds = Crowds.find(sample, self.threshold, max(_LEAST_CROWD, self.block_rows * len(sample) // count))
+        sample = crowds.thinned(sample)
         quantizer = Quantizer.fit(sample, lists=max(1, min(math.isqrt(count), len(sample) // 8)))
         probes = quantizer.probes_needed(sample, self.threshold, self.recall)
         vectors = nodes.select("node", "copies", "embedding")
-        coded = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float"
-        index = measured(vectors.mapInArrow(partial(_encode, quantizer, probes), coded))
-        visits = index.selectExpr("*", "posexplode(lists) AS (rank, list)")
-        layout = visits.groupBy("list").agg(
-            *columns(
-                home_blocks=f"ceil(count_if(rank = 0) / {self.block_rows})",
-                guest_blocks=f"ceil(count_if(rank > 0) / {4 * self.block_rows})",
-            )
-        )
+        coded = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float, crowd int"
+        index = measured(vectors.mapInArrow(partial(_encode, quantizer, probes, crowds), coded))
+        found = map_groups(self._tiles(index), "tile", partial(self._search_tiles, quantizer), TALLY)
+        return found.union(_within_crowds(index)) if len(crowds.centres) else found
+
+    def _tiles(self, index: DataFrame) -> DataFrame:
+        """Deal the visitors of each list into blocks, and send each to the tiles in which its block meets another."""
+        visits = derive(index.selectExpr("*", "posexplode(lists) AS (rank, list)"), guest="rank > 0")
         placed = derive(
-            visits.join(side_table(layout.where("home_blocks > 0")), "list"),
-            block="if(rank = 0, 0, home_blocks) + pmod(xxhash64(node), if(rank = 0, home_blocks, guest_blocks))",
+            visits.join(side_table(self._layout(visits)), ["list", "guest", "crowd"]),
+            block="first + pmod(xxhash64(node), blocks)",
         )
-        paired = derive(placed, other="explode(sequence(0, home_blocks + if(rank = 0, guest_blocks, 0) - 1))")
-        tiles = paired.selectExpr(
+        others = "flatten(transform(partners, party -> sequence(party.first, party.first + party.blocks - 1)))"
+        return derive(placed, other=f"explode({others})").selectExpr(
             "xxhash64(list, least(block, other), greatest(block, other)) AS tile",
             "int(sign(block - other)) AS side",
             "list",
-            *index.columns,
+            *index.drop("crowd").columns,
         )
-        return map_groups(tiles, "tile", partial(self._search_tiles, quantizer), TALLY)
+
+    def _layout(self, visits: DataFrame) -> DataFrame:
+        """The ``blocks`` of each party in a list, numbered from ``first`` with those at home in front.
+
+        A party is one crowd or all other vectors, at home or as guests. Its ``partners`` are the parties that it must
+        be compared with: guests do not meet guests, and a crowd does not meet itself.
+        """
+        parties = visits.groupBy("list", "guest", "crowd").agg(
+            *columns(blocks=f"ceil(count(*) / if(guest, {4 * self.block_rows}, {self.block_rows}))")
+        )
+        numbered = derive(parties, first="sum(blocks) OVER (PARTITION BY list ORDER BY guest, crowd) - blocks")
+        listed = derive(numbered, partners="collect_list(struct(guest, crowd, first, blocks)) OVER (PARTITION BY list)")
+        meets = f"NOT (guest AND party.guest) AND (crowd != party.crowd OR crowd = {NO_CROWD})"
+        return derive(listed, partners=f"filter(partners, party -> {meets})")
 
     def _search_tiles(
         self, quantizer: Quantizer, members: pa.RecordBatch, tiles: np.ndarray
@@ -138,7 +159,16 @@ class VectorJoin:
             yield tally(tile["node"].to_numpy(), tile["copies"].to_numpy(), coded[a], queries[b])
 
 
-def _encode(quantizer: Quantizer, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _within_crowds(index: DataFrame) -> DataFrame:
+    """Tally the links of each member of a crowd with all other members."""
+    members = index.where(f"crowd != {NO_CROWD}")
+    totals = members.groupBy("crowd").agg(*columns(crowd_copies="sum(copies)", hub="min(node)"))
+    return members.join(side_table(totals), "crowd").selectExpr("node", "crowd_copies - copies AS links", "hub")
+
+
+def _encode(
+    quantizer: Quantizer, probes: int, crowds: Crowds, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in (batch[at : at + _ROWS_AT_ONCE] for batch in batches for at in range(0, len(batch), _ROWS_AT_ONCE)):
         vectors, counted = _unit_rows(rows["embedding"]), np.arange(len(rows) + 1)
         lists = quantizer.nearest_lists(vectors, probes)
@@ -147,6 +177,7 @@ def _encode(quantizer: Quantizer, probes: int, batches: Iterator[pa.RecordBatch]
             "lists": pack_lists(lists.astype(np.int32).ravel(), counted * probes),
             "code": pack_bytes(codes.ravel(), counted * codes.shape[1]),
             "error": errors.astype(np.float32),
+            "crowd": crowds.of(vectors).astype(np.int32),
         }
         yield pa.record_batch({name: rows[name] for name in rows.column_names} | coded)
 

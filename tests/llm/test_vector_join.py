@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from candlemill.llm.crowds import NO_CROWD, Crowds
 from candlemill.llm.quantizer import Quantizer
 from candlemill.llm.vector_join import VectorJoin
 from tests.comparing import rows_of
@@ -39,6 +40,35 @@ def test_links_and_components_match_brute_force(spark, like_a_cluster, block_row
     assert rows_of(classes) == classes_of(unit(vectors) @ unit(vectors).T >= 0.95)
 
 
+def test_floods_that_touch_each_other_match_brute_force(spark):
+    random = np.random.default_rng(4)
+    others = unit(random.normal(size=(100, 32)))
+    centres = np.vstack([others[:1], turned(others[:1], 0.955, random)])
+    floods = turned(centres[[0, 1] * 150], random.uniform(0.98, 0.9999, 300), random)
+    vectors = np.vstack([others, floods, floods[:10]])
+    assert len(Crowds.find(random.permutation(vectors), 0.95, 32).centres) > 0
+    classes = VectorJoin(recall=0.9999, block_rows=32).classes(embeddings(spark, enumerate(vectors.tolist())))
+    assert rows_of(classes) == classes_of(vectors @ vectors.T >= 0.95)
+
+
+def test_a_table_that_is_one_flood_is_one_component(spark):
+    vectors = turned(np.eye(16)[[0] * 100], 0.999, np.random.default_rng(5))
+    classes = VectorJoin(block_rows=16).classes(embeddings(spark, enumerate(vectors.tolist())))
+    assert rows_of(classes) == [(vec_id, 99, 0, vec_id == 0) for vec_id in range(100)]
+
+
+def test_each_flood_becomes_one_crowd_whose_members_all_link():
+    random = np.random.default_rng(6)
+    others = unit(random.normal(size=(600, 32)))
+    sample = random.permutation(np.vstack([others[2:], turned(others[[0, 1] * 200], 0.995, random)]))
+    crowds = Crowds.find(sample, 0.95, 50)
+    numbers, sizes = np.unique(crowds.of(sample), return_counts=True)
+    assert (numbers.tolist(), sizes.tolist()) == ([NO_CROWD, 0, 1], [598, 200, 200])
+    assert len(crowds.thinned(sample)) == 600
+    for members in (sample[crowds.of(sample) == number] for number in (0, 1)):
+        assert (members @ members.T >= 0.95).all()
+
+
 def test_recall_is_high_for_pairs_at_the_threshold(spark):
     random = np.random.default_rng(2)
     originals = unit(random.normal(size=(2000, 64)))
