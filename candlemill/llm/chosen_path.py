@@ -3,7 +3,7 @@
 As in the paper, each set is first reduced to a sketch of min-hashed tokens. A *path* is a sequence of tokens, in
 which the path so far chooses the place of the sketch that gives the next one; the sets that share a path are a
 bucket. Small buckets are compared by brute force, and large ones are split again by longer paths. Splitting is
-futile where the members are alike on average, so such a bucket is taken as one cluster of candidates.
+futile where the members are alike on average, so such a bucket is taken as one group of candidates.
 """
 
 import math
@@ -19,7 +19,6 @@ from candlemill.functions.sql import columns, derive
 from candlemill.llm.arrays import unpack_bytes
 from candlemill.llm.classes import TALLY, tally
 from candlemill.llm.tasks import map_groups, side_table
-from candlemill.operators.components import connected_components
 
 SKETCH_TOKENS = 128
 
@@ -41,7 +40,7 @@ class ChosenPaths:
     """A search that brings together two sets of similarity ``threshold`` with probability ``recall`` at least.
 
     Buckets of up to ``bucket_rows`` sets are compared by brute force. Those still larger after ``max_depth`` splits
-    become clusters as they are, so neither limit loses a candidate.
+    become groups as they are, so neither limit loses a candidate.
     """
 
     threshold: float = 0.8
@@ -69,8 +68,11 @@ class ChosenPaths:
             runs += 1
         return runs
 
-    def clusters(self, sketches: DataFrame) -> DataFrame:
-        """The ``cluster`` of each ``node`` that has candidates, by its ``sketch``. All runs share their shuffles."""
+    def groups(self, sketches: DataFrame) -> DataFrame:
+        """Group each ``node`` with its candidates, by its ``sketch``. All runs share their shuffles.
+
+        A group is named after one member, its ``hub``. Groups overlap, and any two candidates have one in common.
+        """
         sketches = sketches.select("node", "sketch")
         splitting = derive(sketches, path=f"explode(sequence(1L, {self.runs}L))")
         small, edges = [], []
@@ -86,8 +88,7 @@ class ChosenPaths:
             splitting = large.where(f"NOT ({settled})")
             sketches = splitting.select("node", "sketch").distinct()
         compared = map_groups(reduce(DataFrame.union, small), "path", self._brute_force, TALLY)
-        stars = reduce(DataFrame.union, edges, compared.select("node", "hub")).where("node != hub")
-        return connected_components(stars.toDF("a", "b")).toDF("node", "cluster")
+        return side_table(reduce(DataFrame.union, edges, compared.select("node", "hub")).distinct())
 
     def _split(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
         """Fork and extend the paths. Only the members of shared buckets get their sketches back."""

@@ -1,9 +1,12 @@
 """A self-join of documents by the Jaccard similarity of their word shingles.
 
-Equal sets are merged first. The chosen-path search groups the others into clusters of candidates, and links are
-then verified on the full sets. A large cluster is verified in tiles of two blocks. Its members within half the
-allowed distance of its consensus set are its *core*; by the triangle inequality they all link with each other, so
-a flood of near copies is counted without being compared.
+Equal sets are merged first. The chosen-path search groups the others with their candidates, and links are then
+verified on the full sets. Groups that overlap form a cluster, and a large cluster is verified in tiles of two blocks.
+Two things keep that from growing with the square of its size:
+
+- A text goes only to the tiles where one of its candidates waits, so a long chain of revisions costs what its links do.
+- The members within half the allowed distance of the cluster's consensus set are its *core*. By the triangle
+  inequality they all link with each other, so a flood of near copies is counted without being compared.
 
 Candidates and kept documents grow with the corpus, so they are joined by merging and never broadcast.
 """
@@ -24,6 +27,7 @@ from candlemill.llm.chosen_path import ChosenPaths, sketch
 from candlemill.llm.classes import TALLY, classify_rows, distinct_nodes, tally
 from candlemill.llm.tasks import DOCUMENT_KEY, SLICE_BYTES, map_groups, map_texts, side_table, text_slices
 from candlemill.llm.words import shingle_sets
+from candlemill.operators.components import connected_components
 from candlemill.operators.ranking import first_rows
 from candlemill.sinks.scratch import measured
 
@@ -65,44 +69,48 @@ class JaccardJoin:
         summary = map_texts("text", self._summarize, "struct<digest: binary, sketch: binary>")
         rows = measured(keyed.select("id", summary.alias("summary")).select("id", "summary.*"))
         nodes = distinct_nodes(rows, sketch="first(sketch)")
-        candidates = nodes.selectExpr("node", "copies", "first_id AS id").join(self.search.clusters(nodes), "node")
+        groups = self.search.groups(nodes)
+        clusters = connected_components(groups.where("node != hub").toDF("a", "b")).toDF("node", "cluster")
+        candidates = nodes.selectExpr("node", "copies", "first_id AS id").join(clusters, "node")
         members = first_rows(keyed.join(side_table(candidates).hint("merge"), "id"), ["id"], ["id"], 1).select(
             "cluster", "node", "copies", "text", *columns(load=f"greatest(1, octet_length(text) / {_ROW_BYTES})")
         )
-        return classify_rows(rows, nodes, self._verify(side_table(members)))
+        return classify_rows(rows, nodes, self._verify(side_table(members), groups))
 
     def _summarize(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
         summaries = [list(map(xxhash.xxh3_128_digest, sets)), list(map(sketch, sets))]
         return pa.StructArray.from_arrays(summaries, ["digest", "sketch"])
 
-    def _verify(self, members: DataFrame) -> DataFrame:
-        """Tally all links within each cluster. Blocks of the core come last, and meet only the other blocks."""
-        flagged = members.join(side_table(self._cores(members)), "node", "left").fillna({"core": False})
+    def _verify(self, members: DataFrame, groups: DataFrame) -> DataFrame:
+        """Tally the links within each cluster. The blocks of two texts fix their tile, so no link counts twice."""
+        placed = side_table(self._place(members))
+        visiting = members.select("node", "text").join(side_table(plan_visits(placed, groups)).hint("merge"), "node")
+        tiles = derive(visiting, other="explode(others)").selectExpr(
+            "xxhash64(cluster, least(block, other), greatest(block, other)) AS tile",
+            "int(sign(block - other)) AS side",
+            "node",
+            "copies",
+            "text",
+        )
+        within_cores = placed.where("core").selectExpr("node", "core_copies - copies AS links", "core_hub AS hub")
+        return map_groups(tiles, "tile", self._compare_tiles, TALLY).union(within_cores)
+
+    def _place(self, members: DataFrame) -> DataFrame:
+        """Give each member a ``block`` of its cluster. Those of the ``core`` come after the ``outer_blocks``."""
+        flagged = members.drop("text").join(side_table(self._cores(members)), "node", "left").fillna({"core": False})
         layout = flagged.groupBy("cluster").agg(
             *columns(
                 outer_blocks=f"ceil(sum(if(core, 0, load)) / {self.block_rows})",
                 core_blocks=f"ceil(sum(if(core, load, 0)) / {self.block_rows})",
                 core_copies="sum(copies) FILTER (WHERE core)",
-                hub="min(node) FILTER (WHERE core)",
+                core_hub="min(node) FILTER (WHERE core)",
             )
         )
-        placed = derive(
+        return derive(
             flagged.join(side_table(layout), "cluster"),
             block="if(core, outer_blocks, 0) + pmod(xxhash64(node), if(core, core_blocks, outer_blocks))",
         )
-        paired = derive(
-            placed.where("outer_blocks > 0"), other="explode(sequence(0, outer_blocks + if(core, 0, core_blocks) - 1))"
-        )
-        tiles = paired.selectExpr(
-            "xxhash64(cluster, least(block, other), greatest(block, other)) AS tile",
-            "int(sign(block - other)) AS side",
-            "node",
-            "copies",
-            "text",
-        )
-        within_cores = placed.where("core").selectExpr("node", "core_copies - copies AS links", "hub")
-        return map_groups(tiles, "tile", self._compare_tiles, TALLY).union(within_cores)
 
     def _cores(self, members: DataFrame) -> DataFrame:
         """The nodes in the cores of clusters beyond one block. Any centre is valid, so a few texts may choose it."""
@@ -146,6 +154,24 @@ class JaccardJoin:
             yield pa.concat_batches(tallies)
 
 
+def plan_visits(placed: DataFrame, groups: DataFrame) -> DataFrame:
+    """The placed members that must be compared, each with the blocks of its candidates as ``others``.
+
+    A member of the core needs only the outer blocks. In a cluster of one block, everybody meets in that.
+    """
+    compared = placed.where("outer_blocks > 0")
+    divided = compared.where("outer_blocks + core_blocks > 1").select("node", "block", "core")
+    grouped = side_table(groups.join(divided, "node"))
+    reached = grouped.groupBy("hub").agg(
+        *columns(all_blocks="collect_set(block)", outside_core="collect_set(block) FILTER (WHERE NOT core)")
+    )
+    visits = derive(grouped.join(side_table(reached), "hub"), other="explode(if(core, outside_core, all_blocks))")
+    planned = compared.join(visits.groupBy("node").agg(*columns(others="collect_set(other)")), "node", "left")
+    return planned.where("others IS NOT NULL OR NOT core").selectExpr(
+        "node", "copies", "cluster", "block", "coalesce(others, array(block)) AS others"
+    )
+
+
 def similarities(sets: list[np.ndarray]) -> np.ndarray:
     """The exact Jaccard similarities between different sets, from products of their incidence matrix."""
     sizes = np.array([len(shingles) for shingles in sets])

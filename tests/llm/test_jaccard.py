@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from candlemill.llm.chosen_path import ChosenPaths, sketch
-from candlemill.llm.jaccard import JaccardJoin
+from candlemill.llm.jaccard import JaccardJoin, plan_visits
 from candlemill.llm.words import shingle_sets
 from tests.comparing import rows_of
 from tests.llm.graphs import classes_of
@@ -37,6 +37,22 @@ def test_links_and_classes_match_brute_force(spark, like_a_cluster, prose, join)
     assert rows_of(join.classes(documents(spark, enumerate(texts)))) == by_brute_force(texts)
 
 
+def test_a_chain_of_revisions_over_many_blocks_matches_brute_force(spark, prose):
+    words = prose.words(2000)
+    texts = [" ".join(words[start : start + 104]) for start in range(0, 1800, 6)]
+    assert rows_of(JaccardJoin(block_rows=10).classes(documents(spark, enumerate(texts)))) == by_brute_force(texts)
+
+
+def test_a_text_visits_only_the_blocks_of_its_candidates(spark):
+    placed = spark.range(100).selectExpr(
+        "id AS node", "1L AS copies", "0L AS cluster", "id AS block", "id >= 98 AS core",
+        "98L AS outer_blocks", "2L AS core_blocks",
+    )
+    neighbours = spark.range(99).selectExpr("explode(array(id, id + 1)) AS node", "id AS hub")
+    visits = {row.node: sorted(row.others) for row in plan_visits(placed, neighbours).collect()}
+    assert visits == {0: [0, 1], **{node: [node - 1, node, node + 1] for node in range(1, 98)}, 98: [97]}
+
+
 def test_pairs_at_the_threshold_are_found_and_those_below_are_not(spark, prose):
     originals = [prose.words(104) for _ in range(400)]
     shortened = [words[: 84 - index % 2] for index, words in enumerate(originals)]
