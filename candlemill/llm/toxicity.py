@@ -161,8 +161,8 @@ class ClassifierChain:
 
         ``seed_words`` put further categories in front: a document belongs to one if it has the last label and one
         of the seed words. The vocabulary is the ``max_terms`` terms most tied to some category. Copies of a text
-        count once, or they would vouch for each other across folds. Without any usable label, all probabilities
-        are near zero.
+        count once, or they would vouch for each other across folds, and have every category that one of them has.
+        Without any usable label, all probabilities are near zero.
         """
         sample = labelled_sample(docs, labels, categories, max_rows)
         words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"\p{L}+"), 0)
@@ -170,8 +170,9 @@ class ClassifierChain:
             name: ((F.col(categories[-1]) == 1) & F.arrays_overlap(words, F.lit(list(seeds)))).cast("int")
             for name, seeds in (seed_words or {}).items()
         }
-        targets, terms = F.array(*seeded.values(), *categories), map_texts("text", terms_of, "array<bigint>")
-        distinct = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max(targets).alias("targets"))
+        targets = F.array(*map(F.max, [*seeded.values(), *categories]))
+        terms = map_texts("text", terms_of, "array<bigint>")
+        distinct = sample.groupBy("text").agg(F.min("doc_id").alias("doc_id"), targets.alias("targets"))
         examples = measured(distinct.select("doc_id", "targets", terms.alias("terms")))
         names = (*seeded, *categories)
         vocabulary = _telling_terms(examples, len(names), max_terms)

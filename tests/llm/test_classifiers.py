@@ -126,3 +126,13 @@ def test_without_labels_the_models_stay_neutral(spark):
     assert model.predict(pa.array([JUNK])).tolist() == [0.5]
     assert untaught.predict(pa.array(["grumwit"]))[0]["toxic"].as_py() < 0.05
     assert docs.select(model.score(), untaught.probabilities()).isEmpty()
+
+
+def test_copies_of_a_text_pool_their_categories(spark, prose):
+    abusive, clean = [f"{prose.text(30)} grobnak" for _ in range(30)], [prose.text(30) for _ in range(200)]
+    docs = documents(spark, enumerate(abusive + abusive + clean))
+    marks = [(1, 0)] * 30 + [(0, 1)] * 30 + [(0, 0)] * 200
+    rows = [(doc_id, *mark) for doc_id, mark in enumerate(marks)]
+    labels = spark.createDataFrame(rows, "doc_id bigint, insult int, threat int")
+    chain = ClassifierChain.fit(docs, labels, ["insult", "threat"])
+    assert min(chain.predict(pa.array(abusive[:1]))[0].as_py().values()) > 0.5
