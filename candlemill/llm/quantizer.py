@@ -28,12 +28,13 @@ class Quantizer:
         subspaces = np.array_split(residuals, math.ceil(sample.shape[1] / subspace_size), axis=1)
         return cls(centroids, tuple(_k_means(subspace, _CODEWORDS, random) for subspace in subspaces))
 
-    def probes_needed(self, sample: np.ndarray, cosine: float, recall: float) -> int:
+    def probes_needed(self, held_out: np.ndarray, cosine: float, recall: float) -> int:
         """How many lists a query must search to find this share of neighbours at exactly this cosine.
 
-        It is measured on sample vectors that are turned by that angle in a random direction.
+        It is measured on vectors that are turned by that angle in a random direction. ``fit`` must not have seen
+        them: a vector pulls its centroid towards itself, and then seems to need far fewer lists than others do.
         """
-        queries = np.resize(sample, (_CALIBRATION_ROWS, sample.shape[1]))
+        queries = np.resize(held_out, (_CALIBRATION_ROWS, held_out.shape[1]))
         aside = np.random.default_rng(0).normal(size=queries.shape)
         aside -= queries * (aside * queries).sum(axis=1, keepdims=True)
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)

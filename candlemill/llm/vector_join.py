@@ -35,14 +35,18 @@ _ROUNDING = 1e-4
 # Fewer sampled vectors than this are no evidence of a crowd.
 _LEAST_CROWD = 16
 
+# One sampled vector in so many is kept from the index's fit, to stand for the vectors outside the sample.
+_HELD_OUT_ONE_IN = 4
+
 
 @dataclass(frozen=True)
 class VectorJoin:
     """Links the rows (``vec_id``, ``embedding``) whose cosine, in double precision, reaches the ``threshold``.
 
     Enough lists are searched to find the share ``recall`` of the pairs that only just reach it, from one side
-    alone. The index is fitted on a sample of at most ``sample_values`` numbers, but holds every vector. A tile has
-    about ``block_rows`` coded vectors and four times as many queries.
+    alone. The index holds every vector. It is fitted on one part of a sample of at most ``sample_values`` numbers,
+    and the other part tells how many lists are enough. A tile has about ``block_rows`` coded vectors and four times
+    as many queries.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing. Neither do vectors
     of different lengths: each length has its own index. Repeated rows link with each other.
@@ -96,8 +100,10 @@ class VectorJoin:
         sample = _unit_rows(sampled.toArrow()["embedding"].combine_chunks())
         crowds = Crowds.find(sample, self.threshold, max(_LEAST_CROWD, self.block_rows * len(sample) // count))
         sample = crowds.thinned(sample)
-        quantizer = Quantizer.fit(sample, lists=max(1, min(math.isqrt(count), len(sample) // 8)))
-        probes = quantizer.probes_needed(sample, self.threshold, self.recall)
+        fitted, held_out = np.split(sample, [len(sample) - len(sample) // _HELD_OUT_ONE_IN])
+        lists = max(1, min(math.isqrt(count), len(fitted) // 8))
+        quantizer = Quantizer.fit(fitted, lists)
+        probes = quantizer.probes_needed(held_out, self.threshold, self.recall) if len(held_out) else lists
         vectors = nodes.select("node", "copies", "embedding")
         coded = f"{vectors.schema.toDDL()}, lists array<int>, code binary, error float, crowd int"
         index = measured(vectors.mapInArrow(partial(_encode, quantizer, probes, crowds), coded))

@@ -79,6 +79,17 @@ def test_recall_is_high_for_pairs_at_the_threshold(spark):
     assert join.measure_recall(table, classes, every=4) == sum(links) / len(links) >= 0.98
 
 
+def test_recall_is_high_for_wide_vectors_that_far_outnumber_the_sample(spark):
+    random = np.random.default_rng(7)
+    originals = unit(random.normal(size=(2000, 384)))
+    vectors = np.vstack([originals, turned(originals, 0.951, random)])
+    classes = VectorJoin(sample_values=384 * 400).classes(embeddings(spark, enumerate(vectors.tolist())))
+    found = np.array([links for _, links in rows_of(classes, "vec_id", "n_links")])
+    expected = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1
+    assert (found <= expected).all()
+    assert found.sum() / expected.sum() >= 0.99
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     sound = [(20, [1e200, 0.0]), *[(21, [1e-200, 0.0])] * 2, (22, [1.0, 0.0, 0.0]), (None, [2.0, 0.0, 0.0])]
