@@ -8,6 +8,9 @@ windows meet, and each shard gets its own suffix array:
 3. Each shard's suffix array finds its repeated windows, byte for byte.
 4. A seed too frequent for one shard is split over several. These exchange one 128-bit digest per distinct window,
    so a passage in a third of all documents burdens no task more than any other, and no repeat is lost.
+
+A passage can also qualify by its number of words. The runs of so many words that are shorter than a window, and
+which the suffix arrays therefore cannot see, are matched by their 128-bit digests.
 """
 
 from collections.abc import Iterator
@@ -22,7 +25,8 @@ from pyspark.sql import DataFrame
 from candlemill.functions.sql import columns, derive
 from candlemill.llm.arrays import changes, pack_lists, portions, unpack_bytes
 from candlemill.llm.byte_windows import Windows
-from candlemill.llm.tasks import DOCUMENT_KEY, DOCUMENT_KEY_TYPE, SLICE_BYTES, map_groups
+from candlemill.llm.tasks import DOCUMENT_KEY, DOCUMENT_KEY_TYPE, SLICE_BYTES, map_groups, text_slices
+from candlemill.llm.word_windows import short_windows
 from candlemill.sinks.scratch import measured
 
 MIN_BYTES = 400
@@ -55,21 +59,24 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int =
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """The same rows and columns, with the spans of ``find_repeats`` cut out of ``text``.
 
+    Given ``min_words``, every repeated run of so many words goes too, however few bytes it has (see ``short_windows``).
     A character that a span cuts in two goes with it, as does a replacement character at the edge of what is left.
     Texts without repeats stay as they are, null ones included.
     """
     mended = f"transform({_KEPT_PIECES}, piece -> btrim(make_valid_utf8(piece), '\ufffd'))"
     cut = derive(
-        _with_spans(docs, Windows(min_bytes), shard_bytes),
+        _with_spans(docs, Windows(min_bytes), shard_bytes, min_words),
         text=f"if(size(spans) = 0, original.text, array_join({mended}, ''))",
     )
     return cut.select(cut["original"].withField("text", cut["text"]).alias("row")).select("row.*")
 
 
-def _with_spans(docs: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
+def _with_spans(docs: DataFrame, windows: Windows, shard_bytes: int, min_words: int | None = None) -> DataFrame:
     """Both joins take the same columns of the documents, so that these are shuffled only once."""
     keyed = docs.selectExpr(f"{DOCUMENT_KEY} AS document", "struct(*) AS original")
     passages = keyed.join(_shared_runs(keyed, windows, shard_bytes), "document").mapInArrow(
@@ -77,12 +84,41 @@ def _with_spans(docs: DataFrame, windows: Windows, shard_bytes: int) -> DataFram
     )
     dealt = derive(passages, lot="xxhash64(seed, pmod(xxhash64(document, start), parts))")
     findings = map_groups(dealt, "lot", partial(_search_shards, windows, shard_bytes), _FINDINGS)
-    spans = _merge_overlaps(map_groups(findings, "meeting", _settle_findings, _SPANS))
-    return keyed.join(spans, "document", "left").selectExpr(
+    spans = map_groups(findings, "meeting", _settle_findings, _SPANS)
+    if min_words:
+        spans = spans.union(_short_repeats(keyed, min_words, windows.length))
+    return keyed.join(_merge_overlaps(spans), "document", "left").selectExpr(
         "original", "binary(coalesce(original.text, '')) AS content", "coalesce(spans, array()) AS spans"
     )
 
 
+def _short_repeats(keyed: DataFrame, words: int, below_bytes: int) -> DataFrame:
+    """The spans of the runs of ``words`` words that have fewer than ``below_bytes`` bytes and occur again."""
+
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for texts in text_slices(batch["text"]):
+                data, offsets = unpack_bytes(texts)
+                text, start, stop = short_windows(data, offsets, words, below_bytes)
+                content = data.tobytes()
+                digests = [xxhash.xxh3_128_digest(content[part]) for part in map(slice, start.tolist(), stop.tolist())]
+                yield pa.record_batch(
+                    {
+                        "document": batch["document"].take(done + text),
+                        "start": start - offsets[text],
+                        "stop": stop - offsets[text],
+                        "digest": pa.array(digests, pa.binary()),
+                    }
+                )
+                done += len(texts)
+
+    plain = keyed.selectExpr("document", "string(original.text) AS text")
+    listed = measured(plain.mapInArrow(list_windows, f"{_SPANS}, digest binary"))
+    repeated = measured(listed.groupBy("digest").count().where("count > 1").select("digest"))
+    return listed.join(repeated, "digest", "semi").select("document", "start", "stop")
+
+
 def _shared_runs(keyed: DataFrame, windows: Windows, shard_bytes: int) -> DataFrame:
     """Per document, the ``runs`` whose seed occurs again, each with the number of ``parts`` that its seed needs."""
 

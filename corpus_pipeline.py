@@ -15,7 +15,8 @@ from candlemill.llm.queries import read_table, training_labels, with_piece_ids
 from candlemill.llm.repeats import remove_repeats
 from candlemill.sinks.scratch import measured
 
-# Fifty words take at least about this many bytes, even where words are short.
+# A repeat counts as a passage if it has over fifty words, however short they are, or if it has this many bytes.
+REPEAT_WORDS = 51
 REPEAT_BYTES = 275
 
 
@@ -41,7 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts go too, as do repeated rows that are as long as a passage. ``n_chars`` is counted anew.
     """
-    return derive(remove_repeats(docs, REPEAT_BYTES), n_chars="bigint(length(text))").where("n_chars > 0")
+    cut = remove_repeats(docs, REPEAT_BYTES, min_words=REPEAT_WORDS)
+    return derive(cut, n_chars="bigint(length(text))").where("n_chars > 0")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

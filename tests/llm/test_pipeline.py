@@ -45,6 +45,21 @@ def test_a_filtering_stage_keeps_the_columns_and_judges_odd_rows(spark, folder,
     assert Counter(rows_of(kept, "doc_id", "text")) == Counter(ODD_ROWS) - Counter(dropped)
 
 
+def test_repeats_of_over_fifty_words_are_cut_however_short_the_words(spark, folder, prose):
+    def tiny(count, size=1, space=" "):
+        return space.join("".join(prose.random.choices("abcdefghijklmnop", k=size)) for _ in range(count))
+
+    cases = []
+    for passage in (tiny(51), tiny(51, 4), tiny(52, 3, "\n"), tiny(51, 2, "\u00a0"), f"é {tiny(60)}, {tiny(200)}"):
+        cases += [(f"one {passage} two", "one  two"), (f"{passage}. Six", ". Six"), (f"ten «{passage}»", "ten «»")]
+    fifty, left, middle, right = tiny(50, 4), tiny(20, 3), tiny(28, 3), tiny(20, 3)
+    staying = [f"Yes. {fifty} then", f"No. {fifty} there", f"- {fifty} *", f"+ {fifty} !"]
+    staying += [f"{left} {middle}", right, f"{middle} {right}", f"{left} {middle} {right}", tiny(300)]
+    texts, expected = zip(*cases, *zip(staying, staying, strict=True), strict=True)
+    cut = corpus_pipeline.cut_repeated_passages(spark, odd_documents(spark, enumerate(texts)), folder)
+    assert rows_of(cut, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_the_last_stage_encodes_every_odd_row(spark, folder):
     encoded = corpus_pipeline.encode_pieces(spark, odd_documents(spark, ODD_ROWS), folder)
     found = rows_of(encoded.selectExpr("doc_id", "n_tokens > 0", "round_trip"))
