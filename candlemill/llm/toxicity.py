@@ -43,9 +43,8 @@ _TERM_BITS = 44
 _TERM_MASK = (1 << _TERM_BITS) - 1
 _TYPICAL_TERMS = 600
 
-# A term must be this strong and this significant. Chance reaches such evidence about once in 100,000 terms.
+# A term must raise the odds of a category so many times.
 _MIN_ODDS_RATIO = 8
-_MIN_EVIDENCE = 20
 
 
 def terms_of(texts: pa.Array) -> pa.ListArray:
@@ -204,7 +203,10 @@ class ClassifierChain:
 
 
 def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> np.ndarray:
-    """The terms that raise the odds of some category severalfold, ranked by a likelihood-ratio test."""
+    """The terms that raise the odds of some category severalfold, ranked by a likelihood-ratio test.
+
+    No term is too rare while there is room: the penalty in ``Design.fit`` decides which of them get a weight.
+    """
     totals = examples.agg(*(F.avg(F.col("targets")[index]) for index in range(categories))).first()
     rates = {index: rate for index, rate in enumerate(totals) if rate and rate < 1}
     uses = examples.select(F.explode("terms").alias("term"), "targets").groupBy("term")
@@ -215,5 +217,5 @@ def _telling_terms(examples: DataFrame, categories: int, max_terms: int) -> np.n
         return F.when(share * (1 - rate) >= _MIN_ODDS_RATIO * (1 - share) * rate, 2 * F.col("rows") * divergence)
 
     strongest = F.array_max(F.array(F.lit(0.0), *(evidence(F.col(f"share{i}"), rate) for i, rate in rates.items())))
-    ranked = counted.select("term", strongest.alias("evidence")).where(f"evidence >= {_MIN_EVIDENCE}")
+    ranked = counted.select("term", strongest.alias("evidence")).where("evidence > 0")
     return ranked.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()["term"].to_numpy()

@@ -95,6 +95,16 @@ def test_the_last_link_leans_on_the_earlier_ones(chain):
     assert (chain.links[-1]["dense"][2:] > 1).all()
 
 
+def test_a_rare_kind_of_abuse_is_learned_from_three_texts(spark, prose):
+    kinds = ["grumwit"] * 30 + ["thwackem"] * 3 + [""] * 200
+    docs = documents(spark, enumerate(amid(prose, 30, inserted) for inserted in kinds))
+    known = labels(spark, [(doc_id, int(bool(inserted))) for doc_id, inserted in enumerate(kinds)], "toxic")
+    model = ClassifierChain.fit(docs, known, ["toxic"])
+    new = ["grumwit", "thwackem", ""] * 20
+    chances = model.predict(pa.array([amid(prose, 30, inserted) for inserted in new])).field("toxic")
+    assert [chance > 0.5 for chance in chances.to_pylist()] == [bool(inserted) for inserted in new]
+
+
 def test_terms_ignore_case_punctuation_and_repeats():
     plain, noisy, nothing = terms_of(pa.array(["some words", "S0ME... some,WORDS", " ?! "])).to_pylist()
     assert plain == noisy and nothing == []
