@@ -30,6 +30,11 @@ def _byte_kinds() -> np.ndarray:
 _BYTE_KINDS = _byte_kinds()
 
 
+def count_passages(word_counts: np.ndarray) -> np.ndarray:
+    """Into how many passages texts of so many words are cut."""
+    return np.maximum(1, -(-word_counts // PASSAGE_WORDS))
+
+
 def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the number of passages of each text.
 
@@ -40,7 +45,7 @@ def encode_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = split_words(texts)
     data, word_offsets = unpack_bytes(words)
     word_counts, lengths = np.diff(offsets), np.diff(word_offsets)
-    passage_counts = np.maximum(1, -(-word_counts // PASSAGE_WORDS))
+    passage_counts = count_passages(word_counts)
     text = owners(word_counts)
     first_passage = np.cumsum(passage_counts) - passage_counts
     passage = first_passage[text] + places(word_counts) * passage_counts[text] // word_counts[text]

@@ -10,11 +10,13 @@ from typing import NamedTuple, Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from candlemill.llm.arrays import offsets_from, owners, pack_lists, places, ranges, unpack_lists
+from candlemill.llm.arrays import offsets_from, owners, pack_lists, ranges, unpack_lists
 from candlemill.llm.learning import Weights, labelled_sample, minimize, random_layer, sigmoid
-from candlemill.llm.passages import PASSAGE_FEATURES, encode_passages
-from candlemill.llm.tasks import map_texts
+from candlemill.llm.passages import PASSAGE_FEATURES, count_passages, encode_passages
+from candlemill.llm.tasks import map_texts, side_table
+from candlemill.llm.words import split_words
 
 THRESHOLD = 0.3
 
@@ -43,22 +45,20 @@ class QualityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_passages: int = 24, steps: int = 1200
+        cls, docs: DataFrame, labels: DataFrame, max_rows: int = 4000, total_passages: int = 200_000, steps: int = 1200
     ) -> Self:
         """Learn the ``quality`` of ``labels`` from a sample (see ``labelled_sample``).
 
-        The sample has at most ``max_rows`` documents, and of each at most ``max_passages`` evenly spaced passages.
-        Scoring knows no such limits. Without any usable label, every text scores one half.
+        Every passage of a sampled document is learned from. The sample ends after ``max_rows`` documents, or with the
+        one that brings it to ``total_passages``, each of which takes 740 bytes of memory. Scoring knows no such
+        limits. Without any usable label, every text scores one half.
         """
 
         def bags(texts: pa.Array) -> pa.Array:
             features, counts = encode_passages(texts)
-            kept = np.minimum(counts, max_passages)
-            text = owners(kept)
-            chosen = offsets_from(counts)[text] + places(kept) * counts[text] // kept[text]
-            return pack_lists(features[chosen].ravel(), offsets_from(kept * PASSAGE_FEATURES))
+            return pack_lists(features.ravel(), offsets_from(counts * PASSAGE_FEATURES))
 
-        sample = labelled_sample(docs, labels, ["quality"], max_rows)
+        sample = _first_documents(labelled_sample(docs, labels, ["quality"], max_rows), total_passages)
         encoded = sample.select("doc_id", "quality", map_texts("text", bags, "array<float>").alias("bag"))
         table = encoded.toArrow().sort_by("doc_id")
         values, offsets = unpack_lists(table["bag"].combine_chunks())
@@ -67,8 +67,9 @@ class QualityModel:
         random = np.random.default_rng(0)
 
         def batch_gradients(weights: Weights) -> Weights:
-            rows = random.integers(len(targets), size=_BATCH_ROWS)
-            found = gradients(weights, features[ranges(offsets[rows], counts[rows])], counts[rows], targets[rows])
+            rows, draws = np.unique(random.integers(len(targets), size=_BATCH_ROWS), return_counts=True)
+            batch = features[ranges(offsets[rows], counts[rows])]
+            found = gradients(weights, batch, counts[rows], targets[rows], draws.astype(np.float32))
             return {name: gradient + _DECAY * weights[name] for name, gradient in found.items()}
 
         return cls(minimize(initial_weights(random), batch_gradients, steps if len(targets) else 0, rate=0.02))
@@ -86,6 +87,15 @@ class QualityModel:
         return forward(self.weights, *encode_passages(texts)).scores.astype(np.float64)
 
 
+def _first_documents(sample: DataFrame, total_passages: int) -> DataFrame:
+    """Whole documents in the order of their ids' hashes, up to the one that brings them to so many passages."""
+    passages = map_texts("text", lambda texts: pa.array(count_passages(np.diff(split_words(texts)[1]))), "bigint")
+    sized = side_table(sample.withColumns({"turn": F.xxhash64("doc_id"), "passages": passages}))
+    sizes = sized.select("turn", "passages").toArrow().sort_by("turn")
+    surplus = sizes["turn"].to_numpy()[offsets_from(sizes["passages"].to_numpy())[:-1] >= total_passages]
+    return sized.where(F.col("turn") < int(surplus[0])) if len(surplus) else sized
+
+
 def initial_weights(random: np.random.Generator) -> Weights:
     """An untrained network."""
     return {
@@ -112,11 +122,14 @@ def forward(weights: Weights, features: np.ndarray, counts: np.ndarray) -> Activ
     return Activations(encoded, content, gate, attention, pooled, scores)
 
 
-def gradients(weights: Weights, features: np.ndarray, counts: np.ndarray, targets: np.ndarray) -> Weights:
-    """The gradients of the mean cross-entropy of the documents."""
+def gradients(
+    weights: Weights, features: np.ndarray, counts: np.ndarray, targets: np.ndarray, draws: np.ndarray | None = None
+) -> Weights:
+    """The gradients of the mean cross-entropy of the documents, each of which counts once or ``draws`` times."""
+    draws = np.ones_like(targets) if draws is None else draws
     encoded, content, gate, attention, pooled, scores = forward(weights, features, counts)
     document = owners(counts)
-    d_logit = (scores - targets)[:, None] / len(targets)
+    d_logit = (draws * (scores - targets))[:, None] / draws.sum()
     d_pooled = (d_logit @ weights["output"].T)[document]
     d_relevance = attention * (d_pooled * (encoded - pooled[document])).sum(axis=1, keepdims=True)
     d_gated = d_relevance @ weights["attention"].T

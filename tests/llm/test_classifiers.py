@@ -6,7 +6,7 @@ import pytest
 
 from candlemill.llm import quality
 from candlemill.llm.learning import labelled_sample
-from candlemill.llm.passages import PASSAGE_FEATURES, encode_passages
+from candlemill.llm.passages import PASSAGE_FEATURES, PASSAGE_WORDS, encode_passages
 from candlemill.llm.quality import QualityModel
 from candlemill.llm.toxicity import ClassifierChain, terms_of
 from tests.comparing import rows_of
@@ -66,6 +66,20 @@ def test_attention_finds_the_passage_that_spoils_a_document(quality_model, prose
     assert result.scores[0] < 0.1 and result.scores[1] > 0.9
 
 
+@pytest.mark.parametrize(("bounds", "sampled"), [({}, 6), ({"total_passages": 250}, 3), ({"total_passages": 1}, 1)])
+def test_training_reads_sampled_documents_whole(spark, prose, monkeypatch, bounds, sampled):
+    seen, forward, lengths = set(), quality.forward, range(100, 106)
+
+    def watched(weights, features, counts):
+        seen.update(counts.tolist())
+        return forward(weights, features, counts)
+
+    monkeypatch.setattr(quality, "forward", watched)
+    docs = documents(spark, [(passages, prose.text(passages * PASSAGE_WORDS)) for passages in lengths])
+    QualityModel.fit(docs, labels(spark, [(doc_id, doc_id % 2) for doc_id in lengths], "quality"), steps=3, **bounds)
+    assert seen <= set(lengths) and len(seen) == sampled
+
+
 def test_a_score_does_not_depend_on_the_other_texts(quality_model, prose):
     texts = ["", "one", "one", JUNK, prose.text(200), " "]
     alone = [quality_model.predict(pa.array([text]))[0] for text in texts]
