@@ -6,6 +6,7 @@ from candlemill.functions.sql import derive
 from candlemill.jobs.ingest import save_histories
 from candlemill.operators import cleaning
 from candlemill.operators.wide_frames import requested_tickers, wide_to_long
+from candlemill.session import bounded_tasks
 from candlemill.sinks.bar_store import BarStore
 from candlemill.sinks.runs import publish
 from candlemill.stamp import Stamp
@@ -28,7 +29,8 @@ def ingest_frames(frames: DataFrame, feed: DataFrame, output_root: str, stamp: S
         output_dir="'output/bulk_data'",
     )
     frame_rows = wide_to_long(frames).withColumnRenamed("row_no", "seq")
-    first = _attempt(store, cleaning.collapse_days(frame_rows, ("frame_id", "symbol")), asked, stamp, "frame_id")
+    with bounded_tasks(frame_rows):
+        first = _attempt(store, cleaning.collapse_days(frame_rows, ("frame_id", "symbol")), asked, stamp, "frame_id")
 
     retries = derive(
         first.where("reason IS NOT NULL").select("symbol").distinct(),
@@ -36,7 +38,8 @@ def ingest_frames(frames: DataFrame, feed: DataFrame, output_root: str, stamp: S
         file_path="'single-symbol answer'",
         output_dir="'output/retry_data'",
     )
-    second = _attempt(store, cleaning.feed_days(feed), retries, stamp)
+    with bounded_tasks(feed):
+        second = _attempt(store, cleaning.feed_days(feed), retries, stamp)
 
     both = first.alias("bulk").join(second.alias("retry"), "symbol", "left")
     outcomes = both.selectExpr(

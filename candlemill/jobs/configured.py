@@ -11,6 +11,7 @@ from candlemill.functions.sql import derive
 from candlemill.jobs.ingest import DEFAULT_OPTIONS, IngestOptions, IngestResult, ingest_sources, save_histories
 from candlemill.jobs.symbols import TARGET_COLUMNS
 from candlemill.operators import cleaning, ingest, registry, symbols
+from candlemill.session import bounded_tasks
 from candlemill.sinks.bar_store import BarStore
 from candlemill.sinks.runs import publish
 from candlemill.sinks.scratch import checkpoint
@@ -71,7 +72,8 @@ def ingest_configs(
     requests = pending.select(*_RUN_COLUMNS, "symbol").distinct()
     in_range = "end_date IS NULL OR date >= start_date AND date < end_date"
     days = cleaning.feed_days(feed).join(pending, "symbol", "left_semi").join(requests, "symbol").where(in_range)
-    load = save_histories(store, days, pending, stamp, "min_data_points", ("config_name", "symbol"))
+    with bounded_tasks(feed):
+        load = save_histories(store, days, pending, stamp, "min_data_points", ("config_name", "symbol"))
 
     summary = ingest.run_summary(sources, listed, saved, load.outcomes, ["config_name"])
     return IngestResult(store.read([load]), load.outcomes, *publish(store.reports("summary"), summary=summary))

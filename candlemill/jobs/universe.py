@@ -8,6 +8,7 @@ from candlemill.jobs.ingest import IngestResult, save_histories
 from candlemill.jobs.symbols import unify_lists
 from candlemill.operators import cleaning, universe
 from candlemill.operators.ingest import NO_DATA
+from candlemill.session import bounded_tasks
 from candlemill.sinks.bar_store import BATCHED, BarStore
 from candlemill.sinks.runs import publish
 from candlemill.sources.lists import SymbolLists
@@ -42,7 +43,8 @@ def ingest_universe(
     )
     saved = store.saved_histories().where(F.col("source_name") == SOURCE_NAME).select("symbol", "record_count")
     pending = targets.join(saved, "symbol", "left_anti")
-    load = save_histories(store, cleaning.feed_days(feed), pending, stamp, origin=BATCHED)
+    with bounded_tasks(feed):
+        load = save_histories(store, cleaning.feed_days(feed), pending, stamp, origin=BATCHED)
 
     results = load.outcomes.unionByName(targets.join(saved, "symbol"), allowMissingColumns=True)
     (summary,) = publish(store.reports("summary"), summary=_batch_summary(plan, results))
