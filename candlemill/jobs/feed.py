@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from candlemill.layout import VALUES
 from candlemill.operators import cleaning, history
-from candlemill.sinks.runs import RunLog
+from candlemill.session import bounded_tasks
+from candlemill.sinks.runs import RunLog, publish
 from candlemill.sources.settings import DEFAULT_MIN_ROWS
 
 
@@ -14,12 +15,19 @@ def clean_feed(feed: DataFrame, output_root: str, min_rows: int = DEFAULT_MIN_RO
     The days of rejected symbols stay in the run's ``days`` table, where they can be inspected.
     """
     run = RunLog(feed.sparkSession, output_root).begin()
-    days = run.write("days", cleaning.judge(cleaning.feed_days(feed), min_rows=min_rows).drop(*cleaning.EXTENT))
+    with bounded_tasks(feed):
+        days = run.write("days", cleaning.judge(cleaning.feed_days(feed), min_rows=min_rows).drop(*cleaning.EXTENT))
     rejects = run.write("rejects", cleaning.rejected(days))
     run.commit()
     return cleaning.accepted(days).select("symbol", "date", *VALUES), rejects
 
 
+def dedupe_feed(feed: DataFrame, output_root: str) -> DataFrame:
+    """Write the first-landed bar of each symbol and day, with what was collapsed into it, and return these rows."""
+    with bounded_tasks(feed):
+        return publish(output_root, bars=cleaning.dedupe_report(feed))[0]
+
+
 def merge_answers(feed: DataFrame, fallback: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame]:
     """Choose the better of each symbol's two answers. Returns the choices, and the chosen rows as one feed."""
     run = RunLog(feed.sparkSession, output_root).begin()

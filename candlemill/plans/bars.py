@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlemill.jobs.feed import clean_feed, merge_answers
+from candlemill.jobs.feed import clean_feed, dedupe_feed, merge_answers
 from candlemill.layout import VALUES
 from candlemill.operators import cleaning, history, series, wide_frames
 from candlemill.sinks.runs import publish
@@ -29,7 +29,7 @@ def bars_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def bars_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """The first-landed bar of each symbol and day, and what was collapsed into it."""
-    return cleaning.dedupe_report(_feed(spark, folder))
+    return dedupe_feed(_feed(spark, folder), new_folder(spark, "deduped"))
 
 
 def bars_fill_causal(spark: SparkSession, folder: str) -> DataFrame:

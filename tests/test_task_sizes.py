@@ -5,6 +5,7 @@ import pytest
 
 from candlemill import session
 from candlemill.jobs import ingest
+from candlemill.plans.bars import bars_dedupe
 from tests import building
 from tests.building import STAMP
 
@@ -47,3 +48,7 @@ def test_task_sizes_are_only_lowered_and_then_put_back(spark, feed):
 
 def test_discovered_sources_are_saved_by_small_tasks(feed, lists, tmp_path):
     assert_written_by_small_tasks(ingest.ingest_discovered(lists, feed, str(tmp_path), STAMP).bars)
+
+
+def test_daily_bars_are_picked_by_small_tasks(spark, folder):
+    assert_written_by_small_tasks(bars_dedupe(spark, folder))
