@@ -52,3 +52,8 @@ def test_discovered_sources_are_saved_by_small_tasks(feed, lists, tmp_path):
 
 def test_daily_bars_are_picked_by_small_tasks(spark, folder):
     assert_written_by_small_tasks(bars_dedupe(spark, folder))
+
+
+def test_registered_sources_are_saved_by_small_tasks(spark, feed, lists, tmp_path):
+    registry = building.table(spark, "source_registry", [building.source("all", "data/all.csv")])
+    assert_written_by_small_tasks(ingest.ingest_sources(registry, lists, feed, str(tmp_path), STAMP).bars)
