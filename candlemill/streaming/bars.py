@@ -10,8 +10,8 @@ from candlemill.layout import INGEST_TYPES, OHLCV, VALUE_TYPES, conform
 from candlemill.operators import cleaning, stored
 from candlemill.operators.history import dated
 from candlemill.operators.stored import DAY, HISTORY
-from candlemill.session import concurrently
-from candlemill.sinks.scratch import persisted
+from candlemill.session import bounded_tasks, concurrently
+from candlemill.sinks.scratch import measured, persisted
 from candlemill.sinks.table import Table
 from candlemill.sources.settings import DEFAULT_MIN_ROWS
 from candlemill.sources.tables import SCHEMAS
@@ -96,14 +96,17 @@ class HistoryCleaner(FeedJob):
     def __init__(self, spark: SparkSession, root: str, min_rows: int = DEFAULT_MIN_ROWS) -> None:
         super().__init__(spark, root)
         self.min_rows = min_rows
-        self.days = Table(spark, f"{self.root}/days", cleaning.DAY_TYPES, cluster_by="symbol")
+        self.days = Table(spark, f"{self.root}/days", cleaning.DAY_TYPES, cluster_by="symbol", fold=cleaning.merge_days)
         self.cleaned = Table(spark, f"{self.root}/cleaned", self.types, cleaning.SYMBOL)
         self.rejects = Table(spark, f"{self.root}/rejects", self.reject_types, cleaning.SYMBOL)
 
     def absorb(self, portion: DataFrame, label: str) -> None:
-        touched = self.days.append(cleaning.feed_days(portion), label).select("symbol").distinct()
-        days = cleaning.merge_days(self.days.read_around(touched)).join(touched, "symbol", "left_semi")
-        with persisted(cleaning.judge(days, min_rows=self.min_rows)) as judged:
+        with bounded_tasks(portion):
+            landed = self.days.append(cleaning.feed_days(portion), label)
+        touched = measured(landed.select("symbol").distinct())
+        nearby = self.days.read_around(touched)
+        days = cleaning.merge_days(nearby).join(touched, "symbol", "left_semi")
+        with bounded_tasks(nearby), persisted(cleaning.judge(days, min_rows=self.min_rows)) as judged:
             bars = cleaning.accepted(judged).select(*self.types)
             concurrently(
                 self.spark,
