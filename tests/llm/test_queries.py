@@ -1,7 +1,10 @@
 """The corpus queries on the sample tables."""
 
+import hashlib
 import os
 import zlib
+from collections import Counter
+from itertools import compress
 
 import duckdb
 import pytest
@@ -28,6 +31,22 @@ def test_archived_pages_equal_their_statement(spark, sample_folder):
     assert_same_rows(rows_of(queries.archived_pages(spark, sample_folder)), connection.sql(ARCHIVED_PAGES).fetchall())
 
 
+def test_repeated_passages_equal_a_count_of_all_windows(spark, sample_folder):
+    docs = rows_of(queries.read_table(spark, sample_folder, "documents"), "doc_id", "text")
+    texts = {doc_id: (text or "").encode() for doc_id, text in docs}
+    counts = Counter(text[at : at + 400] for text in texts.values() for at in range(len(text) - 399))
+    expected = []
+    for doc_id, text in texts.items():
+        stays = bytearray(b"\1" * len(text))
+        for at in range(len(text) - 399):
+            if counts[text[at : at + 400]] > 1:
+                stays[at : at + 400] = bytes(400)
+        digest = hashlib.sha256(bytes(compress(text, stays))).hexdigest()
+        expected.append((doc_id, len(text), stays.count(0), (b"\1" + stays).count(b"\1\0"), digest))
+    assert any(removed for _, _, removed, _, _ in expected)
+    assert sorted(map(tuple, queries.repeated_passages(spark, sample_folder).collect())) == sorted(expected)
+
+
 def test_quality_is_right_on_held_out_documents(spark, large_folder):
     scores = queries.quality_scores(spark, large_folder)
     folds = rows_of(scores, "doc_id", "held_out")
