@@ -1,11 +1,14 @@
 """More input must make more tasks, and not larger ones."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
 from candlemill import session
 from candlemill.jobs import ingest
 from candlemill.plans.bars import bars_dedupe
+from candlemill.sinks.runs import Run
 from tests import building
 from tests.building import STAMP
 
@@ -57,3 +60,30 @@ def test_daily_bars_are_picked_by_small_tasks(spark, folder):
 def test_registered_sources_are_saved_by_small_tasks(spark, feed, lists, tmp_path):
     registry = building.table(spark, "source_registry", [building.source("all", "data/all.csv")])
     assert_written_by_small_tasks(ingest.ingest_sources(registry, lists, feed, str(tmp_path), STAMP).bars)
+
+
+@pytest.mark.parametrize("merge_parts", ["false", "true"])
+def test_sources_that_share_their_symbols_do_not_swell_a_task(spark, feed, lists, tmp_path, monkeypatch, merge_parts):
+    monkeypatch.setattr(session, "TASK_BYTES", 4 << 10)
+    sources = [building.source(f"desk_{number}", "data/all.csv") for number in range(9)]
+    registry = building.table(spark, "source_registry", sources)
+    with session.temporarily(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_parts}):
+        bars = ingest.ingest_sources(registry, lists, feed, str(tmp_path), STAMP).bars
+    by_task = Counter()
+    for path in bars.inputFiles():
+        by_task[path.rpartition("/part-")[2][:5]] += pq.read_metadata(path.removeprefix("file://")).num_rows
+    assert by_task.total() == BARS * len(sources)
+    assert max(by_task.values()) <= BARS // 2
+
+
+def test_validation_and_summary_are_written_by_small_tasks(spark, feed, lists, tmp_path, monkeypatch):
+    write, splits = Run.write, {}
+
+    def note_split(run, part, frame):
+        splits[part] = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        return write(run, part, frame)
+
+    monkeypatch.setattr(Run, "write", note_split)
+    with session.temporarily(spark, {"spark.sql.files.maxPartitionBytes": "1GB"}):
+        ingest.ingest_discovered(lists, feed, str(tmp_path), STAMP)
+    assert splits == dict.fromkeys(["symbols", "sources", "outcomes", "summary"], str(session.TASK_BYTES))
