@@ -7,11 +7,14 @@ from collections import Counter
 from itertools import compress
 
 import duckdb
+import numpy as np
 import pytest
 
 from candlemill.llm import queries
 from candlemill.llm.queries_sql import ARCHIVED_PAGES
 from tests.comparing import assert_same_rows, rows_of
+from tests.llm.prose import documents
+from tests.llm.word_runs import in_repeated_words
 
 
 @pytest.fixture(scope="module")
@@ -36,17 +39,27 @@ def test_repeated_passages_equal_a_count_of_all_windows(spark, sample_folder):
     texts = {doc_id: (text or "").encode() for doc_id, text in docs}
     counts = Counter(text[at : at + 400] for text in texts.values() for at in range(len(text) - 399))
     expected = []
-    for doc_id, text in texts.items():
+    for (doc_id, text), in_words in zip(texts.items(), in_repeated_words(list(texts.values()), 51), strict=True):
         stays = bytearray(b"\1" * len(text))
         for at in range(len(text) - 399):
             if counts[text[at : at + 400]] > 1:
                 stays[at : at + 400] = bytes(400)
         digest = hashlib.sha256(bytes(compress(text, stays))).hexdigest()
-        expected.append((doc_id, len(text), stays.count(0), (b"\1" + stays).count(b"\1\0"), digest))
-    assert any(removed for _, _, removed, _, _ in expected)
+        removal = (doc_id, len(text), stays.count(0), (b"\1" + stays).count(b"\1\0"), digest)
+        repeated = int(np.sum(in_words | ~np.frombuffer(stays, bool)))
+        expected.append((*removal, repeated > 0, repeated))
+    assert any(removed for _, _, removed, *_ in expected)
     assert sorted(map(tuple, queries.repeated_passages(spark, sample_folder).collect())) == sorted(expected)
 
 
+def test_repeats_of_over_fifty_short_words_are_reported_but_not_removed(spark, tmp_path, prose):
+    passage, fifty = (" ".join(word[:4] for word in prose.words(count)) for count in (51, 50))
+    texts = [f"one {passage} two", f"six {passage} ten", f"one {fifty} two", f"six {fifty} ten", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.repeated_passages(spark, str(tmp_path)), "doc_id", "n_removed", "has_repeats", "n_repeated")
+    assert found == [(doc_id, 0, doc_id < 2, len(passage.encode()) * (doc_id < 2)) for doc_id in range(5)]
+
+
 def test_quality_is_right_on_held_out_documents(spark, large_folder):
     scores = queries.quality_scores(spark, large_folder)
     folds = rows_of(scores, "doc_id", "held_out")

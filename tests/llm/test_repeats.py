@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from candlemill.llm.repeats import find_repeats, remove_repeats
+from candlemill.llm.repeats import find_passages, find_repeats, remove_repeats
 from candlemill.llm.suffix_array import lyndon_groups, prefix_classes, suffix_array
 from tests.comparing import in_order, rows_of
 from tests.llm.prose import documents
+from tests.llm.word_runs import in_repeated_words
 
 sequences = st.lists(st.integers(0, 2), max_size=60)
 
@@ -61,6 +62,29 @@ def test_repeats_match_brute_force(spark, like_a_cluster, prose, length, shard_b
     assert rows_of(summary) == in_order(by_brute_force(rows, length))
 
 
+@pytest.mark.parametrize(("length", "words"), [(400, 51), (53, 3)])
+def test_passages_match_brute_force(spark, like_a_cluster, prose, length, words):
+    def brief(count, space=" "):
+        return space.join(word[:4] for word in prose.words(count))
+
+    passage, base, spaced, twice, few = brief(words), brief(600), brief(60, "\u00a0"), brief(55), brief(words - 1)
+    texts = [f"{brief(30)} {passage} {brief(30)}", f"«{passage}»", f"{passage}. Six", f"é\n{spaced}", spaced]
+    texts += [base, base, " ".join(base.split()[200 : 200 + words]), *(prose.edited(base, 9) for _ in range(3))]
+    texts += [f"{twice} or {twice}", f"yes {few} then", f"no {few} there", "ho " * (words + 1), "ha " * words]
+    texts += [None, "", " \n", "y" * (length + 1), *(f"{'z ' * 25}samestart{end}{' x' * 25}" for end in "ab")]
+    rows = [*enumerate(texts), (0, brief(90)), (None, passage), *[(99, brief(words))] * 2]
+    contents, expected = [(text or "").encode() for _, text in rows], []
+    counts = Counter(text[at : at + length] for text in contents for at in range(len(text) - length + 1))
+    in_words = in_repeated_words(contents, words)
+    for row, text, covered in zip(by_brute_force(rows, length), contents, in_words, strict=True):
+        for at in range(len(text) - length + 1):
+            covered[at : at + length] |= counts[text[at : at + length]] > 1
+        expected.append((*row, np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()))
+    found = find_passages(documents(spark, rows), length, min_words=words)
+    ends = "flatten(transform(passages, span -> array(span.start, span.stop)))"
+    assert rows_of(found.selectExpr("doc_id", "n_bytes", "size(spans)", "kept", ends)) == in_order(expected)
+
+
 def test_matches_need_every_byte_and_never_cross_documents(spark, prose):
     long, short, split = (prose.text(200).encode("ascii", "ignore").decode()[:size] for size in (400, 399, 400))
     texts = [f"<{long}>", f"({long})", f"<{short}>", f"({short})", split[:200], split[200:], split]
@@ -81,6 +105,16 @@ def test_an_empty_table_has_no_repeats(spark):
     assert find_repeats(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("texts", [[], [None, "two words"], ["a b c d e " * 6] * 2])
+def test_texts_of_few_words_have_no_passages(spark, texts):
+    assert rows_of(find_passages(documents(spark, enumerate(texts))), "passages") == [([],)] * len(texts)
+
+
+def test_tiny_passages_are_refused(spark):
+    with pytest.raises(ValueError, match="a passage must have"):
+        find_passages(documents(spark, []), min_words=2)
+
+
 def test_tiny_windows_are_refused(spark):
     with pytest.raises(ValueError, match="a window must have"):
         find_repeats(documents(spark, []), 8)
